@@ -151,3 +151,26 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
+
+
+def rank_within(df: DataFrame, group: Sequence[str], value: str, name: str,
+                tiebreak: Sequence[str] = ()) -> DataFrame:
+    """``rank()`` of ``value`` descending (NULLs last) within each group:
+    1 + the number of rows of the group with a strictly higher value, so
+    ties share a rank.
+
+    Computed from global positions (see :func:`assign_dense_key`) and two
+    aggregates instead of one window per group, so a group holding most of
+    the rows is still spread over many tasks.  NULL groups form one group.
+    """
+    order = ([F.col(g).asc_nulls_first() for g in group] + [F.col(value).desc_nulls_last()]
+             + [F.col(t).asc_nulls_first() for t in tiebreak])
+    pos = assign_dense_key(df, "_sf_rpos", order)
+    g_first = pos.groupBy(*[F.col(g).alias(f"_g_{g}") for g in group]).agg(
+        F.min("_sf_rpos").alias("_sf_g0"))
+    v_first = pos.groupBy(*[F.col(g).alias(f"_v_{g}") for g in group],
+                          F.col(value).alias("_v_value")).agg(F.min("_sf_rpos").alias("_sf_v0"))
+    out = pos.join(g_first, [pos[g].eqNullSafe(g_first[f"_g_{g}"]) for g in group])
+    out = out.join(v_first, [out[g].eqNullSafe(v_first[f"_v_{g}"]) for g in group]
+                   + [out[value].eqNullSafe(v_first["_v_value"])])
+    return out.select(*df.columns, (F.col("_sf_v0") - F.col("_sf_g0") + 1).cast("int").alias(name))

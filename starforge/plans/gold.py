@@ -76,8 +76,8 @@ def dim_products(prod: DataFrame, cat: DataFrame) -> DataFrame:
     return assign_dense_key(rows, "product_key", order).select(*DIM_PRODUCTS_COLUMNS)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Nine-column fact at order-line grain.
+def fact_lines(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Silver sales with their surrogate keys looked up, natural keys kept.
 
     Natural keys are swapped for surrogate keys by left joins: the current
     product row whatever the order date (product numbers ignoring case and
@@ -88,9 +88,14 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """
     p = products.select(F.col("product_key"), F.col("product_number").alias("_pnum"))
     c = customers.select(F.col("customer_key"), F.col("customer_id").alias("_cid"))
-    joined = (sales.join(p, fold(sales["sls_prd_key"]) == fold(p["_pnum"]), "left")
-              .join(c, sales["sls_cust_id"] == c["_cid"], "left"))
-    return joined.select(
+    return (sales.join(p, fold(sales["sls_prd_key"]) == fold(p["_pnum"]), "left")
+            .join(c, sales["sls_cust_id"] == c["_cid"], "left")
+            .drop("_pnum", "_cid"))
+
+
+def fact_columns(lines: DataFrame) -> DataFrame:
+    """The nine fact columns of :func:`fact_lines` output."""
+    return lines.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
         F.col("sls_order_dt").alias("order_date"),
@@ -99,3 +104,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price")).select(*FACT_SALES_COLUMNS)
+
+
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Nine-column fact at order-line grain (see :func:`fact_lines`)."""
+    return fact_columns(fact_lines(sales, products, customers))

@@ -30,24 +30,28 @@ FROM crm_prd_info
 """
 
 
-def _int_date(c: str) -> str:
+def int_date(c: str) -> str:
     return (f"CASE WHEN {c} = 0 OR length(CAST({c} AS VARCHAR)) <> 8 THEN NULL "
             f"ELSE CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END")
 
 
-SILVER_SALES = f"""
-SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-  {_int_date('sls_order_dt')} AS sls_order_dt,
-  {_int_date('sls_ship_dt')} AS sls_ship_dt,
-  {_int_date('sls_due_dt')} AS sls_due_dt,
-  CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0
+REPAIRED_AMOUNT = """CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0
          OR CAST(sls_sales AS BIGINT) <> CAST(sls_sales AS BIGINT) * abs(CAST(sls_price AS BIGINT))
        THEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
-       ELSE sls_sales END AS INTEGER) AS sls_sales,
-  sls_quantity,
-  CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
+       ELSE sls_sales END AS INTEGER)"""
+
+REPAIRED_PRICE = """CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
        THEN CAST(trunc(CAST(sls_sales AS DOUBLE) / nullif(sls_quantity, 0)) AS BIGINT)
-       ELSE sls_price END AS INTEGER) AS sls_price,
+       ELSE sls_price END AS INTEGER)"""
+
+SILVER_SALES = f"""
+SELECT sls_ord_num, sls_prd_key, sls_cust_id,
+  {int_date('sls_order_dt')} AS sls_order_dt,
+  {int_date('sls_ship_dt')} AS sls_ship_dt,
+  {int_date('sls_due_dt')} AS sls_due_dt,
+  {REPAIRED_AMOUNT} AS sls_sales,
+  sls_quantity,
+  {REPAIRED_PRICE} AS sls_price,
   {AS_OF_SQL} AS dwh_create_date
 FROM crm_sales_details
 """
@@ -61,12 +65,14 @@ SELECT CASE WHEN upper(cid) LIKE 'NAS%' THEN substring(cid, 4) ELSE cid END AS c
 FROM erp_cust_az12
 """
 
-SILVER_LOCATIONS = f"""
-SELECT replace(cid, '-', '') AS cid,
-  CASE WHEN upper(trim(cntry)) = 'DE' THEN 'GERMANY'
+STANDARD_COUNTRY = """CASE WHEN upper(trim(cntry)) = 'DE' THEN 'GERMANY'
        WHEN upper(trim(cntry)) IN ('US', 'USA') THEN 'United States'
        WHEN cntry IS NULL OR trim(cntry) = '' THEN 'n/a'
-       ELSE trim(cntry) END AS cntry,
+       ELSE trim(cntry) END"""
+
+SILVER_LOCATIONS = f"""
+SELECT replace(cid, '-', '') AS cid,
+  {STANDARD_COUNTRY} AS cntry,
   {AS_OF_SQL} AS dwh_create_date
 FROM erp_loc_a101
 """

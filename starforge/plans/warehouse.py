@@ -74,6 +74,11 @@ class Warehouse:
     def dim_products(self) -> DataFrame:
         return gold.dim_products(self.products, self.categories)
 
+    @cached_property
+    def fact_lines(self) -> DataFrame:
+        """Fact rows that still carry the silver natural keys."""
+        return gold.fact_lines(self.sales, self.dim_products, self.dim_customers)
+
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(self.sales, self.dim_products, self.dim_customers)
+        return gold.fact_columns(self.fact_lines)
