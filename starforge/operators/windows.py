@@ -30,33 +30,40 @@ def _asc(cols: Sequence[str | Column]) -> list[Column]:
     return out
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: str,
-                   tiebreak: Sequence[str] | None = None) -> DataFrame:
-    """Keep the newest whole row per key.
+def newest_row(columns: Sequence[str], dtypes: dict[str, str], keys: Sequence[str], order: str,
+               tiebreak: Sequence[str] | None = None) -> tuple[Column, list[Column]]:
+    """An aggregate picking the newest row of a group, and the columns that
+    unpack it (in ``columns`` order, keys taken from the group).
 
     NULL ``order`` values lose; ties go to the smallest row by ``tiebreak``
     (default: the remaining columns in table order), ascending with NULLs
-    first, so exact repeats give one row.  Expressed as a ``min`` over a
-    struct, which aggregates partially before the shuffle: a key holding a
-    large share of the rows is reduced map-side instead of landing whole in
-    one task.
+    first.  It is a ``min`` over a struct, so it aggregates partially before
+    the shuffle and also runs as a streaming aggregation.
     """
-    cols = df.columns
     if tiebreak is None:
-        tiebreak = [c for c in cols if c not in keys and c != order]
-    ordering = [F.col(order).isNull().alias("_null"),
-                (-F.unix_date(F.col(order).cast("date"))).alias("_neg")]
-    if df.schema[order].dataType.typeName() not in ("date",):
-        ordering = [F.col(order).isNull().alias("_null"),
-                    (-F.unix_micros(F.col(order).cast("timestamp"))).alias("_neg")]
+        tiebreak = [c for c in columns if c not in keys and c != order]
+    as_number = (F.unix_date(F.col(order).cast("date")) if dtypes[order] == "date"
+                 else F.unix_micros(F.col(order).cast("timestamp")))
+    ordering = [F.col(order).isNull().alias("_null"), (-as_number).alias("_neg")]
     payload = [F.col(c).alias(f"_t{i}") for i, c in enumerate(tiebreak)]
-    rest = [c for c in cols if c not in keys and c not in tiebreak]
+    rest = [c for c in columns if c not in keys and c not in tiebreak]
     payload += [F.col(c).alias(f"_r{i}") for i, c in enumerate(rest)]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*ordering, *payload)).alias("_best"))
+    agg = F.min(F.struct(*ordering, *payload)).alias("_best")
     sel = {c: F.col(c) for c in keys}
     sel.update({c: F.col(f"_best._t{i}") for i, c in enumerate(tiebreak)})
     sel.update({c: F.col(f"_best._r{i}") for i, c in enumerate(rest)})
-    return best.select(*[sel[c].alias(c) for c in cols])
+    return agg, [sel[c].alias(c) for c in columns]
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: str,
+                   tiebreak: Sequence[str] | None = None) -> DataFrame:
+    """Keep the newest whole row per key (see :func:`newest_row`).
+
+    Unlike a ``row_number`` window, a key holding a large share of the rows
+    is reduced map-side instead of landing whole in one task.
+    """
+    agg, unpack = newest_row(df.columns, dict(df.dtypes), keys, order, tiebreak)
+    return df.groupBy(*keys).agg(agg).select(*unpack)
 
 
 def close_validity(df: DataFrame, partition: Sequence[Column], start: str, end: str,

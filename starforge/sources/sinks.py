@@ -32,6 +32,7 @@ class TableStore:
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._path_cls(self.root).getFileSystem(conf)
+        self._io = jvm.org.apache.commons.io.IOUtils
 
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -75,6 +76,66 @@ class TableStore:
         return rows
 
 
+    # --- append-only tables -------------------------------------------------------------
+
+    def chunk_dir(self, layer: str, table: str, chunk: str) -> str:
+        return f"{self.table_dir(layer, table)}/chunks/{chunk}"
+
+    def chunks(self, layer: str, table: str) -> dict[str, str]:
+        """Committed chunks of an append-only table: ``{chunk: note}``."""
+        path = self._path_cls(f"{self.table_dir(layer, table)}/_chunks")
+        if not self._fs.exists(path):
+            return {}
+        out = {}
+        for status in self._fs.listStatus(path):
+            stream = self._fs.open(status.getPath())
+            try:
+                out[status.getPath().getName()] = str(self._io.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+        return out
+
+    def append(self, layer: str, table: str, chunk: str, df: DataFrame, note: str = "",
+               partition_by: Sequence[str] = ()) -> int:
+        """Add ``df`` to an append-only table as chunk ``chunk``, exactly once.
+
+        A chunk that is already committed is not written again (a replayed
+        micro-batch or a repeated file changes nothing); an uncommitted
+        attempt is ignored by readers and rewritten under a new attempt
+        folder.  ``note`` is stored with the commit (for example the files
+        the chunk holds).  Returns the rows written, or -1 when already
+        committed.
+        """
+        if chunk in self.chunks(layer, table):
+            return -1
+        attempt = f"{chunk}/a{uuid.uuid4().hex[:8]}"
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.chunk_dir(layer, table, attempt))
+        rows = int(obs.get.get("rows", 0))
+        marker = self._path_cls(f"{self.table_dir(layer, table)}/_chunks/{chunk}")
+        out = self._fs.create(marker, False)
+        out.write(f"{attempt}\n{note}".encode())
+        out.close()
+        return rows
+
+    def read_appended(self, layer: str, table: str, schema, only: set[str] | None = None) -> DataFrame:
+        """Committed chunks of an append-only table (all, or those in
+        ``only``); an empty DataFrame with ``schema`` when there are none."""
+        chunks = self.chunks(layer, table)
+        paths = [self.chunk_dir(layer, table, note.split("\n", 1)[0])
+                 for name, note in sorted(chunks.items()) if only is None or name in only]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def chunk_notes(self, layer: str, table: str) -> list[str]:
+        return [note.split("\n", 1)[1] if "\n" in note else ""
+                for note in self.chunks(layer, table).values()]
+
+
 @dataclass
 class Step:
     """One audited step: ``run`` does the work and returns the row count."""
@@ -85,19 +146,21 @@ class Step:
 
 
 def run_steps(spark: SparkSession, steps: Sequence[Step], on_error: str = "report",
-              kept: dict[tuple[str, str], int] | None = None) -> DataFrame:
+              kept: dict[tuple[str, str], int] | None = None,
+              skip: set[tuple[str, str]] | None = None) -> DataFrame:
     """Run steps in order, timing each; stop at the first failure.
 
     Returns one audit row per step: status ``ok``, ``failed`` (the first
     failing step), ``skipped`` (every later step) or ``kept`` (a step in
-    ``kept`` taken from an earlier run with its row count).  With
+    ``kept`` taken from an earlier run with its row count); steps in
+    ``skip`` are recorded as skipped without running.  With
     ``on_error="raise"`` the failure is raised after the audit is built.
     """
     rows = []
     failure: BaseException | None = None
     for step in steps:
         key = (step.layer, step.table_name)
-        if failure is not None:
+        if failure is not None or (skip is not None and key in skip):
             rows.append((step.layer, step.table_name, "skipped", None, 0.0))
             continue
         if kept is not None and key in kept:
