@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from starforge.functions import fold
 
 BROADCAST_MAX_ROWS = 200_000
+"""Row bound for broadcasting a lookup table with several columns."""
+
+KEY_MAP_BROADCAST_MAX_ROWS = 1_000_000
+"""Row bound for broadcasting a two-column key map (about 50 MB at most)."""
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import fold
-from starforge.operators.joins import broadcast_if_small
+from starforge.operators.joins import KEY_MAP_BROADCAST_MAX_ROWS, broadcast_if_small
 from starforge.operators.windows import assign_dense_key
 from starforge.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
 
@@ -82,12 +82,15 @@ def fact_lines(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     Natural keys are swapped for surrogate keys by left joins: the current
     product row whatever the order date (product numbers ignoring case and
     trailing spaces) and the customer by id.  Unmatched lines keep a NULL
-    key; repeated dimension keys multiply lines.  Adaptive execution turns a
-    join into a broadcast when the measured dimension is small and splits
-    the partitions of hot customers otherwise.
+    key; repeated dimension keys multiply lines.  Each dimension's key map
+    is broadcast when its row count is proven small, so the fact is never
+    shuffled for it; a larger dimension is joined by shuffle, and adaptive
+    execution splits the partitions of hot customers and products.
     """
-    p = products.select(F.col("product_key"), F.col("product_number").alias("_pnum"))
-    c = customers.select(F.col("customer_key"), F.col("customer_id").alias("_cid"))
+    p = broadcast_if_small(products.select(F.col("product_key"), F.col("product_number").alias("_pnum")),
+                           KEY_MAP_BROADCAST_MAX_ROWS)
+    c = broadcast_if_small(customers.select(F.col("customer_key"), F.col("customer_id").alias("_cid")),
+                           KEY_MAP_BROADCAST_MAX_ROWS)
     return (sales.join(p, fold(sales["sls_prd_key"]) == fold(p["_pnum"]), "left")
             .join(c, sales["sls_cust_id"] == c["_cid"], "left")
             .drop("_pnum", "_cid"))

@@ -22,36 +22,49 @@ def _as_text(c: F.Column, dtype: T.DataType) -> F.Column:
     return c.cast("string")
 
 
+def _profile_one(table: str, df: DataFrame) -> DataFrame:
+    plain, distinct, plain_rows, distinct_rows = [], [], [], []
+    for i, field in enumerate(df.schema.fields):
+        c = F.col(field.name)
+        text = isinstance(field.dataType, T.StringType)
+        plain += [
+            F.count(c).alias(f"n{i}"),
+            (F.count_if(F.trim(c) == F.lit("")) if text else F.lit(0)).cast("bigint").alias(f"b{i}"),
+            _as_text(F.min(c), field.dataType).alias(f"lo{i}"),
+            _as_text(F.max(c), field.dataType).alias(f"hi{i}"),
+            (F.min(F.length(c)) if text else F.lit(None)).cast("int").alias(f"ml{i}"),
+            (F.max(F.length(c)) if text else F.lit(None)).cast("int").alias(f"xl{i}"),
+        ]
+        distinct.append(F.countDistinct(c).alias(f"d{i}"))
+        plain_rows.append(F.struct(
+            F.lit(field.name).alias("column_name"), F.col("_rows").alias("rows"),
+            (F.col("_rows") - F.col(f"n{i}")).alias("nulls"), F.col(f"b{i}").alias("blanks"),
+            F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"),
+            F.col(f"ml{i}").alias("min_length"), F.col(f"xl{i}").alias("max_length")))
+        distinct_rows.append(F.struct(F.lit(field.name).alias("_column"),
+                                      F.col(f"d{i}").cast("bigint").alias("distinct_values")))
+    # Two passes: plain aggregates, and the distinct counts (which Spark plans
+    # by expanding each row once per column); mixing both in one aggregation
+    # carries every plain aggregate through the expansion.
+    stats = (df.agg(F.count(F.lit(1)).cast("bigint").alias("_rows"), *plain)
+             .select(F.explode(F.array(*plain_rows)).alias("p")).select("p.*"))
+    counts = (df.agg(*distinct).select(F.explode(F.array(*distinct_rows)).alias("p"))
+              .select("p.*"))
+    joined = stats.join(counts, stats["column_name"] == counts["_column"])
+    return joined.select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "blanks",
+                         "distinct_values", "min_value", "max_value", "min_length", "max_length")
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (table, column): rows, NULLs, blanks, distinct values,
     smallest and largest value as text, shortest and longest text.
 
-    Each table is profiled in one aggregation over all its columns; the
-    single result row is then turned into one row per column.
+    Each table is profiled with two aggregations over all its columns; the
+    single result rows are then turned into one row per column.
     """
     out = None
     for table, df in tables.items():
-        aggs, structs = [], []
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(field.name)
-            text = isinstance(field.dataType, T.StringType)
-            aggs += [
-                F.count(c).alias(f"n{i}"),
-                (F.count_if(F.trim(c) == F.lit("")) if text else F.lit(0)).cast("bigint").alias(f"b{i}"),
-                F.countDistinct(c).alias(f"d{i}"),
-                _as_text(F.min(c), field.dataType).alias(f"lo{i}"),
-                _as_text(F.max(c), field.dataType).alias(f"hi{i}"),
-                (F.min(F.length(c)) if text else F.lit(None)).cast("int").alias(f"ml{i}"),
-                (F.max(F.length(c)) if text else F.lit(None)).cast("int").alias(f"xl{i}"),
-            ]
-            structs.append(F.struct(
-                F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"),
-                F.col("_rows").alias("rows"), (F.col("_rows") - F.col(f"n{i}")).alias("nulls"),
-                F.col(f"b{i}").alias("blanks"), F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"),
-                F.col(f"ml{i}").alias("min_length"), F.col(f"xl{i}").alias("max_length")))
-        row = df.agg(F.count(F.lit(1)).cast("bigint").alias("_rows"), *aggs)
-        part = row.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+        part = _profile_one(table, df)
         out = part if out is None else out.unionByName(part)
     return out
 
