@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge import EXTRACT_CUTOFF
-from starforge.plans import approx, baskets, profiling, reports
+from starforge.plans import approx, baskets, matching, ml, profiling, reports
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import RAW_TABLES
 
@@ -175,3 +175,28 @@ def gender_source_conflicts(spark: SparkSession, source_dir: str,
     """Customers whose CRM and ERP genders disagree."""
     wh = _wh(spark, source_dir, as_of)
     return profiling.gender_source_conflicts(wh.customers, wh.demographics)
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
+    """Behavioural customer segments from recency, frequency and monetary value."""
+    wh = _wh(spark, source_dir, as_of)
+    return ml.customer_segments(wh.sales, wh.customers, as_of)
+
+
+def monthly_demand_forecast(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
+    """Next months' ordered quantity per product category."""
+    wh = _wh(spark, source_dir, as_of)
+    return ml.monthly_demand_forecast(ml.monthly_category_quantity(wh.sales, wh.products, wh.categories))
+
+
+def late_shipment_model(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
+    """Held-out predictions of shipping after the due date."""
+    wh = _wh(spark, source_dir, as_of)
+    return ml.late_shipment_model(ml.shipment_examples(wh.sales, wh.products, wh.customers))
+
+
+def customer_identity_matching(spark: SparkSession, source_dir: str,
+                               as_of: str = EXTRACT_CUTOFF) -> DataFrame:
+    """CRM customers proposed for ERP records the standard key rules leave unmatched."""
+    wh = _wh(spark, source_dir, as_of)
+    return matching.customer_identity_matching(wh.customers, wh.demographics, wh.locations)
