@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge import EXTRACT_CUTOFF
-from starforge.plans import reports
+from starforge.plans import gold, reports
 from starforge.plans.warehouse import Warehouse
 
 
@@ -59,3 +59,9 @@ def revenue_by_category_year(spark: SparkSession, source_dir: str,
     """Revenue, quantity and lines per product category and order year."""
     wh = Warehouse(spark, source_dir, as_of)
     return reports.revenue_by_category_year(wh.fact_sales, wh.dim_products)
+
+
+def sales_cost_at_order(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
+    """Order lines with the cost of the product version valid on the order date."""
+    wh = Warehouse(spark, source_dir, as_of)
+    return gold.sales_cost_at_order(wh.sales, wh.products)

@@ -112,3 +112,31 @@ def fact_columns(lines: DataFrame) -> DataFrame:
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Nine-column fact at order-line grain (see :func:`fact_lines`)."""
     return fact_columns(fact_lines(sales, products, customers))
+
+
+FAR_FUTURE = "9999-12-31"
+
+
+def sales_cost_at_order(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with the product version valid on the order date.
+
+    An as-of join: lines are equi-joined to the versions of their product
+    number (ignoring case and trailing spaces) and kept where the order date
+    lies in the version's validity (start to end inclusive, an open end
+    meaning current).  Versions per number are few, so the join's fan-out is
+    bounded; the version table is broadcast when its size is proven small.
+    Lines without a valid version keep NULL version columns.
+    """
+    v = broadcast_if_small(products.select(
+        F.col("prd_key").alias("_vkey"), F.col("prd_id").alias("version_id"),
+        F.col("prd_start_dt").alias("version_start"), F.col("prd_end_dt").alias("version_end"),
+        F.col("prd_cost").alias("unit_cost")), KEY_MAP_BROADCAST_MAX_ROWS)
+    valid = ((fold(sales["sls_prd_key"]) == fold(v["_vkey"]))
+             & (sales["sls_order_dt"] >= v["version_start"])
+             & (sales["sls_order_dt"] <= F.coalesce(v["version_end"], F.lit(FAR_FUTURE).cast("date"))))
+    joined = sales.join(v, valid, "left")
+    return joined.select(
+        F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
+        F.col("sls_order_dt").alias("order_date"), "version_id", "version_start", "version_end",
+        F.col("sls_quantity").alias("quantity"), F.col("sls_sales").alias("sales_amount"), "unit_cost",
+        (F.col("sls_quantity").cast("bigint") * F.col("unit_cost").cast("bigint")).alias("cost_of_goods"))

@@ -66,3 +66,14 @@ SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS order_year,
 FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
 GROUP BY 1, 2
 """)
+
+SALES_COST_AT_ORDER = over_gold("""
+SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, s.sls_order_dt AS order_date,
+  p.prd_id AS version_id, p.prd_start_dt AS version_start, p.prd_end_dt AS version_end,
+  s.sls_quantity AS quantity, s.sls_sales AS sales_amount, p.prd_cost AS unit_cost,
+  CAST(s.sls_quantity AS BIGINT) * p.prd_cost AS cost_of_goods
+FROM silver_sales s
+LEFT JOIN silver_products p
+  ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.prd_key))
+ AND s.sls_order_dt >= p.prd_start_dt
+ AND s.sls_order_dt <= coalesce(p.prd_end_dt, DATE '9999-12-31')""")

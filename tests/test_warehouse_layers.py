@@ -18,6 +18,7 @@ CASES = [
     ("dim_products", J.dim_products, gold_sql.DIM_PRODUCTS),
     ("fact_sales", J.fact_sales, gold_sql.FACT_SALES),
     ("revenue_by_category_year", J.revenue_by_category_year, gold_sql.REVENUE_BY_CATEGORY_YEAR),
+    ("sales_cost_at_order", J.sales_cost_at_order, gold_sql.SALES_COST_AT_ORDER),
 ]
 
 
