@@ -17,13 +17,14 @@ def _wh(spark: SparkSession, source_dir: str, as_of: str) -> Warehouse:
 def margin_by_product_line(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
     """Revenue, cost of goods and margin per product line and order year."""
     wh = _wh(spark, source_dir, as_of)
-    return reports.margin_by_product_line(wh.fact_sales, wh.dim_products)
+    return reports.margin_by_product_line(wh.fact_with(product_cols=("product_line", "cost")),
+                                          wh.dim_products)
 
 
 def monthly_sales_by_country(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
     """Revenue, orders and customers per customer country and order month."""
     wh = _wh(spark, source_dir, as_of)
-    return reports.monthly_sales_by_country(wh.fact_sales, wh.dim_customers)
+    return reports.monthly_sales_by_country(wh.fact_with(customer_cols=("country",)), wh.dim_customers)
 
 
 def customer_sales_summary(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
@@ -47,13 +48,15 @@ def product_sales_ranking(spark: SparkSession, source_dir: str, as_of: str = EXT
 def category_yoy_growth(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
     """Year-over-year revenue growth per product category."""
     wh = _wh(spark, source_dir, as_of)
-    return reports.category_yoy_growth(reports.revenue_by_category_year(wh.fact_sales, wh.dim_products))
+    by_year = reports.revenue_by_category_year(wh.fact_with(product_cols=("category",)), wh.dim_products)
+    return reports.category_yoy_growth(by_year)
 
 
 def sales_by_age_band_gender(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
     """Revenue and customers by age band at order time and gender."""
     wh = _wh(spark, source_dir, as_of)
-    return reports.sales_by_age_band_gender(wh.fact_sales, wh.dim_customers)
+    return reports.sales_by_age_band_gender(wh.fact_with(customer_cols=("gender", "birthdate")),
+                                            wh.dim_customers)
 
 
 def orphan_reasons(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:

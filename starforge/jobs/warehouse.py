@@ -58,7 +58,7 @@ def revenue_by_category_year(spark: SparkSession, source_dir: str,
                              as_of: str = EXTRACT_CUTOFF) -> DataFrame:
     """Revenue, quantity and lines per product category and order year."""
     wh = Warehouse(spark, source_dir, as_of)
-    return reports.revenue_by_category_year(wh.fact_sales, wh.dim_products)
+    return reports.revenue_by_category_year(wh.fact_with(product_cols=("category",)), wh.dim_products)
 
 
 def sales_cost_at_order(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:

@@ -188,3 +188,14 @@ def default_checks(wh) -> dict[str, DataFrame]:
         "dq_product_surrogate": dq_product_surrogate(wh.dim_products),
         "dq_fact_orphans": dq_fact_orphans(wh.fact_sales, wh.dim_customers, wh.dim_products),
     }
+
+
+def fact_orphans_of_enriched(fact: DataFrame) -> DataFrame:
+    """:func:`dq_fact_orphans` over a fact that already carries every
+    dimension column (see ``Warehouse.fact_with``): a matched key brings
+    exactly its dimension row, so no second join over the fact is needed."""
+    orphan = F.col("customer_key").isNull() | F.col("product_key").isNull()
+    return fact.where(orphan).select(
+        *FACT_SALES_COLUMNS, F.col("customer_key").alias("dim_customer_key"),
+        *DIM_CUSTOMERS_COLUMNS[1:], F.col("product_key").alias("dim_product_key"),
+        *DIM_PRODUCTS_COLUMNS[1:])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import fold
-from starforge.operators.joins import KEY_MAP_BROADCAST_MAX_ROWS, broadcast_if_small
+from starforge.operators.joins import BROADCAST_MAX_ROWS, KEY_MAP_BROADCAST_MAX_ROWS, broadcast_if_small
 from starforge.operators.windows import assign_dense_key
 from starforge.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
 
@@ -76,7 +76,8 @@ def dim_products(prod: DataFrame, cat: DataFrame) -> DataFrame:
     return assign_dense_key(rows, "product_key", order).select(*DIM_PRODUCTS_COLUMNS)
 
 
-def fact_lines(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_lines(sales: DataFrame, products: DataFrame, customers: DataFrame,
+               product_cols: tuple[str, ...] = (), customer_cols: tuple[str, ...] = ()) -> DataFrame:
     """Silver sales with their surrogate keys looked up, natural keys kept.
 
     Natural keys are swapped for surrogate keys by left joins: the current
@@ -86,18 +87,25 @@ def fact_lines(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     is broadcast when its row count is proven small, so the fact is never
     shuffled for it; a larger dimension is joined by shuffle, and adaptive
     execution splits the partitions of hot customers and products.
+
+    ``product_cols`` and ``customer_cols`` carry dimension attributes along
+    the same joins: a fact row's key comes from exactly one dimension row,
+    so this equals joining the fact to the dimension on its key afterwards,
+    without a second pass over the fact.
     """
-    p = broadcast_if_small(products.select(F.col("product_key"), F.col("product_number").alias("_pnum")),
-                           KEY_MAP_BROADCAST_MAX_ROWS)
-    c = broadcast_if_small(customers.select(F.col("customer_key"), F.col("customer_id").alias("_cid")),
-                           KEY_MAP_BROADCAST_MAX_ROWS)
+    p_bound = KEY_MAP_BROADCAST_MAX_ROWS if not product_cols else BROADCAST_MAX_ROWS
+    c_bound = KEY_MAP_BROADCAST_MAX_ROWS if not customer_cols else BROADCAST_MAX_ROWS
+    p = broadcast_if_small(products.select(F.col("product_key"), F.col("product_number").alias("_pnum"),
+                                           *product_cols), p_bound)
+    c = broadcast_if_small(customers.select(F.col("customer_key"), F.col("customer_id").alias("_cid"),
+                                            *customer_cols), c_bound)
     return (sales.join(p, fold(sales["sls_prd_key"]) == fold(p["_pnum"]), "left")
             .join(c, sales["sls_cust_id"] == c["_cid"], "left")
             .drop("_pnum", "_cid"))
 
 
-def fact_columns(lines: DataFrame) -> DataFrame:
-    """The nine fact columns of :func:`fact_lines` output."""
+def fact_columns(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The nine fact columns of :func:`fact_lines` output (and ``extra``)."""
     return lines.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -106,7 +114,7 @@ def fact_columns(lines: DataFrame) -> DataFrame:
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price")).select(*FACT_SALES_COLUMNS)
+        F.col("sls_price").alias("price"), *extra).select(*FACT_SALES_COLUMNS, *extra)
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

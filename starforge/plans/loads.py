@@ -190,6 +190,7 @@ def store_monthly_aggregate(wh: Warehouse, store: TableStore) -> DataFrame:
     """Refresh the gold tables and the monthly aggregate table together."""
     materialize_gold(wh, store)
     agg = reports.agg_sales_monthly(store.read("gold", "fact_sales"), store.read("gold", "dim_customers"))
+    # the stored fact carries only keys, so the country is joined by key
     store.write("gold", "agg_sales_monthly", agg)
     return store.read("gold", "agg_sales_monthly")
 

@@ -38,14 +38,26 @@ def month_of(c: str) -> Column:
     return F.trunc(F.col(c), "month")
 
 
+def _with_dimension(fact: DataFrame, dim: DataFrame, key: str, cols: list[str], how: str) -> DataFrame:
+    """Attach dimension attributes by surrogate key.
+
+    A fact that already carries the attributes (see
+    :meth:`starforge.plans.warehouse.Warehouse.fact_with`) needs no join:
+    its attributes came from the row that gave it its key, so an inner
+    join only drops rows without a key.
+    """
+    if all(c in fact.columns for c in cols):
+        return fact.where(F.col(key).isNotNull()) if how == "inner" else fact
+    d = dim.select(F.col(key).alias("_dk"), *cols)
+    return fact.join(d, fact[key] == d["_dk"], how).drop("_dk")
+
+
 def _with_product(fact: DataFrame, products: DataFrame, cols: list[str], how: str) -> DataFrame:
-    p = products.select(F.col("product_key").alias("_pk"), *cols)
-    return fact.join(p, fact["product_key"] == p["_pk"], how).drop("_pk")
+    return _with_dimension(fact, products, "product_key", cols, how)
 
 
 def _with_customer(fact: DataFrame, customers: DataFrame, cols: list[str], how: str) -> DataFrame:
-    c = customers.select(F.col("customer_key").alias("_ck"), *cols)
-    return fact.join(c, fact["customer_key"] == c["_ck"], how).drop("_ck")
+    return _with_dimension(fact, customers, "customer_key", cols, how)
 
 
 # --- gold reports ---------------------------------------------------------------------------

@@ -82,3 +82,11 @@ class Warehouse:
     @cached_property
     def fact_sales(self) -> DataFrame:
         return gold.fact_columns(self.fact_lines)
+
+    def fact_with(self, product_cols: tuple[str, ...] = (),
+                  customer_cols: tuple[str, ...] = ()) -> DataFrame:
+        """The fact carrying the named dimension attributes, looked up in the
+        same joins that assign the surrogate keys."""
+        lines = gold.fact_lines(self.sales, self.dim_products, self.dim_customers,
+                                tuple(product_cols), tuple(customer_cols))
+        return gold.fact_columns(lines, tuple(product_cols) + tuple(customer_cols))

@@ -16,8 +16,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starforge.schemas import AUDIT_SCHEMA
 
@@ -60,15 +59,16 @@ class TableStore:
               partition_by: Sequence[str] = ()) -> int:
         """Full refresh: write ``df`` as a new version, then commit it.
 
-        Returns the number of rows written, counted during the write.
+        Returns the number of rows written, read from the written files'
+        footers (no second pass over the data).
         """
         version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        path = f"{self.table_dir(layer, table)}/{version}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.table_dir(layer, table)}/{version}")
-        rows = int(obs.get.get("rows", 0))
+        writer.parquet(path)
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
         marker = self._path_cls(f"{self.table_dir(layer, table)}/_commits/{version}")
         out = self._fs.create(marker, False)
         out.write(str(rows).encode())
@@ -109,12 +109,12 @@ class TableStore:
         if chunk in self.chunks(layer, table):
             return -1
         attempt = f"{chunk}/a{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        path = self.chunk_dir(layer, table, attempt)
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.chunk_dir(layer, table, attempt))
-        rows = int(obs.get.get("rows", 0))
+        writer.parquet(path)
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
         marker = self._path_cls(f"{self.table_dir(layer, table)}/_chunks/{chunk}")
         out = self._fs.create(marker, False)
         out.write(f"{attempt}\n{note}".encode())
