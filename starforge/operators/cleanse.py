@@ -111,6 +111,20 @@ def null_future_dates(df: DataFrame, col: str, as_of: str) -> DataFrame:
     return df.withColumn(col, F.when(~SF.is_after(col, as_of), F.col(col)))
 
 
+def repair_amount(df: DataFrame, amount: str = "sls_sales", qty: str = "sls_quantity",
+                  price: str = "sls_price", rule: str = "as_written") -> DataFrame:
+    """Replace the line amount by quantity x |price| when it is missing, not
+    positive or inconsistent (see :func:`starforge.functions.repaired_amount`).
+    To repair price as well, use :func:`repair_sales`: both read the raw row."""
+    return df.withColumn(amount, SF.repaired_amount(amount, qty, price, rule))
+
+
+def repair_price(df: DataFrame, amount: str = "sls_sales", qty: str = "sls_quantity",
+                 price: str = "sls_price") -> DataFrame:
+    """Derive a missing or non-positive unit price from the raw amount."""
+    return df.withColumn(price, SF.repaired_price(amount, qty, price))
+
+
 def repair_sales(df: DataFrame, amount: str = "sls_sales", qty: str = "sls_quantity",
                  price: str = "sls_price", rule: str = "as_written") -> DataFrame:
     """Repair amount and price together from the raw row (one projection)."""

@@ -115,6 +115,9 @@ def assign_dense_key(df: DataFrame, name: str, order: Sequence[str | Column],
     return keyed.select(name, *cols)
 
 
+assign_surrogate_key = assign_dense_key
+
+
 def global_running_sum(df: DataFrame, value: str, order: Sequence[str | Column],
                        name: str, position: str | None = None,
                        partitions: int | None = None) -> DataFrame:

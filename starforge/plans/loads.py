@@ -19,7 +19,7 @@ from starforge.plans.silver import SILVER_STEPS
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import RAW_TABLES
 from starforge.sources.extracts import read_extract
-from starforge.sources.sinks import Step, TableStore, run_steps
+from starforge.sources.sinks import Step, TableStore, publish_view, run_steps
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
@@ -67,15 +67,23 @@ def silver_steps(store: TableStore, as_of: str) -> list[Step]:
 
 def gold_steps(store: TableStore, as_of: str) -> list[Step]:
     """Store the two dimensions, then the fact over the stored dimensions, so
-    that the fact's keys are the keys of the stored dimensions."""
+    that the fact's keys are the keys of the stored dimensions; each is then
+    published as a session view ``gold_<name>`` over its stored version."""
     wh = StoredWarehouse(store, as_of)
+
+    def publish(name, build):
+        def step() -> int:
+            rows = store.write("gold", name, build())
+            publish_view(store.spark, f"gold_{name}", store.read("gold", name))
+            return rows
+        return step
     return [
-        Step("gold", "dim_customers", lambda: store.write(
-            "gold", "dim_customers", gold.dim_customers(wh.customers, wh.demographics, wh.locations))),
-        Step("gold", "dim_products", lambda: store.write(
-            "gold", "dim_products", gold.dim_products(wh.products, wh.categories))),
-        Step("gold", "fact_sales", lambda: store.write(
-            "gold", "fact_sales", gold.fact_sales(wh.sales, wh.dim_products, wh.dim_customers))),
+        Step("gold", "dim_customers", publish(
+            "dim_customers", lambda: gold.dim_customers(wh.customers, wh.demographics, wh.locations))),
+        Step("gold", "dim_products", publish(
+            "dim_products", lambda: gold.dim_products(wh.products, wh.categories))),
+        Step("gold", "fact_sales", publish(
+            "fact_sales", lambda: gold.fact_sales(wh.sales, wh.dim_products, wh.dim_customers))),
     ]
 
 

@@ -76,6 +76,10 @@ class TableStore:
         return rows
 
 
+    def recreate(self, layer: str, table: str, schema) -> None:
+        """Start a table afresh as an empty version with a declared schema."""
+        self.write(layer, table, self.spark.createDataFrame([], schema))
+
     # --- append-only tables -------------------------------------------------------------
 
     def chunk_dir(self, layer: str, table: str, chunk: str) -> str:
@@ -136,6 +140,20 @@ class TableStore:
                 for note in self.chunks(layer, table).values()]
 
 
+def full_refresh(store: TableStore, layer: str, table: str, df: DataFrame,
+                 columns: Sequence[str] | None = None) -> int:
+    """Replace all rows of a stored table, assigning columns by name (and
+    in ``columns`` order when given).  Repeating it does not add rows."""
+    return store.write(layer, table, df.select(*columns) if columns else df)
+
+
+def publish_view(spark: SparkSession, name: str, query: DataFrame | str) -> DataFrame:
+    """Create or replace a named query (a session view) over current data."""
+    df = spark.sql(query) if isinstance(query, str) else query
+    df.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 @dataclass
 class Step:
     """One audited step: ``run`` does the work and returns the row count."""

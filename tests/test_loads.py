@@ -81,3 +81,25 @@ def test_materialized_keys_agree(spark):
     missing = fact.where(F.col("customer_key").isNotNull()).join(
         dims_c, "customer_key", "left_anti").count()
     assert missing == 0
+
+
+def test_sinks_replace_and_publish(spark):
+    from starforge.schemas import BRONZE
+    from starforge.sources.sinks import full_refresh, publish_view
+    store = _store(spark)
+    store.recreate("bronze", "erp_loc_a101", BRONZE["erp_loc_a101"])
+    assert store.read("bronze", "erp_loc_a101").count() == 0
+    # made-up location rows
+    df = spark.createDataFrame([("CX-1", "DE"), ("CX-2", None)], BRONZE["erp_loc_a101"])
+    assert full_refresh(store, "bronze", "erp_loc_a101", df, ["cid", "cntry"]) == 2
+    assert full_refresh(store, "bronze", "erp_loc_a101", df) == 2
+    assert store.read("bronze", "erp_loc_a101").count() == 2
+    view = publish_view(spark, "loc_view", store.read("bronze", "erp_loc_a101"))
+    assert view.count() == 2
+    assert spark.sql("SELECT count(*) AS n FROM loc_view WHERE cntry IS NULL").first().n == 1
+
+
+def test_refresh_publishes_gold_views(spark):
+    store = _store(spark)
+    audit = _rows(loads.refresh_warehouse(spark, SOURCE, store, AS_OF, until=("gold", "fact_sales")))
+    assert spark.table("gold_fact_sales").count() == audit[("gold", "fact_sales")][1]
