@@ -20,7 +20,7 @@ from starforge.operators import windows as W
 from starforge.plans.silver import clean_customer_rows, silver_customers
 from starforge.schemas import BRONZE, SALES_FIELDS, SILVER_COLUMNS
 from starforge.sources import extracts
-from starforge.sources.sinks import TableStore
+from starforge.sources.sinks import TableStore, chunk_name
 
 RAW_PREFIX = "raw_"
 INCREMENTS = ("silver", "sales_increments")
@@ -31,6 +31,20 @@ RAW_INCREMENTS = ("bronze", "sales_extract_rows")
 SILVER_SALES_OUT = [c for c in SILVER_COLUMNS["crm_sales_details"] if c != "dwh_create_date"]
 
 
+ORDER_BUCKET_DIGITS = 5
+
+
+def order_bucket(c: str = "sls_ord_num") -> F.Column:
+    """Range bucket of an order number: its text without the last five
+    characters (``~`` when NULL or not longer than five, as a stored
+    partition value may not be empty).  Order numbers grow with time, so a
+    delivery touches few buckets; the applied lines are partitioned by it
+    and re-delivery lookups read only the buckets of the new lines."""
+    n = ORDER_BUCKET_DIGITS
+    return (F.when(F.length(F.col(c)) > n, F.expr(f"substring({c}, 1, length({c}) - {n})"))
+            .otherwise(F.lit("~")))
+
+
 def line_value(prefix: str = "") -> F.Column:
     """The nine raw field values of a line as one comparable value (NULL
     fields compare equal inside it)."""
@@ -43,7 +57,8 @@ def increment_schema() -> T.StructType:
     fields = [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType())]
     fields += [T.StructField(RAW_PREFIX + f.name, f.dataType) for f in sales.fields]
     fields += [T.StructField(f.name, silver_types.get(f.name, f.dataType)) for f in sales.fields]
-    fields += [T.StructField("dwh_create_date", T.TimestampNTZType())]
+    fields += [T.StructField("dwh_create_date", T.TimestampNTZType()),
+               T.StructField("order_bucket", T.StringType())]
     return T.StructType(fields)
 
 
@@ -55,13 +70,16 @@ def flag_redeliveries(valid: DataFrame, history: DataFrame | None) -> DataFrame:
     raw fields (prefixed ``raw_``) and ``source_file`` of lines applied
     before.  Only history values that occur in ``valid`` are read.
     """
-    new = valid.withColumn("_v", line_value())
-    firsts = new.groupBy("_v").agg(F.min("file_name").alias("_first"))
+    new = valid.withColumn("_v", line_value()).withColumn("order_bucket", order_bucket())
+    firsts = new.groupBy("order_bucket", "_v").agg(F.min("file_name").alias("_first"))
     if history is not None:
-        seen = (history.select(line_value(RAW_PREFIX).alias("_v"), F.col("source_file").alias("_first"))
-                .join(new.select("_v").distinct(), "_v", "left_semi"))
-        firsts = firsts.unionByName(seen).groupBy("_v").agg(F.min("_first").alias("_first"))
-    return (new.join(firsts, "_v")
+        wanted = new.select("order_bucket", "_v").distinct()
+        seen = (history.select("order_bucket", line_value(RAW_PREFIX).alias("_v"),
+                               F.col("source_file").alias("_first"))
+                .join(wanted, ["order_bucket", "_v"], "left_semi"))
+        firsts = (firsts.unionByName(seen).groupBy("order_bucket", "_v")
+                  .agg(F.min("_first").alias("_first")))
+    return (new.join(firsts, ["order_bucket", "_v"]).drop("order_bucket")
             .withColumn("redelivered", F.col("file_name") != F.col("_first"))
             .drop("_v", "_first"))
 
@@ -87,8 +105,7 @@ def ingest_sales_extracts(lines: DataFrame, store: TableStore | None = None) ->
     pending = valid.where(~F.col("file_name").isin(sorted(applied))) if applied else valid
     files = sorted(r.file_name for r in pending.select("file_name").distinct().collect())
     if files:
-        store.append(*RAW_INCREMENTS, f"files-{files[0]}-{files[-1]}-{len(files)}".replace("/", "_"),
-                     pending, note="\n".join(files))
+        store.append(*RAW_INCREMENTS, chunk_name("files", files), pending, note="\n".join(files))
     schema = valid.schema
     return store.read_appended(*RAW_INCREMENTS, schema)
 
@@ -116,8 +133,8 @@ def apply_sales_files(lines: DataFrame, store: TableStore, as_of: str) -> int:
         return 0
     history = store.read_appended(*INCREMENTS, increment_schema()) if applied else None
     rows = increment_rows(first_deliveries(valid, history), as_of)
-    name = f"files-{files[0]}-{files[-1]}-{len(files)}".replace("/", "_")
-    return store.append(*INCREMENTS, name, rows, note="\n".join(files))
+    return store.append(*INCREMENTS, chunk_name("files", files), rows, note="\n".join(files),
+                        partition_by=["order_bucket"])
 
 
 def increment_rows(kept: DataFrame, as_of: str) -> DataFrame:
@@ -127,6 +144,7 @@ def increment_rows(kept: DataFrame, as_of: str) -> DataFrame:
                        *[F.col(c).alias(RAW_PREFIX + c) for c in SALES_FIELDS], *SALES_FIELDS)
     out = C.parse_int_dates(prov, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
     out = C.stamp_load_time(C.repair_sales(out), as_of)
+    out = out.withColumn("order_bucket", order_bucket(RAW_PREFIX + "sls_ord_num"))
     return out.select(*increment_schema().fieldNames())
 
 

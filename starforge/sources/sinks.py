@@ -10,6 +10,8 @@ versions are kept for rollback; nothing is deleted.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import time
 import traceback
 import uuid
@@ -17,6 +19,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.schemas import AUDIT_SCHEMA
 
@@ -81,12 +85,13 @@ class TableStore:
         self.write(layer, table, self.spark.createDataFrame([], schema))
 
     # --- append-only tables -------------------------------------------------------------
-
-    def chunk_dir(self, layer: str, table: str, chunk: str) -> str:
-        return f"{self.table_dir(layer, table)}/chunks/{chunk}"
+    #
+    # Chunks live under one root, <table>/data/chunk=<id>/attempt=<a>/..., so the table is one
+    # partitioned dataset; readers keep only committed (chunk, attempt) pairs, a filter on
+    # partition columns that prunes uncommitted attempts when files are listed.
 
     def chunks(self, layer: str, table: str) -> dict[str, str]:
-        """Committed chunks of an append-only table: ``{chunk: note}``."""
+        """Committed chunks of an append-only table: ``{chunk: "attempt\\nnote"}``."""
         path = self._path_cls(f"{self.table_dir(layer, table)}/_chunks")
         if not self._fs.exists(path):
             return {}
@@ -105,15 +110,17 @@ class TableStore:
 
         A chunk that is already committed is not written again (a replayed
         micro-batch or a repeated file changes nothing); an uncommitted
-        attempt is ignored by readers and rewritten under a new attempt
-        folder.  ``note`` is stored with the commit (for example the files
-        the chunk holds).  Returns the rows written, or -1 when already
-        committed.
+        attempt is ignored by readers and rewritten under a new attempt.
+        ``chunk`` must be path-safe (letters, digits, ``.``, ``_``, ``-``).
+        ``note`` is stored with the commit (for example the files the chunk
+        holds).  Returns the rows written, or -1 when already committed.
         """
+        if not _SAFE.fullmatch(chunk):
+            raise ValueError(f"chunk name {chunk!r} is not path-safe")
         if chunk in self.chunks(layer, table):
             return -1
-        attempt = f"{chunk}/a{uuid.uuid4().hex[:8]}"
-        path = self.chunk_dir(layer, table, attempt)
+        attempt = f"a{uuid.uuid4().hex[:8]}"
+        path = f"{self.table_dir(layer, table)}/data/chunk={chunk}/attempt={attempt}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -128,18 +135,31 @@ class TableStore:
     def read_appended(self, layer: str, table: str, schema, only: set[str] | None = None) -> DataFrame:
         """Committed chunks of an append-only table (all, or those in
         ``only``); an empty DataFrame with ``schema`` when there are none."""
-        chunks = self.chunks(layer, table)
-        paths = [self.chunk_dir(layer, table, note.split("\n", 1)[0])
-                 for name, note in sorted(chunks.items()) if only is None or name in only]
-        if not paths:
+        chunks = {name: note.split("\n", 1)[0] for name, note in self.chunks(layer, table).items()
+                  if only is None or name in only}
+        if not chunks:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        wide = T.StructType(list(schema.fields) + [T.StructField("chunk", T.StringType()),
+                                                  T.StructField("attempt", T.StringType())])
+        df = self.spark.read.schema(wide).parquet(f"{self.table_dir(layer, table)}/data")
+        committed = [f"{name}/{attempt}" for name, attempt in sorted(chunks.items())]
+        return (df.where(F.concat_ws("/", "chunk", "attempt").isin(committed))
+                .select(*schema.fieldNames()))
 
     def chunk_notes(self, layer: str, table: str) -> list[str]:
         return [note.split("\n", 1)[1] if "\n" in note else ""
                 for note in self.chunks(layer, table).values()]
 
 
+def chunk_name(prefix: str, parts: Sequence[str]) -> str:
+    """A path-safe, deterministic chunk name for a list of source parts."""
+    digest = hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
+    return f"{prefix}-{digest}-{len(parts)}"
+
+
+_SAFE = re.compile(r"[A-Za-z0-9._-]+")
+
+
 def full_refresh(store: TableStore, layer: str, table: str, df: DataFrame,
                  columns: Sequence[str] | None = None) -> int:
     """Replace all rows of a stored table, assigning columns by name (and

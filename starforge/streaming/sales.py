@@ -66,7 +66,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: TableStore, as_of: str
                    if earlier else None)
         flagged = I.flag_redeliveries(valid, history).persist(StorageLevel.MEMORY_AND_DISK)
         rows = I.increment_rows(flagged.where(~F.col("redelivered")).drop("redelivered"), as_of)
-        store.append(*I.INCREMENTS, chunk, rows, note="")
+        store.append(*I.INCREMENTS, chunk, rows, note="", partition_by=["order_bucket"])
 
         kept = store.read_appended(*I.INCREMENTS, I.increment_schema(), only={chunk})
         parts = (kept.where(F.col("sls_order_dt").isNotNull())
