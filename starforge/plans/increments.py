@@ -190,3 +190,25 @@ def customer_history_scd2(raw: DataFrame) -> DataFrame:
         "cst_id", F.col("cst_create_date").alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"), "cst_key", "cst_firstname",
         "cst_lastname", "cst_marital_status", "cst_gndr")
+
+
+def sales_customer_version(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Order lines with the customer version valid on the order date.
+
+    An as-of join on the customer id and the version's validity interval
+    (see :func:`customer_history_scd2`); versions per customer are few, so
+    the join's fan-out is bounded, and adaptive execution splits the
+    partitions of hot customers.  Lines without a valid version (no dated
+    version yet, unknown or NULL customer, NULL order date) keep NULL
+    version columns.
+    """
+    h = history.select(F.col("cst_id").alias("_hid"), "valid_from", "valid_to",
+                       F.col("cst_marital_status").alias("marital_status_at_order"),
+                       F.col("cst_gndr").alias("gender_at_order"))
+    valid = ((sales["sls_cust_id"] == h["_hid"]) & (sales["sls_order_dt"] >= h["valid_from"])
+             & (sales["sls_order_dt"] <= F.coalesce(h["valid_to"], F.lit("9999-12-31").cast("date"))))
+    joined = sales.join(h, valid, "left")
+    return joined.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_cust_id").alias("customer_id"),
+                         F.col("sls_order_dt").alias("order_date"), "valid_from", "valid_to",
+                         "marital_status_at_order", "gender_at_order",
+                         F.col("sls_sales").alias("sales_amount"))

@@ -108,3 +108,12 @@ def _check_count(name: str) -> str:
 
 
 RUN_QUALITY_CHECKS = "\nUNION ALL\n".join(_check_count(n) for n in CHECK_NAMES)
+
+SALES_CUSTOMER_VERSION = with_ctes(
+    ("silver_sales", SILVER_SALES), ("history", CUSTOMER_HISTORY_SCD2), select="""
+SELECT s.sls_ord_num AS order_number, s.sls_cust_id AS customer_id, s.sls_order_dt AS order_date,
+  h.valid_from, h.valid_to, h.cst_marital_status AS marital_status_at_order,
+  h.cst_gndr AS gender_at_order, s.sls_sales AS sales_amount
+FROM silver_sales s LEFT JOIN history h
+  ON s.sls_cust_id = h.cst_id AND s.sls_order_dt >= h.valid_from
+ AND s.sls_order_dt <= coalesce(h.valid_to, DATE '9999-12-31')""")

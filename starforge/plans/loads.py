@@ -9,8 +9,6 @@ part-way can be resumed from its audit.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -203,10 +201,6 @@ def store_monthly_aggregate(wh: Warehouse, store: TableStore) -> DataFrame:
     return store.read("gold", "agg_sales_monthly")
 
 
-def audit_rows(audit: DataFrame, layers: Sequence[str]) -> DataFrame:
-    return audit.where(F.col("layer").isin(list(layers)))
-
-
 def run_quality_checks(wh: Warehouse, store: TableStore) -> DataFrame:
     """Run the nineteen checks on their default inputs; each check's rows
     are stored for review, and one row per check reports how many it

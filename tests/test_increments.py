@@ -117,3 +117,13 @@ def test_scd2_intervals(spark):
     overlaps = a.join(b, (F.col("a.cst_id") == F.col("b.cst_id")) & (F.col("a.valid_from") < F.col("b.valid_from"))
                       & (F.coalesce(F.col("a.valid_to"), F.lit("9999-12-31").cast("date")) >= F.col("b.valid_from")))
     assert overlaps.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sales_customer_version_matches_reference_sql(spark, folder):
+    from starforge.plans import increments_sql
+    from tests.conftest import odd_dir
+    from tests.oracle import assert_same_rows, duck
+    source = odd_dir() if folder == "odd" else SOURCE
+    assert_same_rows(J.sales_customer_version(spark, source), duck(source),
+                     increments_sql.SALES_CUSTOMER_VERSION)
