@@ -160,6 +160,74 @@ def chunk_name(prefix: str, parts: Sequence[str]) -> str:
 _SAFE = re.compile(r"[A-Za-z0-9._-]+")
 
 
+class BucketedTable:
+    """A stored table split into hash buckets of a key, where a merge
+    rewrites only the buckets it touches.
+
+    Layout: ``<table>/data/bucket=<b>/gen=<g>/``; a generation is committed
+    by a marker under ``_gens/`` listing its buckets, and a bucket's current
+    rows are those of the newest committed generation holding it.  Readers
+    select those (bucket, generation) pairs with a filter on partition
+    columns, so older generations and uncommitted writes are never read.
+    """
+
+    def __init__(self, store: TableStore, layer: str, table: str, key: str, buckets: int = 64):
+        self.store, self.layer, self.table, self.key, self.buckets = store, layer, table, key, buckets
+        self.root = store.table_dir(layer, table)
+
+    def bucket_of(self, col: str | None = None):
+        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def _generations(self) -> dict[str, list[int]]:
+        fs, path_cls = self.store._fs, self.store._path_cls
+        path = path_cls(f"{self.root}/_gens")
+        if not fs.exists(path):
+            return {}
+        out = {}
+        for status in fs.listStatus(path):
+            stream = fs.open(status.getPath())
+            try:
+                text = str(self.store._io.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+            out[status.getPath().getName()] = [int(b) for b in text.split(",") if b]
+        return out
+
+    def exists(self) -> bool:
+        return bool(self._generations())
+
+    def current(self, schema, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Current rows (of the given buckets only, when given)."""
+        newest: dict[int, str] = {}
+        for gen, held in sorted(self._generations().items()):
+            for b in held:
+                newest[b] = gen
+        if buckets is not None:
+            newest = {b: g for b, g in newest.items() if b in set(buckets)}
+        if not newest:
+            return self.store.spark.createDataFrame([], schema)
+        wide = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType()),
+                                                  T.StructField("gen", T.StringType())])
+        df = self.store.spark.read.schema(wide).parquet(f"{self.root}/data")
+        pairs = [f"{b}/{g}" for b, g in sorted(newest.items())]
+        return df.where(F.concat_ws("/", F.col("bucket").cast("string"), "gen").isin(pairs)) \
+                 .select(*schema.fieldNames())
+
+    def write_buckets(self, df: DataFrame, buckets: Sequence[int] | None = None) -> int:
+        """Write ``df`` as the new content of ``buckets`` (all when None):
+        buckets in the list but absent from ``df`` become empty."""
+        gen = f"g{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        held = list(range(self.buckets)) if buckets is None else sorted(set(buckets))
+        path = f"{self.root}/data"
+        tagged = df.withColumn("bucket", self.bucket_of()).withColumn("gen", F.lit(gen))
+        tagged.write.mode("append").partitionBy("bucket", "gen").parquet(path)
+        marker = self.store._path_cls(f"{self.root}/_gens/{gen}")
+        out = self.store._fs.create(marker, False)
+        out.write(",".join(str(b) for b in held).encode())
+        out.close()
+        return len(held)
+
+
 def full_refresh(store: TableStore, layer: str, table: str, df: DataFrame,
                  columns: Sequence[str] | None = None) -> int:
     """Replace all rows of a stored table, assigning columns by name (and

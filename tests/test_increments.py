@@ -127,3 +127,16 @@ def test_sales_customer_version_matches_reference_sql(spark, folder):
     source = odd_dir() if folder == "odd" else SOURCE
     assert_same_rows(J.sales_customer_version(spark, source), duck(source),
                      increments_sql.SALES_CUSTOMER_VERSION)
+
+
+def test_scd1_merge_rewrites_only_touched_buckets(spark):
+    from starforge.sources.sinks import BucketedTable
+    folder = tempfile.mkdtemp(prefix="scd1b-")
+    J.merge_customers_scd1(spark, SOURCE, warehouse_dir=folder)
+    table = BucketedTable(TableStore(spark, folder), *J.CUSTOMERS_CURRENT, key="cst_id")
+    gens = sorted(table._generations().items())
+    assert len(gens[0][1]) == table.buckets
+    raw = Warehouse(spark, SOURCE, AS_OF).raw("crm_cust_info")
+    batch_ids = raw.where(F.col("cst_create_date") >= J.MERGE_CUTOFF).where(F.col("cst_id").isNotNull())
+    touched = {r.b for r in batch_ids.select(table.bucket_of().alias("b")).distinct().collect()}
+    assert set(gens[1][1]) == touched
