@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starforge.plans import checks, gold, reports
 from starforge.plans.silver import SILVER_STEPS
 from starforge.plans.warehouse import Warehouse
-from starforge.schemas import RAW_TABLES
+from starforge.schemas import FACT_SALES_COLUMNS, RAW_TABLES
 from starforge.sources.extracts import read_extract
 from starforge.sources.sinks import Step, TableStore, publish_view, run_steps
 
@@ -45,7 +45,7 @@ class StoredWarehouse(Warehouse):
 
     @property
     def fact_sales(self) -> DataFrame:
-        return self.store.read("gold", "fact_sales")
+        return self.store.read("gold", "fact_sales").select(*FACT_SALES_COLUMNS)
 
 
 def bronze_steps(spark: SparkSession, source_dir: str, store: TableStore,
@@ -69,10 +69,10 @@ def gold_steps(store: TableStore, as_of: str) -> list[Step]:
     published as a session view ``gold_<name>`` over its stored version."""
     wh = StoredWarehouse(store, as_of)
 
-    def publish(name, build):
+    def publish(name, build, partition_by=()):
         def step() -> int:
-            rows = store.write("gold", name, build())
-            publish_view(store.spark, f"gold_{name}", store.read("gold", name))
+            rows = store_gold(store, name, build(), partition_by)
+            publish_view(store.spark, f"gold_{name}", read_gold(store, name))
             return rows
         return step
     return [
@@ -81,10 +81,24 @@ def gold_steps(store: TableStore, as_of: str) -> list[Step]:
         Step("gold", "dim_products", publish(
             "dim_products", lambda: gold.dim_products(wh.products, wh.categories))),
         Step("gold", "fact_sales", publish(
-            "fact_sales", lambda: gold.fact_sales(wh.sales, wh.dim_products, wh.dim_customers))),
+            "fact_sales", lambda: gold.fact_sales(wh.sales, wh.dim_products, wh.dim_customers),
+            partition_by=["order_year"])),
     ]
 
 
+def store_gold(store: TableStore, name: str, df: DataFrame, partition_by=()) -> int:
+    """Store a gold table; the fact is partitioned by order year, so reads
+    filtered on a year or date range prune whole folders."""
+    if "order_year" in partition_by:
+        df = df.withColumn("order_year", F.year("order_date"))
+    return store.write("gold", name, df, partition_by=partition_by)
+
+
+def read_gold(store: TableStore, name: str) -> DataFrame:
+    df = store.read("gold", name)
+    return df.select(*FACT_SALES_COLUMNS) if name == "fact_sales" else df
+
+
 def check_steps(store: TableStore, as_of: str) -> list[Step]:
     """Run the nineteen checks over the stored tables; each check's rows are
     kept as a table for review and its row count is the step's rows."""
@@ -179,8 +193,8 @@ def materialize_gold(wh: Warehouse, store: TableStore) -> DataFrame:
     store.write("gold", "dim_customers", wh.dim_customers)
     store.write("gold", "dim_products", wh.dim_products)
     dims_c, dims_p = store.read("gold", "dim_customers"), store.read("gold", "dim_products")
-    store.write("gold", "fact_sales", gold.fact_sales(wh.sales, dims_p, dims_c))
-    fact = store.read("gold", "fact_sales")
+    store_gold(store, "fact_sales", gold.fact_sales(wh.sales, dims_p, dims_c), ["order_year"])
+    fact = read_gold(store, "fact_sales")
     both = F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()
     return (dims_c.agg(F.lit("dim_customers").alias("table_name"), F.count(F.lit(1)).alias("rows"),
                        F.countDistinct("customer_key").alias("distinct_keys"))
@@ -195,7 +209,7 @@ def materialize_gold(wh: Warehouse, store: TableStore) -> DataFrame:
 def store_monthly_aggregate(wh: Warehouse, store: TableStore) -> DataFrame:
     """Refresh the gold tables and the monthly aggregate table together."""
     materialize_gold(wh, store)
-    agg = reports.agg_sales_monthly(store.read("gold", "fact_sales"), store.read("gold", "dim_customers"))
+    agg = reports.agg_sales_monthly(read_gold(store, "fact_sales"), store.read("gold", "dim_customers"))
     # the stored fact carries only keys, so the country is joined by key
     store.write("gold", "agg_sales_monthly", agg)
     return store.read("gold", "agg_sales_monthly")

@@ -103,3 +103,17 @@ def test_refresh_publishes_gold_views(spark):
     store = _store(spark)
     audit = _rows(loads.refresh_warehouse(spark, SOURCE, store, AS_OF, until=("gold", "fact_sales")))
     assert spark.table("gold_fact_sales").count() == audit[("gold", "fact_sales")][1]
+
+
+def test_reports_read_a_stored_warehouse(spark):
+    from starforge.jobs import reports
+    folder = tempfile.mkdtemp(prefix="wh-")
+    loads.refresh_warehouse(spark, SOURCE, TableStore(spark, folder), AS_OF)
+    for name in ["monthly_sales_by_country", "margin_by_product_line", "product_sales_ranking",
+                 "orphan_reasons", "customer_purchase_episodes"]:
+        job = getattr(reports, name)
+        stored, built = job(spark, SOURCE, warehouse_dir=folder), job(spark, SOURCE)
+        assert stored.exceptAll(built).count() == 0 and built.exceptAll(stored).count() == 0, name
+    fact_dir = TableStore(spark, folder).table_dir("gold", "fact_sales")
+    version = TableStore(spark, folder).current_version("gold", "fact_sales")
+    assert any(p.startswith("order_year=") for p in os.listdir(os.path.join(fact_dir, version)))
