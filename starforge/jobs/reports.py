@@ -172,7 +172,8 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str,
                                  as_of: str = EXTRACT_CUTOFF,
         warehouse_dir: str | None = None) -> DataFrame:
     """Approximate order-value percentiles per order year."""
-    return approx.approx_order_value_quantiles(reports.order_summary(_wh(spark, source_dir, as_of, warehouse_dir).sales))
+    sales = _wh(spark, source_dir, as_of, warehouse_dir).sales
+    return approx.approx_order_value_quantiles(reports.order_summary(sales))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF,
