@@ -11,6 +11,7 @@ batches, or all at once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,16 +126,19 @@ def apply_sales_files(lines: DataFrame, store: TableStore, as_of: str) -> int:
     appended.
     """
     applied = applied_files(store)
-    valid = extracts.valid_sales_lines(lines)
-    if applied:
-        valid = valid.where(~F.col("file_name").isin(sorted(applied)))
-    files = sorted(r.file_name for r in valid.select("file_name").distinct().collect())
-    if not files:
-        return 0
-    history = store.read_appended(*INCREMENTS, increment_schema()) if applied else None
-    rows = increment_rows(first_deliveries(valid, history), as_of)
-    return store.append(*INCREMENTS, chunk_name("files", files), rows, note="\n".join(files),
-                        partition_by=["order_bucket"])
+    pending = lines.where(~F.col("file_name").isin(sorted(applied))) if applied else lines
+    # the pending deliveries are read three times (file list, first deliveries, append)
+    valid = extracts.valid_sales_lines(pending).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        files = sorted(r.file_name for r in valid.select("file_name").distinct().collect())
+        if not files:
+            return 0
+        history = store.read_appended(*INCREMENTS, increment_schema()) if applied else None
+        rows = increment_rows(first_deliveries(valid, history), as_of)
+        return store.append(*INCREMENTS, chunk_name("files", files), rows, note="\n".join(files),
+                            partition_by=["order_bucket"])
+    finally:
+        valid.unpersist()
 
 
 def increment_rows(kept: DataFrame, as_of: str) -> DataFrame:

@@ -59,8 +59,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: TableStore, as_of: str
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classified = extracts.classify_sales_lines(batch)
-        valid = classified.where(F.col("kind") == "valid").select(
-            "file_name", F.col("line_no").cast("int").alias("line_no"), *I.SALES_FIELDS)
+        valid = extracts.valid_sales_lines(batch)
         earlier = {c for c in store.chunks(*I.INCREMENTS) if c < chunk}
         history = (store.read_appended(*I.INCREMENTS, I.increment_schema(), only=earlier)
                    if earlier else None)
