@@ -72,11 +72,30 @@ def close_validity(df: DataFrame, partition: Sequence[Column], start: str, end:
     the last version stays open (NULL).  Any source end date is replaced.
 
     Versions are ordered by ``start`` ascending with NULLs first, ties by
-    ``tiebreak``.
+    ``tiebreak`` (then the other columns).  Instead of a window per key,
+    which would put every version of a hot key in one task, rows get global
+    positions in (key, start, tiebreak) order (see :func:`assign_dense_key`)
+    and each row is joined to the row at the next position when that row
+    has the same key: an equi-join on unique positions, free of skew.
     """
-    w = Window.partitionBy(*partition).orderBy(*_asc([start, *tiebreak]))
-    nxt = F.lead(F.col(start)).over(w)
-    return df.withColumn(end, F.date_sub(nxt.cast("date"), 1))
+    cols = df.columns
+    keys = [f"_vk{i}" for i in range(len(partition))]
+    keyed = df.select("*", *[p.alias(k) for p, k in zip(partition, keys)])
+    rest = [c for c in cols if c not in (start, *tiebreak)]
+    order = ([F.col(k).asc_nulls_first() for k in keys] + [F.col(start).asc_nulls_first()]
+             + [F.col(t).asc_nulls_first() for t in tiebreak] + [F.col(c).asc_nulls_first() for c in rest])
+    pos = assign_dense_key(keyed, "_vpos", order)
+    nxt = pos.select(*[F.col(k).alias(f"_n{k}") for k in keys], (F.col("_vpos") - 1).alias("_npos"),
+                     F.col(start).alias("_nstart"))
+    cond = pos["_vpos"] == nxt["_npos"]
+    for k in keys:
+        cond = cond & pos[k].eqNullSafe(nxt[f"_n{k}"])
+    joined = pos.join(nxt, cond, "left")
+    closed = F.date_sub(F.col("_nstart").cast("date"), 1).alias(end)
+    out_cols = [closed if c == end else F.col(c) for c in cols]
+    if end not in cols:
+        out_cols.append(closed)
+    return joined.select(*out_cols)
 
 
 def _frozen_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:

@@ -50,8 +50,10 @@ def silver_products(raw: DataFrame, as_of: str) -> DataFrame:
     rebuilt end date.
 
     Versions are grouped by the raw (unsplit) key, compared ignoring case and
-    trailing spaces, ordered by start (NULL first) then ``prd_id``; each ends
-    the day before the next starts.  The source end date is discarded.
+    trailing spaces, ordered by start (NULL first) then ``prd_id``, and any
+    remaining tie by the other raw columns (so the result does not depend on
+    input order); each ends the day before the next starts.  The source end
+    date is discarded.
     """
     out = W.close_validity(raw, [fold("prd_key")], "prd_start_dt", "prd_end_dt",
                            tiebreak=["prd_id"])

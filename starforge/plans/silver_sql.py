@@ -24,7 +24,9 @@ SELECT prd_id, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id,
     WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
   CAST(prd_start_dt AS DATE) AS prd_start_dt,
   CAST(lead(prd_start_dt) OVER (PARTITION BY upper(rtrim(prd_key))
-       ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST) AS DATE) - 1 AS prd_end_dt,
+       ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_key ASC NULLS FIRST,
+         prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST,
+         prd_end_dt ASC NULLS FIRST) AS DATE) - 1 AS prd_end_dt,
   {AS_OF_SQL} AS dwh_create_date
 FROM crm_prd_info
 """
