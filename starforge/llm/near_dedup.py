@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.common import stored
@@ -117,7 +117,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
     group, which enters the candidate search once.
 
     Large families of near copies are joined first, by comparing each member with
-    one hub per shared minimum.  The full search then pairs only groups that are
+    one hub per shared minimum, its least changed member.  The full search then pairs only groups that are
     not connected yet, keeps the pairs that share enough of their prefixes, expands
     them to members and compares those in full.  No pair is left out but those
     already connected, so the components are exact.
@@ -142,10 +142,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
                 rows.append((len(hashes), _set_id(hashes), _set_id(prefix(hashes)) ^ len(hashes),
                              int(hashes[:1].view(np.int64)[0]), int(_mixed(hashes).min().astype(np.int64))))
             else:
-                rows.append((0, None, None, None, None))
-        out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "group_id", "least", "other_least"])
-        out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-        yield out.astype({c: "Int64" for c in out.columns})
+                rows.append((0, 0, 0, 0, 0))
+        out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "group_id", "least", "other_least"], dtype=np.int64)
+        out.insert(0, "doc_id", batch["doc_id"].array)
+        yield out
 
     def postings(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
         sets = [s for s in (shingle_set(t, words) for t in batch["text"]) if len(s)]
@@ -159,20 +159,26 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
 
     described = stored(docs.mapInPandas(_each(describe), "doc_id long, n_shingles long, set_id long, group_id long, "
                                                          "least long, other_least long"), "shingle-sets")
-    members = stored(described.where("set_id is not null").groupBy("set_id", "group_id", "least", "other_least")
+    members = stored(described.where("n_shingles > 0").groupBy("set_id", "group_id", "least", "other_least")
                      .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size")), "members")
     found = docs.mapInPandas(_each(postings), "shingle long, group_id long, size int")
-    several = found.groupBy("shingle").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
-    index = stored(found.join(several.where("low < high").select("shingle"), "shingle").distinct(), "shared-shingles")
+    same = Window.partitionBy("shingle")
+    shared = (found.withColumn("low", F.min("group_id").over(same)).withColumn("high", F.max("group_id").over(same))
+              .where("low < high").select("shingle", "group_id", "size"))
+    index = stored(shared.distinct(), "shared-shingles")
 
     mixed = members.groupBy("group_id").count().where("count > 1").select("group_id")
     wanted = members.join(index.select("group_id").unionByName(mixed).distinct(), "group_id", "left_semi")
     texts = stored(docs.join(wanted.select("doc_id", "set_id"), "doc_id").select("set_id", "text")
                    .dropDuplicates(["set_id"]), "candidate-texts")
 
-    keyed = wanted.select("set_id", F.explode(F.array("least", "other_least", "group_id")).alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("set_id").alias("a"))
-    near_hub = (keyed.join(hubs, "key").where("a < set_id").select("a", F.col("set_id").alias("b")).distinct())
+    # A family's least changed member has the fewest shingles of its own, so most of its prefix is shared.
+    shared_by = index.groupBy("group_id").agg(F.count(F.lit(1)).alias("shared"))
+    keyed = (wanted.join(shared_by, "group_id", "left")
+             .withColumn("central", F.coalesce("shared", F.lit(0)) / F.col("size"))
+             .select("set_id", "central", F.explode(F.array("least", "other_least", "group_id")).alias("key")))
+    hubs = keyed.groupBy("key").agg(F.max(F.struct("central", "set_id"))["set_id"].alias("a"))
+    near_hub = (keyed.join(hubs, "key").where("a != set_id").select("a", F.col("set_id").alias("b")).distinct())
     links = stored(_verified(near_hub, texts, words, percent), "links")
     joined = connected_components(links, "a", "b")
 
@@ -200,7 +206,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
     final = connected_components(links.unionByName(more), "a", "b")
 
     of_set = described.join(final, F.col("set_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("part"))
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("part"))
     of_set = stored(of_set, "components")
     smallest = of_set.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id"))
     return of_set.join(smallest, "part", "left").select(
