@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (
-    credentials, encoding, exact_dedup, language, mixing, near_dedup, pieces, quality, token_counts, vector_search)
+    credentials, encoding, exact_dedup, language, mixing, near_dedup, pieces, quality, repeated_passages,
+    token_counts, vector_search)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -71,3 +72,10 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents joined by links between near copies."""
     return near_dedup.near_copies(_table(spark, source_dir, "documents"))
+
+
+def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere too."""
+    cut = repeated_passages.remove_repeats(_table(spark, source_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
