@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starforge.llm.common import WHITE_SPACE, shuffle_partitions, text_or_empty
 from starforge.session import checkpoint_dir
 
+SPLITTER_CHARACTERS = 32
+
 
 def exact_copies(docs: DataFrame) -> DataFrame:
     """Find texts that are equal once each run of white space is one space.
@@ -37,11 +39,13 @@ def exact_copies(docs: DataFrame) -> DataFrame:
                 .select("body_hash", F.ceil(F.col("count") / share).alias("slices")))
     dealt = (rows.withColumn("body_hash", F.xxhash64("body"))
              .join(F.broadcast(frequent), "body_hash", "left")
-             .select("doc_id", "body", F.col("slices").isNotNull().alias("sliced"),
+             .select("doc_id", "body", "body_hash", F.col("slices").isNotNull().alias("sliced"),
                      F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("slices")), F.lit(0)).alias("slice")))
 
-    ranges = dealt.repartitionByRange(partitions, "body", "slice")
-    equal = Window.partitionBy("body", "slice")
+    # Splitters are sampled to the driver, so they are made of a bounded part of the text and its hash.
+    ranges = (dealt.withColumn("start", F.substring("body", 1, SPLITTER_CHARACTERS))
+              .repartitionByRange(partitions, "start", "body_hash", "slice"))
+    equal = Window.partitionBy("start", "body_hash", "slice", "body")
     marks = ranges.select(
         "doc_id", "sliced", F.sha2("body", 256).alias("text_sha256"),
         F.min("doc_id").over(equal).alias("slice_id"),
