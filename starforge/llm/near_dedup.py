@@ -118,8 +118,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
 
     Large families of near copies are joined first, by comparing each member with
     one hub per shared minimum, its least changed member.  The full search then pairs only groups that are
-    not connected yet, keeps the pairs that share enough of their prefixes, expands
-    them to members and compares those in full.  No pair is left out but those
+    not connected yet and share a shingle early enough to have all others that they
+    need, expands them to members and compares those in full.  No pair is left out but those
     already connected, so the components are exact.
 
     Null, empty and blank texts have no shingles and link with nothing.  Rows that
@@ -155,16 +155,17 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
             yield pd.DataFrame({
                 "shingle": np.concatenate(first).view(np.int64),
                 "group_id": np.repeat([_set_id(p) ^ len(s) for p, s in zip(first, sets)], lengths),
-                "size": np.repeat(np.array([len(s) for s in sets], dtype=np.int32), lengths)})
+                "size": np.repeat(np.array([len(s) for s in sets], dtype=np.int32), lengths),
+                "place": np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])})
 
     described = stored(docs.mapInPandas(_each(describe), "doc_id long, n_shingles long, set_id long, group_id long, "
                                                          "least long, other_least long"), "shingle-sets")
     members = stored(described.where("n_shingles > 0").groupBy("set_id", "group_id", "least", "other_least")
                      .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size")), "members")
-    found = docs.mapInPandas(_each(postings), "shingle long, group_id long, size int")
+    found = docs.mapInPandas(_each(postings), "shingle long, group_id long, size int, place int")
     same = Window.partitionBy("shingle")
     shared = (found.withColumn("low", F.min("group_id").over(same)).withColumn("high", F.max("group_id").over(same))
-              .where("low < high").select("shingle", "group_id", "size"))
+              .where("low < high").select("shingle", "group_id", "size", "place"))
     index = stored(shared.distinct(), "shared-shingles")
 
     mixed = members.groupBy("group_id").count().where("count > 1").select("group_id")
@@ -189,13 +190,12 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
     side = lambda df, name: df.select([F.col(c).alias(c if c == "shingle" else f"{c}_{name}") for c in df.columns])
     postings_by_part = index.join(parts, "group_id")
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    rest = lambda size: F.ceil(size * percent / 100) - 1
+    needed = _overlap_needed(size_a, size_b, percent)
+    # The first shingle that two alike sets share stands early enough in both to leave room for the others.
     pairs = (side(postings_by_part, "a").join(side(postings_by_part, "b"), "shingle")
              .where((F.col("group_id_a") < F.col("group_id_b")) & (F.col("part_a") != F.col("part_b"))
-                    & (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)))
-             .groupBy("group_id_a", "group_id_b", "part_a", "part_b", "size_a", "size_b").count()
-             .where(F.col("count") + F.greatest(rest(size_a), rest(size_b)) >= _overlap_needed(size_a, size_b, percent))
-             .select("group_id_a", "part_a", "group_id_b", "part_b"))
+                    & (F.col("place_a") <= size_a - needed) & (F.col("place_b") <= size_b - needed))
+             .select("group_id_a", "part_a", "group_id_b", "part_b").distinct())
     inside = (side(parts, "a").join(side(parts, "b"), F.col("group_id_a") == F.col("group_id_b"))
               .where("part_a < part_b").select("group_id_a", "part_a", "group_id_b", "part_b"))
     member = lambda name: placed.select(F.col("group_id").alias(f"group_id_{name}"), F.col("part").alias(f"part_{name}"),
