@@ -18,15 +18,16 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, exact_words
     """How many documents of each length to take so that their words come as
     close to ``budget`` as they can without passing it.
 
-    Every length first gives its proportional share, then long documents fill
-    the rest down to ``exact_words``; bounded-knapsack dynamic programming over
-    the remaining documents fits that last part.
+    Every length first gives its proportional share of all but ``exact_words``,
+    then long documents fill the rest down to that number; bounded-knapsack dynamic
+    programming over the remaining documents fits that last part.
     """
     order = np.argsort(-lengths, kind="stable")
     size, spare = lengths[order].astype(np.int64), counts[order].astype(np.int64)
     total = int((size * spare).sum())
     budget = min(int(budget), total)
-    take = np.array([int(c) * budget // max(total, 1) for c in spare], dtype=np.int64)
+    shared = max(budget - exact_words, 0)
+    take = np.array([int(c) * shared // max(total, 1) for c in spare], dtype=np.int64)
     spare, left = spare - take, budget - int((take * size).sum())
     for i, length in enumerate(size):
         more = min(int(spare[i]), max(left - exact_words, 0) // int(length))
