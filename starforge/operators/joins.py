@@ -24,9 +24,9 @@ KEY_MAP_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.  Stops reading after
-    ``max_rows + 1`` rows, so the check is cheap even on a large input."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.  Every task counts its own
+    rows; none are gathered in one task."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

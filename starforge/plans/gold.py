@@ -128,21 +128,22 @@ FAR_FUTURE = "9999-12-31"
 def sales_cost_at_order(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines with the product version valid on the order date.
 
-    An as-of join: lines are equi-joined to the versions of their product
-    number (ignoring case and trailing spaces) and kept where the order date
-    lies in the version's validity (start to end inclusive, an open end
-    meaning current).  Versions per number are few, so the join's fan-out is
-    bounded; the version table is broadcast when its size is proven small.
-    Lines without a valid version keep NULL version columns.
+    An as-of join that gives exactly one row per line: the versions of a product
+    number (ignoring case and trailing spaces; few, so they fit in one array) are
+    joined to its lines, and the order date picks among those valid on that day
+    (start to end inclusive, an open end meaning current).  A number held under two
+    categories can have several; the one that started last is taken, then the one
+    with the smallest version id.  Lines without a valid version keep NULL columns.
     """
-    v = broadcast_if_small(products.select(
-        F.col("prd_key").alias("_vkey"), F.col("prd_id").alias("version_id"),
-        F.col("prd_start_dt").alias("version_start"), F.col("prd_end_dt").alias("version_end"),
-        F.col("prd_cost").alias("unit_cost")), KEY_MAP_BROADCAST_MAX_ROWS)
-    valid = ((fold(sales["sls_prd_key"]) == fold(v["_vkey"]))
-             & (sales["sls_order_dt"] >= v["version_start"])
-             & (sales["sls_order_dt"] <= F.coalesce(v["version_end"], F.lit(FAR_FUTURE).cast("date"))))
-    joined = sales.join(v, valid, "left")
+    v = broadcast_if_small(products.groupBy(fold("prd_key").alias("_vkey")).agg(F.collect_list(F.struct(
+        F.col("prd_start_dt").alias("version_start"), (-F.col("prd_id")).alias("_order"),
+        F.coalesce("prd_end_dt", F.lit(FAR_FUTURE).cast("date")).alias("_last_day"),
+        F.col("prd_id").alias("version_id"), F.col("prd_end_dt").alias("version_end"),
+        F.col("prd_cost").alias("unit_cost"))).alias("_versions")), KEY_MAP_BROADCAST_MAX_ROWS)
+    valid = F.filter("_versions", lambda x: (F.col("sls_order_dt") >= x["version_start"])
+                     & (F.col("sls_order_dt") <= x["_last_day"]))
+    joined = (sales.join(v, fold(sales["sls_prd_key"]) == v["_vkey"], "left")
+              .withColumn("_version", F.array_max(valid)).select(*sales.columns, "_version.*"))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
         F.col("sls_order_dt").alias("order_date"), "version_id", "version_start", "version_end",

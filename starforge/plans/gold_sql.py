@@ -72,8 +72,9 @@ SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, s.sls_ord
   p.prd_id AS version_id, p.prd_start_dt AS version_start, p.prd_end_dt AS version_end,
   s.sls_quantity AS quantity, s.sls_sales AS sales_amount, p.prd_cost AS unit_cost,
   CAST(s.sls_quantity AS BIGINT) * p.prd_cost AS cost_of_goods
-FROM silver_sales s
+FROM (SELECT *, row_number() OVER () AS line FROM silver_sales) s
 LEFT JOIN silver_products p
   ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.prd_key))
  AND s.sls_order_dt >= p.prd_start_dt
- AND s.sls_order_dt <= coalesce(p.prd_end_dt, DATE '9999-12-31')""")
+ AND s.sls_order_dt <= coalesce(p.prd_end_dt, DATE '9999-12-31')
+QUALIFY row_number() OVER (PARTITION BY s.line ORDER BY p.prd_start_dt DESC, p.prd_id) = 1""")

@@ -168,9 +168,9 @@ def merge_customers_scd1(current: DataFrame, batch_raw: DataFrame, as_of: str) -
     stay.  Re-merging the same batch changes nothing.
     """
     batch = silver_customers(batch_raw, as_of)
-    both = (current.select(*SILVER_COLUMNS["crm_cust_info"]).withColumn("_batch", F.lit(0))
-            .unionByName(batch.withColumn("_batch", F.lit(1))))
-    order = ["cst_create_date", "_batch"]
+    both = (current.select(*SILVER_COLUMNS["crm_cust_info"]).withColumn("_stored", F.lit(1))
+            .unionByName(batch.withColumn("_stored", F.lit(0))))
+    order = ["cst_create_date", "_stored"]
     winner = both.groupBy("cst_id").agg(F.max(F.struct(
         F.col("cst_create_date").isNotNull().alias("_has"), *[F.col(c) for c in order],
         *[F.col(c) for c in SILVER_COLUMNS["crm_cust_info"] if c not in ("cst_id", *order)]))

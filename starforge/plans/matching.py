@@ -34,9 +34,10 @@ def normalized_number(c: str | Column) -> Column:
 
 
 def numeric_core(c: str | Column) -> Column:
-    """The digits of a customer number as an integer (NULL without digits)."""
+    """All digits of a customer number as one integer, whatever stands between
+    them (NULL without digits)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_extract(col, r"([0-9]+)", 1).try_cast("bigint")
+    return F.regexp_replace(col, r"[^0-9]", "").try_cast("bigint")
 
 
 def unmatched(erp: DataFrame, cust: DataFrame) -> DataFrame:
