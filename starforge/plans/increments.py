@@ -1,12 +1,11 @@
 """Incremental loads: delivered sales files, customer upserts and history.
 
-Delivered files are applied once each, in file-name order, to append-only
-tables (see :meth:`starforge.sources.sinks.TableStore.append`).  A line whose
-nine raw fields equal a line of an earlier file is a re-delivery and is not
-appended again; repeats inside the original extract or inside one file are
-kept.  The rule is evaluated per distinct line value: the earliest file that
-holds the value wins, which is the same whether files arrive one by one, in
-batches, or all at once.
+Every line of every delivered file is stored once, known by its file and line
+number, whichever job or stream brings it and however often.  A line whose
+nine raw fields equal a line of an earlier file is a re-delivery and is left
+out when cleaned sales are read; repeats inside the original extract or inside
+one file are kept.  As the rule looks at all stored lines, the result does not
+depend on the order in which files arrive.
 """
 
 from __future__ import annotations
@@ -21,143 +20,114 @@ from starforge.operators import windows as W
 from starforge.plans.silver import clean_customer_rows, silver_customers
 from starforge.schemas import BRONZE, SALES_FIELDS, SILVER_COLUMNS
 from starforge.sources import extracts
-from starforge.sources.sinks import TableStore, chunk_name
+from starforge.sources.sinks import TableStore
 
 RAW_PREFIX = "raw_"
-INCREMENTS = ("silver", "sales_increments")
-QUARANTINE = ("bronze", "sales_quarantine")
-LINE_COUNTS = ("bronze", "sales_line_counts")
-RAW_INCREMENTS = ("bronze", "sales_extract_rows")
+DELIVERED = ("bronze", "sales_delivered_lines")
 
 SILVER_SALES_OUT = [c for c in SILVER_COLUMNS["crm_sales_details"] if c != "dwh_create_date"]
 
 
-ORDER_BUCKET_DIGITS = 5
-
-
-def order_bucket(c: str = "sls_ord_num") -> F.Column:
-    """Range bucket of an order number: its text without the last five
-    characters (``~`` when NULL or not longer than five, as a stored
-    partition value may not be empty).  Order numbers grow with time, so a
-    delivery touches few buckets; the applied lines are partitioned by it
-    and re-delivery lookups read only the buckets of the new lines."""
-    n = ORDER_BUCKET_DIGITS
-    return (F.when(F.length(F.col(c)) > n, F.expr(f"substring({c}, 1, length({c}) - {n})"))
-            .otherwise(F.lit("~")))
-
-
 def line_value(prefix: str = "") -> F.Column:
     """The nine raw field values of a line as one comparable value (NULL
     fields compare equal inside it)."""
     return F.struct(*[F.col(prefix + c).alias(c) for c in SALES_FIELDS])
 
 
-def increment_schema() -> T.StructType:
+def delivered_schema() -> T.StructType:
     sales = BRONZE["crm_sales_details"]
     silver_types = {"sls_order_dt": T.DateType(), "sls_ship_dt": T.DateType(), "sls_due_dt": T.DateType()}
     fields = [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType())]
     fields += [T.StructField(RAW_PREFIX + f.name, f.dataType) for f in sales.fields]
     fields += [T.StructField(f.name, silver_types.get(f.name, f.dataType)) for f in sales.fields]
     fields += [T.StructField("dwh_create_date", T.TimestampNTZType()),
-               T.StructField("order_bucket", T.StringType())]
+               T.StructField("line", T.StringType()), T.StructField("kind", T.StringType())]
     return T.StructType(fields)
 
 
-def flag_redeliveries(valid: DataFrame, history: DataFrame | None) -> DataFrame:
-    """Add ``redelivered``: the line's nine raw values also occur in an
-    earlier file (of ``valid`` or of ``history``).
+def receive_sales_lines(lines: DataFrame, store: TableStore, as_of: str) -> int:
+    """Store the delivered lines ``(file_name, line_no, line)`` that are not
+    stored yet, cleaned by the silver sales rules, and return their number.
 
-    ``valid`` has ``file_name`` and the nine raw fields; ``history`` holds the
-    raw fields (prefixed ``raw_``) and ``source_file`` of lines applied
-    before.  Only history values that occur in ``valid`` are read.
+    Only stored lines of the range of file names in ``lines`` are looked at;
+    as each append holds few files, most of the table is skipped by its file
+    statistics.
     """
-    new = valid.withColumn("_v", line_value()).withColumn("order_bucket", order_bucket())
-    firsts = new.groupBy("order_bucket", "_v").agg(F.min("file_name").alias("_first"))
-    if history is not None:
-        wanted = new.select("order_bucket", "_v").distinct()
-        seen = (history.select("order_bucket", line_value(RAW_PREFIX).alias("_v"),
-                               F.col("source_file").alias("_first"))
-                .join(wanted, ["order_bucket", "_v"], "left_semi"))
-        firsts = (firsts.unionByName(seen).groupBy("order_bucket", "_v")
-                  .agg(F.min("_first").alias("_first")))
-    return (new.join(firsts, ["order_bucket", "_v"]).drop("order_bucket")
-            .withColumn("redelivered", F.col("file_name") != F.col("_first"))
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first, last = lines.agg(F.min("file_name"), F.max("file_name")).first()
+        known = (delivered_lines(store).where(F.col("source_file").between(F.lit(first), F.lit(last)))
+                 .select(F.col("source_file").alias("file_name"), "line_no"))
+        new = lines.join(known, ["file_name", "line_no"], "left_anti")
+        return store.append(*DELIVERED, cleaned_lines(new, as_of), partition_by=["kind"])
+    finally:
+        lines.unpersist()
+
+
+def cleaned_lines(lines: DataFrame, as_of: str) -> DataFrame:
+    """Delivered lines with their kind, raw fields (prefixed) and cleaned fields."""
+    typed = extracts.typed_sales_lines(lines)
+    kept = typed.select(F.col("file_name").alias("source_file"), "line_no", "kind", "line",
+                        *[F.col(c).alias(RAW_PREFIX + c) for c in SALES_FIELDS], *SALES_FIELDS)
+    out = C.parse_int_dates(kept, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
+    return C.stamp_load_time(C.repair_sales(out), as_of).select(*delivered_schema().fieldNames())
+
+
+def delivered_lines(store: TableStore) -> DataFrame:
+    """All stored lines, of any kind."""
+    return store.read_appended(*DELIVERED, delivered_schema())
+
+
+def valid_deliveries(store: TableStore) -> DataFrame:
+    """Stored valid lines; ``redelivered`` tells that an earlier file holds the
+    same nine raw values."""
+    valid = delivered_lines(store).where(F.col("kind") == "valid").withColumn("_v", line_value(RAW_PREFIX))
+    firsts = valid.groupBy("_v").agg(F.min("source_file").alias("_first"))
+    return (valid.join(firsts, "_v").withColumn("redelivered", F.col("source_file") != F.col("_first"))
             .drop("_v", "_first"))
 
 
-def first_deliveries(valid: DataFrame, history: DataFrame | None) -> DataFrame:
-    """Valid lines that are not re-deliveries of a line of an earlier file."""
-    return flag_redeliveries(valid, history).where(~F.col("redelivered")).drop("redelivered")
+def first_deliveries(store: TableStore) -> DataFrame:
+    """Stored valid lines without re-deliveries."""
+    return valid_deliveries(store).where(~F.col("redelivered")).drop("redelivered")
 
 
-def ingest_sales_extracts(lines: DataFrame, store: TableStore | None = None) -> DataFrame:
-    """Valid delivered lines as typed rows; malformed lines are quarantined.
+def _raw_fields() -> list[F.Column]:
+    return [F.col(RAW_PREFIX + c).alias(c) for c in SALES_FIELDS]
 
-    With a ``store``, writes the quarantine table (file, line number, text),
-    the accepted and rejected counts per file, and appends the accepted rows
-    to the raw sales rows of the extracts, once per file.
-    """
-    valid = extracts.valid_sales_lines(lines)
-    if store is None:
-        return valid
-    store.write(*QUARANTINE, extracts.malformed_sales_lines(lines))
-    store.write(*LINE_COUNTS, extracts.sales_line_counts(lines))
-    applied = {f for note in store.chunk_notes(*RAW_INCREMENTS) for f in note.split("\n") if f}
-    pending = valid.where(~F.col("file_name").isin(sorted(applied))) if applied else valid
-    files = sorted(r.file_name for r in pending.select("file_name").distinct().collect())
-    if files:
-        store.append(*RAW_INCREMENTS, chunk_name("files", files), pending, note="\n".join(files))
-    schema = valid.schema
-    return store.read_appended(*RAW_INCREMENTS, schema)
-
-
-def applied_files(store: TableStore) -> set[str]:
-    """Files whose lines have been appended to the cleaned sales increments."""
-    return {f for note in store.chunk_notes(*INCREMENTS) for f in note.split("\n") if f}
-
-
-def apply_sales_files(lines: DataFrame, store: TableStore, as_of: str) -> int:
-    """Append the cleaned first deliveries of every file not applied yet.
-
-    Whole files are applied once each: a file listed in a committed chunk is
-    skipped, so re-applying files, or restarting after a stop, resumes with
-    the next unapplied file.  The file list of one call is small (one file
-    per delivery), while the lines stay distributed.  Returns the rows
-    appended.
-    """
-    applied = applied_files(store)
-    pending = lines.where(~F.col("file_name").isin(sorted(applied))) if applied else lines
-    # the pending deliveries are read three times (file list, first deliveries, append)
-    valid = extracts.valid_sales_lines(pending).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        files = sorted(r.file_name for r in valid.select("file_name").distinct().collect())
-        if not files:
-            return 0
-        history = store.read_appended(*INCREMENTS, increment_schema()) if applied else None
-        rows = increment_rows(first_deliveries(valid, history), as_of)
-        return store.append(*INCREMENTS, chunk_name("files", files), rows, note="\n".join(files),
-                            partition_by=["order_bucket"])
-    finally:
-        valid.unpersist()
+
+def ingest_sales_extracts(lines: DataFrame, store: TableStore, as_of: str) -> DataFrame:
+    """Store delivered lines and return every valid one stored so far as a typed row."""
+    receive_sales_lines(lines, store, as_of)
+    return (delivered_lines(store).where(F.col("kind") == "valid")
+            .select(F.col("source_file").alias("file_name"), "line_no", *_raw_fields()))
+
+
+def quarantined_lines(store: TableStore) -> DataFrame:
+    """Malformed lines of all deliveries: file, line number and text."""
+    return (delivered_lines(store).where(F.col("kind") == "malformed")
+            .select(F.col("source_file").alias("file_name"), "line_no", "line"))
+
+
+def line_counts(store: TableStore) -> DataFrame:
+    """Accepted and rejected lines of every delivered file, also of one without any."""
+    return delivered_lines(store).groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count_if(F.col("kind") == "valid").cast("bigint").alias("accepted"),
+        F.count_if(F.col("kind") == "malformed").cast("bigint").alias("rejected"))
 
 
-def increment_rows(kept: DataFrame, as_of: str) -> DataFrame:
-    """Cleaned increment rows (silver sales rules) with the delivering file,
-    the line number and the raw field values kept for re-delivery checks."""
-    prov = kept.select(F.col("file_name").alias("source_file"), F.col("line_no").cast("int"),
-                       *[F.col(c).alias(RAW_PREFIX + c) for c in SALES_FIELDS], *SALES_FIELDS)
-    out = C.parse_int_dates(prov, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
-    out = C.stamp_load_time(C.repair_sales(out), as_of)
-    out = out.withColumn("order_bucket", order_bucket(RAW_PREFIX + "sls_ord_num"))
-    return out.select(*increment_schema().fieldNames())
+def with_deliveries(raw_sales: DataFrame, store: TableStore) -> DataFrame:
+    """Raw sales of the extract and of all deliveries, re-deliveries left out."""
+    if not store.chunks(*DELIVERED):
+        return raw_sales
+    return raw_sales.unionByName(first_deliveries(store).select(*_raw_fields()))
 
 
 def sales_with_increments(base: DataFrame, store: TableStore) -> DataFrame:
-    """Silver sales of the original extract plus every applied increment,
-    with ``source_file`` (NULL for the original extract)."""
-    inc = store.read_appended(*INCREMENTS, increment_schema())
+    """Silver sales of the original extract plus every delivered line, with
+    ``source_file`` (NULL for the original extract)."""
     return (base.select(F.lit(None).cast("string").alias("source_file"), *SILVER_SALES_OUT)
-            .unionByName(inc.select("source_file", *SILVER_SALES_OUT)))
+            .unionByName(first_deliveries(store).select("source_file", *SILVER_SALES_OUT)))
 
 
 def merge_customers_scd1(current: DataFrame, batch_raw: DataFrame, as_of: str) -> DataFrame:

@@ -13,15 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans import checks, gold, reports
+from starforge.plans.increments import with_deliveries
 from starforge.plans.silver import SILVER_STEPS
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import FACT_SALES_COLUMNS, RAW_TABLES
 from starforge.sources.extracts import read_extract
-from starforge.sources.sinks import Step, TableStore, publish_view, run_steps
+from starforge.sources.sinks import RunLog, Step, TableStore, publish_view, run_steps
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
+def read_raw(store: TableStore, name: str) -> DataFrame:
+    """A stored raw table; sales include the lines delivered since the extract."""
+    raw = store.read("bronze", name)
+    return with_deliveries(raw, store) if name == "crm_sales_details" else raw
+
+
 class StoredWarehouse(Warehouse):
     """A warehouse whose layers are read from a table store."""
 
@@ -30,7 +37,7 @@ class StoredWarehouse(Warehouse):
         self.store = store
 
     def raw(self, name: str) -> DataFrame:
-        return self.store.read("bronze", name)
+        return read_raw(self.store, name)
 
     def silver(self, name: str) -> DataFrame:
         return self.store.read("silver", name)
@@ -59,7 +66,7 @@ def bronze_steps(spark: SparkSession, source_dir: str, store: TableStore,
 def silver_steps(store: TableStore, as_of: str) -> list[Step]:
     """Rebuild each silver table from its raw table, stamped with ``as_of``."""
     def load(name):
-        return lambda: store.write("silver", name, SILVER_STEPS[name](store.read("bronze", name), as_of))
+        return lambda: store.write("silver", name, SILVER_STEPS[name](read_raw(store, name), as_of))
     return [Step("silver", name, load(name)) for name in RAW_TABLES]
 
 
@@ -90,7 +97,7 @@ def store_gold(store: TableStore, name: str, df: DataFrame, partition_by=()) ->
     """Store a gold table; the fact is partitioned by order year, so reads
     filtered on a year or date range prune whole folders."""
     if "order_year" in partition_by:
-        df = df.withColumn("order_year", F.year("order_date"))
+        df = df.withColumn("order_year", F.year("order_date")).hint("rebalance", "order_year")
     return store.write("gold", name, df, partition_by=partition_by)
 
 
@@ -128,24 +135,17 @@ def refresh_steps(spark: SparkSession, source_dir: str, store: TableStore, as_of
             + gold_steps(store, as_of) + check_steps(store, as_of))
 
 
-def _keep_audit(store: TableStore, name: str, audit: DataFrame) -> DataFrame:
-    """Store the audit rows as a table and return them in step order."""
-    store.write("audit", name, audit)
-    return audit
-
-
 def load_bronze(spark: SparkSession, source_dir: str, store: TableStore,
                 fmt: str = "parquet", on_error: str = "report") -> DataFrame:
     """Refresh the six raw tables; one audit row per table."""
-    audit = run_steps(spark, bronze_steps(spark, source_dir, store, fmt), on_error)
-    return _keep_audit(store, "load_bronze", audit)
+    return run_steps(spark, bronze_steps(spark, source_dir, store, fmt), on_error,
+                     log=RunLog(store, "load_bronze"))
 
 
 def load_silver(spark: SparkSession, store: TableStore, as_of: str,
                 on_error: str = "report") -> DataFrame:
     """Refresh the six silver tables from the stored raw tables."""
-    audit = run_steps(spark, silver_steps(store, as_of), on_error)
-    return _keep_audit(store, "load_silver", audit)
+    return run_steps(spark, silver_steps(store, as_of), on_error, log=RunLog(store, "load_silver"))
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, store: TableStore, as_of: str,
@@ -162,8 +162,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, store: TableStore, a
     if until is not None:
         keys = [(s.layer, s.table_name) for s in steps]
         skip = set(keys[keys.index(until) + 1:])
-    audit = run_steps(spark, steps, on_error, skip=skip)
-    return _keep_audit(store, "refresh_warehouse", audit)
+    return run_steps(spark, steps, on_error, skip=skip, log=RunLog(store, "refresh_warehouse"))
 
 
 def resume_warehouse_refresh(spark: SparkSession, source_dir: str, store: TableStore, as_of: str,
@@ -183,8 +182,7 @@ def resume_warehouse_refresh(spark: SparkSession, source_dir: str, store: TableS
         if status not in ("ok", "kept") or not store.exists(s.layer, s.table_name):
             break
         kept[(s.layer, s.table_name)] = rows
-    audit = run_steps(spark, steps, on_error, kept=kept)
-    return _keep_audit(store, "refresh_warehouse", audit)
+    return run_steps(spark, steps, on_error, kept=kept, log=RunLog(store, "refresh_warehouse"))
 
 
 def materialize_gold(wh: Warehouse, store: TableStore) -> DataFrame:

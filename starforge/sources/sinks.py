@@ -10,8 +10,7 @@ versions are kept for rollback; nothing is deleted.
 
 from __future__ import annotations
 
-import hashlib
-import re
+import json
 import time
 import traceback
 import uuid
@@ -40,14 +39,20 @@ class TableStore:
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _commits(self, layer: str, table: str) -> list[str]:
-        path = self._path_cls(f"{self.table_dir(layer, table)}/_commits")
+    def _markers(self, layer: str, table: str, kind: str) -> list[str]:
+        path = self._path_cls(f"{self.table_dir(layer, table)}/{kind}")
         if not self._fs.exists(path):
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(path))
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small new file below the root; an existing one is an error."""
+        out = self._fs.create(self._path_cls(path), False)
+        out.write(text.encode())
+        out.close()
+
     def current_version(self, layer: str, table: str) -> str | None:
-        commits = self._commits(layer, table)
+        commits = self._markers(layer, table, "_commits")
         return commits[-1] if commits else None
 
     def exists(self, layer: str, table: str) -> bool:
@@ -73,92 +78,46 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.schema(df.schema).parquet(path).count()
-        marker = self._path_cls(f"{self.table_dir(layer, table)}/_commits/{version}")
-        out = self._fs.create(marker, False)
-        out.write(str(rows).encode())
-        out.close()
+        self.write_text(f"{self.table_dir(layer, table)}/_commits/{version}", str(rows))
         return rows
 
-
     def recreate(self, layer: str, table: str, schema) -> None:
         """Start a table afresh as an empty version with a declared schema."""
         self.write(layer, table, self.spark.createDataFrame([], schema))
 
-    # --- append-only tables -------------------------------------------------------------
-    #
-    # Chunks live under one root, <table>/data/chunk=<id>/attempt=<a>/..., so the table is one
-    # partitioned dataset; readers keep only committed (chunk, attempt) pairs, a filter on
-    # partition columns that prunes uncommitted attempts when files are listed.
+    # Append-only tables keep each append in its own folder, <table>/data/chunk=<id>/.
 
-    def chunks(self, layer: str, table: str) -> dict[str, str]:
-        """Committed chunks of an append-only table: ``{chunk: "attempt\\nnote"}``."""
-        path = self._path_cls(f"{self.table_dir(layer, table)}/_chunks")
-        if not self._fs.exists(path):
-            return {}
-        out = {}
-        for status in self._fs.listStatus(path):
-            stream = self._fs.open(status.getPath())
-            try:
-                out[status.getPath().getName()] = str(self._io.toString(stream, "UTF-8"))
-            finally:
-                stream.close()
-        return out
+    def chunks(self, layer: str, table: str) -> list[str]:
+        """Committed chunks of an append-only table, oldest first."""
+        return self._markers(layer, table, "_chunks")
 
-    def append(self, layer: str, table: str, chunk: str, df: DataFrame, note: str = "",
-               partition_by: Sequence[str] = ()) -> int:
-        """Add ``df`` to an append-only table as chunk ``chunk``, exactly once.
+    def append(self, layer: str, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Add the rows of ``df``; returns how many there were.
 
-        A chunk that is already committed is not written again (a replayed
-        micro-batch or a repeated file changes nothing); an uncommitted
-        attempt is ignored by readers and rewritten under a new attempt.
-        ``chunk`` must be path-safe (letters, digits, ``.``, ``_``, ``-``).
-        ``note`` is stored with the commit (for example the files the chunk
-        holds).  Returns the rows written, or -1 when already committed.
+        A write that is killed is never committed, and readers ignore it.  Rows
+        are added each time: a caller that may repeat an append leaves out the
+        rows it stored before.
         """
-        if not _SAFE.fullmatch(chunk):
-            raise ValueError(f"chunk name {chunk!r} is not path-safe")
-        if chunk in self.chunks(layer, table):
-            return -1
-        attempt = f"a{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(layer, table)}/data/chunk={chunk}/attempt={attempt}"
+        chunk = f"c{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.table_dir(layer, table)}/data/chunk={chunk}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.schema(df.schema).parquet(path).count()
-        marker = self._path_cls(f"{self.table_dir(layer, table)}/_chunks/{chunk}")
-        out = self._fs.create(marker, False)
-        out.write(f"{attempt}\n{note}".encode())
-        out.close()
+        if rows:
+            self.write_text(f"{self.table_dir(layer, table)}/_chunks/{chunk}", str(rows))
         return rows
 
-    def read_appended(self, layer: str, table: str, schema, only: set[str] | None = None) -> DataFrame:
-        """Committed chunks of an append-only table (all, or those in
-        ``only``); an empty DataFrame with ``schema`` when there are none."""
-        chunks = {name: note.split("\n", 1)[0] for name, note in self.chunks(layer, table).items()
-                  if only is None or name in only}
-        if not chunks:
+    def read_appended(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
+        """All rows of an append-only table; none when nothing was appended."""
+        data = f"{self.table_dir(layer, table)}/data"
+        paths = [f"{data}/chunk={chunk}" for chunk in self.chunks(layer, table)]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        wide = T.StructType(list(schema.fields) + [T.StructField("chunk", T.StringType()),
-                                                  T.StructField("attempt", T.StringType())])
-        df = self.spark.read.schema(wide).parquet(f"{self.table_dir(layer, table)}/data")
-        committed = [f"{name}/{attempt}" for name, attempt in sorted(chunks.items())]
-        return (df.where(F.concat_ws("/", "chunk", "attempt").isin(committed))
+        return (self.spark.read.schema(schema).option("basePath", data).parquet(*paths)
                 .select(*schema.fieldNames()))
 
-    def chunk_notes(self, layer: str, table: str) -> list[str]:
-        return [note.split("\n", 1)[1] if "\n" in note else ""
-                for note in self.chunks(layer, table).values()]
-
-
-def chunk_name(prefix: str, parts: Sequence[str]) -> str:
-    """A path-safe, deterministic chunk name for a list of source parts."""
-    digest = hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
-    return f"{prefix}-{digest}-{len(parts)}"
-
-
-_SAFE = re.compile(r"[A-Za-z0-9._-]+")
-
 
 class BucketedTable:
     """A stored table split into hash buckets of a key, where a merge
@@ -174,6 +133,9 @@ class BucketedTable:
     def __init__(self, store: TableStore, layer: str, table: str, key: str, buckets: int = 64):
         self.store, self.layer, self.table, self.key, self.buckets = store, layer, table, key, buckets
         self.root = store.table_dir(layer, table)
+        # the first generation holds every bucket, so a stored table keeps the count it began with
+        for _, held in sorted(self._generations().items())[:1]:
+            self.buckets = len(held)
 
     def bucket_of(self, col: str | None = None):
         return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
@@ -220,11 +182,8 @@ class BucketedTable:
         held = list(range(self.buckets)) if buckets is None else sorted(set(buckets))
         path = f"{self.root}/data"
         tagged = df.withColumn("bucket", self.bucket_of()).withColumn("gen", F.lit(gen))
-        tagged.write.mode("append").partitionBy("bucket", "gen").parquet(path)
-        marker = self.store._path_cls(f"{self.root}/_gens/{gen}")
-        out = self.store._fs.create(marker, False)
-        out.write(",".join(str(b) for b in held).encode())
-        out.close()
+        tagged.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket", "gen").parquet(path)
+        self.store.write_text(f"{self.root}/_gens/{gen}", ",".join(str(b) for b in held))
         return len(held)
 
 
@@ -242,6 +201,32 @@ def publish_view(spark: SparkSession, name: str, query: DataFrame | str) -> Data
     return spark.table(name)
 
 
+class RunLog:
+    """What the steps of one run of a job did, written as each step ends, so
+    that a killed run can be resumed from what it finished."""
+
+    SCHEMA = T.StructType([*AUDIT_SCHEMA.fields, T.StructField("error", T.StringType())])
+
+    def __init__(self, store: TableStore, job: str):
+        self.store, self.job, self.rows = store, job, 0
+        self.path = f"{store.table_dir('audit', job)}/runs/r{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        store._fs.mkdirs(store._path_cls(self.path))
+
+    def add(self, row: tuple, error: str | None = None) -> None:
+        record = dict(zip(self.SCHEMA.fieldNames(), (*row, error)))
+        self.store.write_text(f"{self.path}/{self.rows:04d}.json", json.dumps(record))
+        self.rows += 1
+
+    @classmethod
+    def newest(cls, store: TableStore, job: str) -> DataFrame:
+        """The steps of the newest run, finished or not; its last row, of layer
+        ``batch``, has the duration of the whole run and is missing if it was killed."""
+        runs = store._markers("audit", job, "runs")
+        if not runs:
+            raise FileNotFoundError(f"no run of {job} is recorded under {store.root}")
+        return store.spark.read.schema(cls.SCHEMA).json(f"{store.table_dir('audit', job)}/runs/{runs[-1]}")
+
+
 @dataclass
 class Step:
     """One audited step: ``run`` does the work and returns the row count."""
@@ -253,7 +238,7 @@ class Step:
 
 def run_steps(spark: SparkSession, steps: Sequence[Step], on_error: str = "report",
               kept: dict[tuple[str, str], int] | None = None,
-              skip: set[tuple[str, str]] | None = None) -> DataFrame:
+              skip: set[tuple[str, str]] | None = None, log: RunLog | None = None) -> DataFrame:
     """Run steps in order, timing each; stop at the first failure.
 
     Returns one audit row per step: status ``ok``, ``failed`` (the first
@@ -261,25 +246,37 @@ def run_steps(spark: SparkSession, steps: Sequence[Step], on_error: str = "repor
     ``kept`` taken from an earlier run with its row count); steps in
     ``skip`` are recorded as skipped without running.  With
     ``on_error="raise"`` the failure is raised after the audit is built.
+    ``log`` gets each row as its step ends, the text of a failure, and the
+    duration of the whole run.
     """
     rows = []
+    begun = time.perf_counter()
+
+    def ended(*row, error: BaseException | None = None) -> None:
+        rows.append(row)
+        if log is not None:
+            log.add(row, error and f"{type(error).__name__}: {error}")
+
     failure: BaseException | None = None
     for step in steps:
         key = (step.layer, step.table_name)
         if failure is not None or (skip is not None and key in skip):
-            rows.append((step.layer, step.table_name, "skipped", None, 0.0))
+            ended(*key, "skipped", None, 0.0)
             continue
         if kept is not None and key in kept:
-            rows.append((step.layer, step.table_name, "kept", int(kept[key]), 0.0))
+            ended(*key, "kept", int(kept[key]), 0.0)
             continue
         start = time.perf_counter()
         try:
             n = step.run()
-            rows.append((step.layer, step.table_name, "ok", int(n), time.perf_counter() - start))
         except Exception as exc:  # the audit records any failure of a step
             failure = exc
-            rows.append((step.layer, step.table_name, "failed", None, time.perf_counter() - start))
+            ended(*key, "failed", None, time.perf_counter() - start, error=exc)
             traceback.print_exc()
+        else:
+            ended(*key, "ok", int(n), time.perf_counter() - start)
+    if log is not None:
+        log.add(("batch", log.job, "failed" if failure else "ok", None, time.perf_counter() - begun))
     audit = spark.createDataFrame(rows, AUDIT_SCHEMA)
     if failure is not None and on_error == "raise":
         raise failure

@@ -4,18 +4,17 @@ A streaming aggregation keeps, per customer id, the newest version seen so
 far (the silver rule: newest date, NULL dates lose, ties by the other raw
 columns) in Spark's state store, checkpointed with the query.  Each
 micro-batch emits the customers it changed (update mode), which are
-appended as one chunk per batch id; the current table is the last emitted
-row per customer.  An older version arriving later never wins, and the
-result does not depend on arrival order or batch sizes.
+appended; the current table is the newest appended version per customer.  An
+older version arriving later never wins, and neither arrival order, batch
+sizes, replayed batches nor a new checkpoint change the result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starforge.operators.windows import newest_row
+from starforge.operators.windows import latest_per_key, newest_row
 from starforge.plans.silver import clean_customer_rows
 from starforge.schemas import BRONZE, SILVER_COLUMNS
 from starforge.sources.sinks import TableStore
@@ -38,8 +37,7 @@ def run_customer_stream(spark: SparkSession, source: str, store: TableStore, che
               .select(*unpack))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append(*UPDATES, f"batch-{batch_id:012d}",
-                     batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        store.append(*UPDATES, batch)
 
     query = (latest.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -47,10 +45,6 @@ def run_customer_stream(spark: SparkSession, source: str, store: TableStore, che
 
 
 def current_customers(store: TableStore) -> DataFrame:
-    """The current cleaned row per customer: the last update of each id."""
-    schema = T.StructType(BRONZE["crm_cust_info"].fields + [T.StructField("_batch", T.LongType())])
-    updates = store.read_appended(*UPDATES, schema)
-    last = updates.groupBy("cst_id").agg(F.max_by(F.struct(*BRONZE["crm_cust_info"].fieldNames()),
-                                                  F.col("_batch")).alias("_row"))
-    raw = last.select("_row.*")
-    return clean_customer_rows(raw).select(*CUSTOMER_COLUMNS)
+    """The current cleaned row per customer: the newest version of each id."""
+    updates = store.read_appended(*UPDATES, BRONZE["crm_cust_info"])
+    return clean_customer_rows(latest_per_key(updates, ["cst_id"], "cst_create_date")).select(*CUSTOMER_COLUMNS)

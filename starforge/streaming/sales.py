@@ -2,94 +2,31 @@
 per-file quality counts.
 
 The source is a folder (or glob) of Parquet files holding delivered lines
-``(file_name, line_no, line)``.  Each micro-batch is handled once by
-``foreachBatch``:
-
-1. the batch's lines are classified (valid, malformed, header, blank);
-2. valid lines are compared with lines of earlier files (this batch and
-   every committed earlier batch) and re-deliveries are dropped;
-3. three append-only tables get one chunk each, named by the batch id:
-   cleaned sales rows, daily revenue parts and quality counts.
-
-Chunks are committed only after they are fully written and a committed
-chunk is never written again, so a batch replayed after a crash or restart
-changes nothing, and every line is counted exactly once.  Progress through
-the source is kept in the streaming checkpoint.
+``(file_name, line_no, line)``.  Each micro-batch stores the lines that no
+earlier batch, run or batch job has stored (see
+:func:`starforge.plans.increments.receive_sales_lines`), in one commit.  A
+batch replayed after a crash, or a stream begun anew with another checkpoint,
+therefore adds nothing twice.  Revenue and quality counts are read from the
+stored lines, so late and repeated files change them whatever their order.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge import functions as SF
 from starforge.plans import increments as I
-from starforge.sources import extracts
 from starforge.sources.sinks import TableStore
 
 LINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                             T.StructField("line_no", T.IntegerType()),
                             T.StructField("line", T.StringType())])
-DAILY_PARTS = ("gold", "daily_revenue_parts")
-QUALITY_PARTS = ("checks", "stream_quality_parts")
-
-DAILY_PARTS_SCHEMA = T.StructType([T.StructField("order_date", T.DateType()),
-                                   T.StructField("sls_ord_num", T.StringType()),
-                                   T.StructField("lines", T.LongType()),
-                                   T.StructField("revenue", T.LongType())])
-QUALITY_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("file_name", T.StringType()), ("data_lines", T.LongType()), ("malformed", T.LongType()),
-    ("redelivered", T.LongType()), ("bad_order_date", T.LongType()),
-    ("amount_repaired", T.LongType())]])
-
-
-def _chunk(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
-
-
-def process_batch(batch: DataFrame, batch_id: int, store: TableStore, as_of: str) -> None:
-    """Apply one micro-batch of delivered lines (idempotent per batch id)."""
-    chunk = _chunk(batch_id)
-    done = set(store.chunks(*I.INCREMENTS)) & set(store.chunks(*DAILY_PARTS)) & set(
-        store.chunks(*QUALITY_PARTS))
-    if chunk in done:
-        return
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        classified = extracts.classify_sales_lines(batch)
-        valid = extracts.valid_sales_lines(batch)
-        earlier = {c for c in store.chunks(*I.INCREMENTS) if c < chunk}
-        history = (store.read_appended(*I.INCREMENTS, I.increment_schema(), only=earlier)
-                   if earlier else None)
-        flagged = I.flag_redeliveries(valid, history).persist(StorageLevel.MEMORY_AND_DISK)
-        rows = I.increment_rows(flagged.where(~F.col("redelivered")).drop("redelivered"), as_of)
-        store.append(*I.INCREMENTS, chunk, rows, note="", partition_by=["order_bucket"])
-
-        kept = store.read_appended(*I.INCREMENTS, I.increment_schema(), only={chunk})
-        parts = (kept.where(F.col("sls_order_dt").isNotNull())
-                 .groupBy(F.col("sls_order_dt").alias("order_date"), "sls_ord_num")
-                 .agg(F.count(F.lit(1)).alias("lines"),
-                      F.sum(F.col("sls_sales").cast("bigint")).alias("revenue")))
-        store.append(*DAILY_PARTS, chunk, parts)
-
-        line_quality = flagged.groupBy("file_name").agg(
-            F.count_if(F.col("redelivered")).cast("bigint").alias("redelivered"),
-            F.count_if(SF.int_to_date("sls_order_dt").isNull()).cast("bigint").alias("bad_order_date"),
-            F.count_if(~F.col("sls_sales").eqNullSafe(SF.repaired_amount()))
-             .cast("bigint").alias("amount_repaired"))
-        counts = classified.groupBy("file_name").agg(
-            F.count_if(F.col("kind").isin("valid", "malformed")).cast("bigint").alias("data_lines"),
-            F.count_if(F.col("kind") == "malformed").cast("bigint").alias("malformed"))
-        quality = counts.join(line_quality, "file_name", "left").select(
-            "file_name", "data_lines", "malformed",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-              for c in ("redelivered", "bad_order_date", "amount_repaired")])
-        store.append(*QUALITY_PARTS, chunk, quality)
-        flagged.unpersist()
-    finally:
-        batch.unpersist()
+
+
+class _Stop(Exception):
+    """Raised inside a batch to end a bounded run; the batch is not committed."""
 
 
 def run_sales_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
@@ -103,43 +40,45 @@ def run_sales_stream(spark: SparkSession, source: str, store: TableStore, checkp
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    seen = []
+    seen, stopped = [], []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if max_batches is not None and len(seen) >= max_batches:
+            stopped.append(batch_id)
             raise _Stop()
-        process_batch(batch, batch_id, store, as_of)
+        I.receive_sales_lines(batch, store, as_of)
         seen.append(batch_id)
 
     query = (reader.parquet(source).writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     try:
         query.awaitTermination()
-    except Exception:
-        if max_batches is None or len(seen) < max_batches:
+    except StreamingQueryException:
+        if not stopped:
             raise
 
 
-class _Stop(Exception):
-    """Raised inside a batch to end a bounded run; the batch is not committed."""
-
-
-def stream_sales(base_sales: DataFrame, store: TableStore) -> DataFrame:
-    """Cleaned sales of the original extract plus every streamed line."""
-    return I.sales_with_increments(base_sales, store)
-
-
 def daily_revenue(store: TableStore) -> DataFrame:
-    """Lines, revenue and distinct orders per order date over the stream."""
-    parts = store.read_appended(*DAILY_PARTS, DAILY_PARTS_SCHEMA)
-    return parts.groupBy("order_date").agg(
+    """Lines, revenue and distinct orders per order date over all deliveries."""
+    orders = (I.first_deliveries(store).where(F.col("sls_order_dt").isNotNull())
+              .groupBy(F.col("sls_order_dt").alias("order_date"), "sls_ord_num")
+              .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("sls_sales").cast("bigint")).alias("revenue")))
+    return orders.groupBy("order_date").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
-        F.countDistinct("sls_ord_num").alias("orders"))
+        F.count("sls_ord_num").alias("orders"))
 
 
 def quality_monitor(store: TableStore) -> DataFrame:
-    """Running defect counts per delivered file over the stream."""
-    parts = store.read_appended(*QUALITY_PARTS, QUALITY_SCHEMA)
-    return parts.groupBy("file_name").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in QUALITY_SCHEMA.fieldNames()[1:]])
+    """Defect counts per delivered file over all deliveries."""
+    raw_sales = F.col(I.RAW_PREFIX + "sls_sales")
+    defects = I.valid_deliveries(store).groupBy("source_file").agg(
+        F.count_if(F.col("redelivered")).alias("redelivered"),
+        F.count_if(F.col("sls_order_dt").isNull()).alias("bad_order_date"),
+        F.count_if(~raw_sales.eqNullSafe(F.col("sls_sales"))).alias("amount_repaired"))
+    counts = I.line_counts(store).withColumnRenamed("file_name", "source_file")
+    return counts.join(defects, "source_file", "left").select(
+        F.col("source_file").alias("file_name"), (F.col("accepted") + F.col("rejected")).alias("data_lines"),
+        F.col("rejected").alias("malformed"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("redelivered", "bad_order_date", "amount_repaired")])

@@ -1,5 +1,6 @@
 """Delivered sales files, incremental appends, streams and customer merges."""
 
+import datetime
 import os
 import tempfile
 
@@ -49,14 +50,49 @@ def test_applying_files_one_by_one_equals_all_at_once(spark):
     lines = wh.table("sales_extract_lines")
     files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
     all_at_once = TableStore(spark, tempfile.mkdtemp(prefix="inc-"))
-    I.apply_sales_files(lines, all_at_once, AS_OF)
+    I.receive_sales_lines(lines, all_at_once, AS_OF)
     one_by_one = TableStore(spark, tempfile.mkdtemp(prefix="inc-"))
     for f in files:
-        I.apply_sales_files(lines.where(F.col("file_name") <= f), one_by_one, AS_OF)
-    assert I.apply_sales_files(lines, one_by_one, AS_OF) == 0
+        I.receive_sales_lines(lines.where(F.col("file_name") <= f), one_by_one, AS_OF)
+    assert I.receive_sales_lines(lines, one_by_one, AS_OF) == 0
     _same(I.sales_with_increments(wh.sales, all_at_once), I.sales_with_increments(wh.sales, one_by_one))
 
 
+# made-up deliveries: "b" repeats the line of "a", has a bad line, and "c" has no valid line
+HEADER = (1, "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price")
+DELIVERIES = {
+    "a": [HEADER, (2, "SO1,P-1,10,20250101,20250108,20250113,10,1,10"), (3, "broken")],
+    "b": [HEADER, (2, "SO1,P-1,10,20250101,20250108,20250113,10,1,10"),
+          (3, "SO2,P-1,10,20250101,20250108,20250113,99,2,10"), (4, "SO3,P-1,x,,,,,,")],
+    "c": [HEADER, (2, "")],
+}
+
+
+def _deliver(spark, folder, *names):
+    """Add the named deliveries to the extract folder, one Parquet file each."""
+    for name in names:
+        (spark.createDataFrame([(name, *line) for line in DELIVERIES[name]], SS.LINE_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(os.path.join(folder, "sales_extract_lines.parquet")))
+
+
+@pytest.mark.parametrize("order", ["abc", "cba", "bac"])
+def test_each_delivered_line_counts_once(spark, order):
+    """Runs with default arguments after each file, then the batch path over all files."""
+    folder, warehouse = tempfile.mkdtemp(prefix="source-"), tempfile.mkdtemp(prefix="wh-")
+    for name in order:
+        _deliver(spark, folder, name)
+        daily = J.stream_daily_revenue(spark, folder, warehouse_dir=warehouse)
+    assert [tuple(r) for r in daily.collect()] == [(datetime.date(2025, 1, 1), 2, 30, 2)]
+    typed = J.ingest_sales_extracts(spark, folder, warehouse_dir=warehouse)
+    assert sorted((r.file_name, r.line_no, r.sls_sales) for r in typed.collect()) == [
+        ("a", 2, 10), ("b", 2, 10), ("b", 3, 99)]
+    store = TableStore(spark, warehouse)
+    quality = J.stream_quality_monitor(spark, folder, warehouse_dir=warehouse)
+    assert sorted(map(tuple, quality.collect())) == [("a", 2, 1, 0, 0, 0), ("b", 3, 1, 1, 0, 1), ("c", 0, 0, 0, 0, 0)]
+    assert sorted(map(tuple, I.quarantined_lines(store).collect())) == [("a", 3, "broken"), ("b", 4, "SO3,P-1,x,,,,,,")]
+    assert sorted(map(tuple, I.line_counts(store).collect())) == [("a", 1, 1), ("b", 2, 1), ("c", 0, 0)]
+
+
 @pytest.fixture(scope="module")
 def landing(spark):
     """The delivered lines split into one Parquet file per delivered file."""
@@ -76,7 +112,7 @@ def test_stream_survives_restarts(spark, landing):
     SS.run_sales_stream(spark, landing, store, checkpoint, AS_OF, max_files_per_trigger=1)
     wh = Warehouse(spark, SOURCE, AS_OF)
     once = J.append_sales_increment(spark, SOURCE)
-    _same(SS.stream_sales(wh.sales, store), once)
+    _same(I.sales_with_increments(wh.sales, store), once)
     whole = TableStore(spark, tempfile.mkdtemp(prefix="stream-"))
     SS.run_sales_stream(spark, landing, whole, tempfile.mkdtemp(prefix="stream-ckpt-"), AS_OF)
     _same(SS.daily_revenue(store), SS.daily_revenue(whole))
@@ -140,3 +176,14 @@ def test_scd1_merge_rewrites_only_touched_buckets(spark):
     batch_ids = raw.where(F.col("cst_create_date") >= J.MERGE_CUTOFF).where(F.col("cst_id").isNotNull())
     touched = {r.b for r in batch_ids.select(table.bucket_of().alias("b")).distinct().collect()}
     assert set(gens[1][1]) == touched
+
+
+def test_merge_keeps_the_bucket_count_of_a_stored_table(spark):
+    from starforge.sources.sinks import BucketedTable
+    store = TableStore(spark, tempfile.mkdtemp(prefix="buckets-"))
+    rows = spark.range(50).withColumnRenamed("id", "cst_id")
+    BucketedTable(store, "silver", "t", key="cst_id", buckets=4).write_buckets(rows)
+    again = BucketedTable(store, "silver", "t", key="cst_id", buckets=16)
+    assert again.buckets == 4
+    again.write_buckets(again.current(rows.schema, [1]), [1])
+    _same(again.current(rows.schema), rows)

@@ -3,11 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.plans import loads
 from starforge.schemas import RAW_TABLES
-from starforge.sources.sinks import TableStore
+from starforge.sources.sinks import RunLog, TableStore
 from tests.conftest import AS_OF, sf_dir
 
 SOURCE = sf_dir("0.001")
@@ -66,10 +67,57 @@ def test_refresh_is_repeatable_and_resume_matches(spark):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
     finished = loads.resume_warehouse_refresh(spark, SOURCE, store, AS_OF,
-                                              store.read("audit", "refresh_warehouse"))
+                                              RunLog.newest(store, "refresh_warehouse").where("layer != 'batch'"))
     assert {status for status, _ in _rows(finished).values()} == {"kept"}
 
 
+@pytest.mark.parametrize("earlier_run", [False, True])
+def test_killed_refresh_is_resumed(spark, monkeypatch, earlier_run):
+    """A run that ends without any handling, as a kill does, is resumed from its third step."""
+    from starforge.jobs import loads as jobs
+    store = _store(spark)
+    if earlier_run:
+        loads.load_bronze(spark, SOURCE, store)
+        log = RunLog(store, "refresh_warehouse")
+        for t in RAW_TABLES:
+            log.add(("bronze", t, "ok", 1, 0.0))
+    write, written = TableStore.write, []
+
+    def killed(self, layer, table, *args, **kwargs):
+        written.append(table)
+        if len(written) == 3:
+            raise KeyboardInterrupt
+        return write(self, layer, table, *args, **kwargs)
+    monkeypatch.setattr(TableStore, "write", killed)
+    with pytest.raises(KeyboardInterrupt):
+        loads.refresh_warehouse(spark, SOURCE, store, AS_OF)
+    monkeypatch.setattr(TableStore, "write", write)
+    resumed = _rows(jobs.resume_warehouse_refresh(spark, SOURCE, store.root, AS_OF))
+    assert [resumed[("bronze", t)][0] for t in RAW_TABLES] == ["kept", "kept", "ok", "ok", "ok", "ok"]
+    assert {status for (layer, _), (status, _) in resumed.items() if layer != "bronze"} == {"ok"}
+    for t in RAW_TABLES:
+        assert resumed[("bronze", t)][1] == spark.read.parquet(os.path.join(SOURCE, f"{t}.parquet")).count()
+
+
+def test_run_log_has_errors_and_the_whole_duration(spark):
+    store = _store(spark)
+    loads.load_bronze(spark, tempfile.mkdtemp(prefix="empty-source-"), store)
+    log = {r.table_name: r for r in RunLog.newest(store, "load_bronze").collect()}
+    assert log[RAW_TABLES[0]].status == "failed" and "PATH_NOT_FOUND" in log[RAW_TABLES[0]].error
+    assert log["load_bronze"].layer == "batch" and log["load_bronze"].seconds >= log[RAW_TABLES[0]].seconds
+
+
+def test_refresh_includes_delivered_sales(spark):
+    from starforge.plans import increments
+    store = _store(spark)
+    # a made-up delivery of one valid and one malformed line
+    lines = spark.createDataFrame([("f", 2, "SO-NEW,P-1,10,20240101,20240108,20240113,10,1,10"), ("f", 3, "bad")],
+                                  "file_name string, line_no int, line string")
+    increments.receive_sales_lines(lines, store, AS_OF)
+    loads.refresh_warehouse(spark, SOURCE, store, AS_OF, until=("gold", "fact_sales"))
+    assert store.read("gold", "fact_sales").where("order_number = 'SO-NEW'").count() == 1
+
+
 def test_materialized_keys_agree(spark):
     from starforge.plans.warehouse import Warehouse
     store = _store(spark)
