@@ -55,11 +55,11 @@ class StoredWarehouse(Warehouse):
         return self.store.read("gold", "fact_sales").select(*FACT_SALES_COLUMNS)
 
 
-def bronze_steps(spark: SparkSession, source_dir: str, store: TableStore,
-                 fmt: str = "parquet") -> list[Step]:
+def bronze_steps(spark: SparkSession, source_dir: str, store: TableStore, fmt: str = "parquet",
+                 max_errors: int = 0, files: dict[str, str] | None = None) -> list[Step]:
     """Replace each raw table by exactly the rows of its extract."""
     def load(name):
-        return lambda: store.write("bronze", name, read_extract(spark, source_dir, name, fmt))
+        return lambda: store.write("bronze", name, read_extract(spark, source_dir, name, fmt, max_errors, files))
     return [Step("bronze", name, load(name)) for name in RAW_TABLES]
 
 
@@ -136,9 +136,10 @@ def refresh_steps(spark: SparkSession, source_dir: str, store: TableStore, as_of
 
 
 def load_bronze(spark: SparkSession, source_dir: str, store: TableStore,
-                fmt: str = "parquet", on_error: str = "report") -> DataFrame:
+                fmt: str = "parquet", on_error: str = "report", max_errors: int = 0,
+                files: dict[str, str] | None = None) -> DataFrame:
     """Refresh the six raw tables; one audit row per table."""
-    return run_steps(spark, bronze_steps(spark, source_dir, store, fmt), on_error,
+    return run_steps(spark, bronze_steps(spark, source_dir, store, fmt, max_errors, files), on_error,
                      log=RunLog(store, "load_bronze"))
 
 
