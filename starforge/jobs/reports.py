@@ -196,6 +196,13 @@ def width_violations(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_
     return profiling.width_violations({t: wh.raw(t) for t in RAW_TABLES})
 
 
+def silver_width_violations(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF,
+                            warehouse_dir: str | None = None) -> DataFrame:
+    """Cleaned text values longer than their declared column width."""
+    wh = _wh(spark, source_dir, as_of, warehouse_dir)
+    return profiling.width_violations({t: wh.silver(t) for t in RAW_TABLES})
+
+
 def country_mapping_profile(spark: SparkSession, source_dir: str,
                             as_of: str = EXTRACT_CUTOFF,
         warehouse_dir: str | None = None) -> DataFrame:

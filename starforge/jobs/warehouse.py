@@ -65,3 +65,15 @@ def sales_cost_at_order(spark: SparkSession, source_dir: str, as_of: str = EXTRA
     """Order lines with the cost of the product version valid on the order date."""
     wh = Warehouse(spark, source_dir, as_of)
     return gold.sales_cost_at_order(wh.sales, wh.products)
+
+
+def product_cost_at_order(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
+    """Cost of goods per product and year at the cost valid on each order date."""
+    wh = Warehouse(spark, source_dir, as_of)
+    return gold.product_cost_at_order(wh.sales, wh.products)
+
+
+def customer_master_records(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
+    """One record per customer number over all sources, showing where they disagree."""
+    wh = Warehouse(spark, source_dir, as_of)
+    return gold.customer_master_records(wh.customers, wh.demographics, wh.locations)

@@ -6,7 +6,7 @@ distributed numbering (see :func:`starforge.operators.windows.assign_dense_key`)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import fold
@@ -122,30 +122,71 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     return fact_columns(fact_lines(sales, products, customers))
 
 
-FAR_FUTURE = "9999-12-31"
-
-
-def sales_cost_at_order(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines with the product version valid on the order date.
+def with_version_at_order(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with ``version``, the product version valid on the order date.
 
     An as-of join that gives exactly one row per line: the versions of a product
     number (ignoring case and trailing spaces; few, so they fit in one array) are
     joined to its lines, and the order date picks among those valid on that day
-    (start to end inclusive, an open end meaning current).  A number held under two
-    categories can have several; the one that started last is taken, then the one
-    with the smallest version id.  Lines without a valid version keep NULL columns.
+    (start to end inclusive, a missing start or end being open).  A number held under
+    two categories can have several; the one that started last is taken, then the one
+    with the highest id.  Lines without a valid version keep a NULL.
     """
-    v = broadcast_if_small(products.groupBy(fold("prd_key").alias("_vkey")).agg(F.collect_list(F.struct(
-        F.col("prd_start_dt").alias("version_start"), (-F.col("prd_id")).alias("_order"),
-        F.coalesce("prd_end_dt", F.lit(FAR_FUTURE).cast("date")).alias("_last_day"),
-        F.col("prd_id").alias("version_id"), F.col("prd_end_dt").alias("version_end"),
-        F.col("prd_cost").alias("unit_cost"))).alias("_versions")), KEY_MAP_BROADCAST_MAX_ROWS)
-    valid = F.filter("_versions", lambda x: (F.col("sls_order_dt") >= x["version_start"])
-                     & (F.col("sls_order_dt") <= x["_last_day"]))
-    joined = (sales.join(v, fold(sales["sls_prd_key"]) == v["_vkey"], "left")
-              .withColumn("_version", F.array_max(valid)).select(*sales.columns, "_version.*"))
-    return joined.select(
+    v = broadcast_if_small(products.groupBy(fold("prd_key").alias("_vkey")).agg(F.collect_set(F.struct(
+        F.col("prd_start_dt").alias("start"), F.col("prd_id").alias("id"), F.col("prd_cost").alias("cost"),
+        F.col("prd_end_dt").alias("end"))).alias("_versions")), KEY_MAP_BROADCAST_MAX_ROWS)
+    ordered = F.col("sls_order_dt")
+    valid = F.filter("_versions", lambda x: ordered.isNotNull() & (x["start"].isNull() | (ordered >= x["start"]))
+                     & (x["end"].isNull() | (ordered <= x["end"])))
+    return (sales.join(v, fold(sales["sls_prd_key"]) == v["_vkey"], "left")
+            .select(*[sales[c] for c in sales.columns], F.array_max(valid).alias("version")))
+
+
+def _cost_of_goods() -> Column:
+    return F.col("sls_quantity").cast("bigint") * F.col("version.cost").cast("bigint")
+
+
+def sales_cost_at_order(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with the cost of the version valid on the order date."""
+    return with_version_at_order(sales, products).select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
-        F.col("sls_order_dt").alias("order_date"), "version_id", "version_start", "version_end",
-        F.col("sls_quantity").alias("quantity"), F.col("sls_sales").alias("sales_amount"), "unit_cost",
-        (F.col("sls_quantity").cast("bigint") * F.col("unit_cost").cast("bigint")).alias("cost_of_goods"))
+        F.col("sls_order_dt").alias("order_date"), F.col("version.id").alias("version_id"),
+        F.col("version.start").alias("version_start"), F.col("version.end").alias("version_end"),
+        F.col("sls_quantity").alias("quantity"), F.col("sls_sales").alias("sales_amount"),
+        F.col("version.cost").alias("unit_cost"), _cost_of_goods().alias("cost_of_goods"))
+
+
+def product_cost_at_order(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Cost of goods per product and order year at the cost valid on each order
+    date, with the number of lines that have no such cost."""
+    return (with_version_at_order(sales, products)
+            .groupBy("sls_prd_key", F.year("sls_order_dt").alias("order_year"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("version").isNull()).alias("uncosted_lines"),
+                 F.coalesce(F.sum(_cost_of_goods()), F.lit(0)).alias("cost_of_goods")))
+
+
+def customer_master_records(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
+    """One record per customer number of any source, with where it is known.
+
+    An attribute has a value if all rows of its source agree on it, ignoring case;
+    differing values leave it NULL and count as a conflict.  Smallest and largest
+    value tell both, so a number repeated many times needs no more memory.
+    """
+    known = lambda c: F.when(F.upper(c) != "N/A", F.col(c))
+    number = lambda c: F.upper(F.trim(F.col(c))).alias("customer_number")
+    rows = (cust.select(number("cst_key"), F.lit(True).alias("in_crm"), known("cst_gndr").alias("cst_gndr"))
+            .unionByName(demo.select(number("cid"), F.lit(True).alias("in_demographics"), "bdate",
+                                     known("gen").alias("gen")), allowMissingColumns=True)
+            .unionByName(loc.select(number("cid"), F.lit(True).alias("in_locations"), known("cntry").alias("cntry")),
+                         allowMissingColumns=True))
+    sources, values = ["in_crm", "in_demographics", "in_locations"], ["bdate", "cntry", "cst_gndr", "gen"]
+    compared = lambda c: F.col(c) if c == "bdate" else F.upper(c)
+    found = rows.where("customer_number is not null").groupBy("customer_number").agg(
+        *[F.coalesce(F.max(c), F.lit(False)).alias(c) for c in sources],
+        *[F.min(c).alias(c) for c in values],
+        *[F.coalesce(F.min(compared(c)) != F.max(compared(c)), F.lit(False)).alias(f"{c}_differs") for c in values])
+    agreed = lambda c: F.when(~F.col(f"{c}_differs"), F.col(c))
+    return found.select(
+        "customer_number", *sources, agreed("bdate").alias("birthdate"), agreed("cntry").alias("country"),
+        F.when(F.col("cst_gndr").isNull(), agreed("gen")).otherwise(agreed("cst_gndr")).alias("gender"),
+        sum(F.col(f"{c}_differs").cast("int") for c in values).alias("conflicts"))

@@ -67,14 +67,46 @@ FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
 GROUP BY 1, 2
 """)
 
-SALES_COST_AT_ORDER = over_gold("""
-SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, s.sls_order_dt AS order_date,
-  p.prd_id AS version_id, p.prd_start_dt AS version_start, p.prd_end_dt AS version_end,
-  s.sls_quantity AS quantity, s.sls_sales AS sales_amount, p.prd_cost AS unit_cost,
-  CAST(s.sls_quantity AS BIGINT) * p.prd_cost AS cost_of_goods
+_LINE_VERSION = ("line_version", """
+SELECT s.*, p.prd_id, p.prd_start_dt, p.prd_end_dt, p.prd_cost, p.prd_key IS NOT NULL AS costed
 FROM (SELECT *, row_number() OVER () AS line FROM silver_sales) s
 LEFT JOIN silver_products p
-  ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.prd_key))
- AND s.sls_order_dt >= p.prd_start_dt
- AND s.sls_order_dt <= coalesce(p.prd_end_dt, DATE '9999-12-31')
-QUALIFY row_number() OVER (PARTITION BY s.line ORDER BY p.prd_start_dt DESC, p.prd_id) = 1""")
+  ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.prd_key)) AND s.sls_order_dt IS NOT NULL
+ AND (p.prd_start_dt IS NULL OR s.sls_order_dt >= p.prd_start_dt)
+ AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)
+QUALIFY row_number() OVER (PARTITION BY s.line ORDER BY p.prd_start_dt DESC NULLS LAST,
+  p.prd_id DESC NULLS LAST, p.prd_cost DESC NULLS LAST, p.prd_end_dt DESC NULLS LAST) = 1""")
+
+SALES_COST_AT_ORDER = over_gold("""
+SELECT sls_ord_num AS order_number, sls_prd_key AS product_number, sls_order_dt AS order_date,
+  prd_id AS version_id, prd_start_dt AS version_start, prd_end_dt AS version_end,
+  sls_quantity AS quantity, sls_sales AS sales_amount, prd_cost AS unit_cost,
+  CAST(sls_quantity AS BIGINT) * prd_cost AS cost_of_goods
+FROM line_version""", _LINE_VERSION)
+
+PRODUCT_COST_AT_ORDER = over_gold("""
+SELECT sls_prd_key, CAST(year(sls_order_dt) AS INTEGER) AS order_year, count(*) AS lines,
+  count(*) FILTER (NOT costed) AS uncosted_lines,
+  CAST(coalesce(sum(CAST(sls_quantity AS BIGINT) * prd_cost), 0) AS BIGINT) AS cost_of_goods
+FROM line_version GROUP BY 1, 2""", _LINE_VERSION)
+
+_MASTER_VALUES = ("master_values", """
+SELECT upper(trim(cst_key)) AS customer_number, 'cst_gndr' AS kind, cst_gndr AS value FROM silver_customers
+UNION ALL SELECT upper(trim(cid)), 'gen', gen FROM silver_demographics
+UNION ALL SELECT upper(trim(cid)), 'bdate', CAST(bdate AS VARCHAR) FROM silver_demographics
+UNION ALL SELECT upper(trim(cid)), 'cntry', cntry FROM silver_locations""")
+
+_MASTER_AGREED = ("master_agreed", """
+SELECT customer_number, kind, count(DISTINCT upper(value)) FILTER (upper(value) <> 'N/A') AS n,
+  min(value) FILTER (upper(value) <> 'N/A') AS value
+FROM master_values WHERE customer_number IS NOT NULL GROUP BY 1, 2""")
+
+CUSTOMER_MASTER_RECORDS = over_gold("""
+SELECT customer_number, bool_or(kind = 'cst_gndr') AS in_crm, bool_or(kind = 'gen') AS in_demographics,
+  bool_or(kind = 'cntry') AS in_locations,
+  CAST(max(value) FILTER (kind = 'bdate' AND n = 1) AS DATE) AS birthdate,
+  max(value) FILTER (kind = 'cntry' AND n = 1) AS country,
+  CASE WHEN coalesce(max(n) FILTER (kind = 'cst_gndr'), 0) > 0 THEN max(value) FILTER (kind = 'cst_gndr' AND n = 1)
+    ELSE max(value) FILTER (kind = 'gen' AND n = 1) END AS gender,
+  CAST(count(*) FILTER (n > 1) AS INTEGER) AS conflicts
+FROM master_agreed GROUP BY 1""", _MASTER_VALUES, _MASTER_AGREED)

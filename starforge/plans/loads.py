@@ -9,14 +9,17 @@ part-way can be resumed from its audit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.plans import checks, gold, reports
 from starforge.plans.increments import with_deliveries
 from starforge.plans.silver import SILVER_STEPS
 from starforge.plans.warehouse import Warehouse
-from starforge.schemas import FACT_SALES_COLUMNS, RAW_TABLES
+from starforge.schemas import FACT_SALES_COLUMNS, RAW_TABLES, declared_width
 from starforge.sources.extracts import read_extract
 from starforge.sources.sinks import RunLog, Step, TableStore, publish_view, run_steps
 
@@ -73,13 +76,13 @@ def silver_steps(store: TableStore, as_of: str) -> list[Step]:
 def gold_steps(store: TableStore, as_of: str) -> list[Step]:
     """Store the two dimensions, then the fact over the stored dimensions, so
     that the fact's keys are the keys of the stored dimensions; each is then
-    published as a session view ``gold_<name>`` over its stored version."""
+    published as the view ``gold_<name>``."""
     wh = StoredWarehouse(store, as_of)
 
     def publish(name, build, partition_by=()):
         def step() -> int:
             rows = store_gold(store, name, build(), partition_by)
-            publish_view(store.spark, f"gold_{name}", read_gold(store, name))
+            publish_gold(store, [name])
             return rows
         return step
     return [
@@ -106,6 +109,13 @@ def read_gold(store: TableStore, name: str) -> DataFrame:
     return df.select(*FACT_SALES_COLUMNS) if name == "fact_sales" else df
 
 
+def publish_gold(store: TableStore, names: Sequence[str] = GOLD_TABLES) -> None:
+    """Point the views ``gold_<name>`` at the newest stored versions."""
+    for name in names:
+        if store.exists("gold", name):
+            publish_view(store, "gold", name, f"gold_{name}", FACT_SALES_COLUMNS if name == "fact_sales" else None)
+
+
 def check_steps(store: TableStore, as_of: str) -> list[Step]:
     """Run the nineteen checks over the stored tables; each check's rows are
     kept as a table for review and its row count is the step's rows."""
@@ -183,6 +193,7 @@ def resume_warehouse_refresh(spark: SparkSession, source_dir: str, store: TableS
         if status not in ("ok", "kept") or not store.exists(s.layer, s.table_name):
             break
         kept[(s.layer, s.table_name)] = rows
+    publish_gold(store, [table for layer, table in kept if layer == "gold"])
     return run_steps(spark, steps, on_error, kept=kept, log=RunLog(store, "refresh_warehouse"))
 
 
@@ -214,12 +225,40 @@ def store_monthly_aggregate(wh: Warehouse, store: TableStore) -> DataFrame:
     return store.read("gold", "agg_sales_monthly")
 
 
+def export_typed(wh: Warehouse, store: TableStore) -> DataFrame:
+    """Write the cleaned tables to ``typed`` tables with declared types and text
+    widths, which later writes have to fit.  Rows with a text that is too long go
+    whole to ``typed_rejects``, with the names of the columns at fault."""
+    counts = []
+    for name in RAW_TABLES:
+        df = wh.silver(name)
+        fields = [T.StructField(f.name, f.dataType, True, {"width": declared_width(name, f.name)})
+                  if isinstance(f.dataType, T.StringType) else T.StructField(f.name, f.dataType) for f in df.schema.fields]
+        at_fault = F.array_compact(F.array(*[F.when(F.length(f.name) > f.metadata["width"], F.lit(f.name))
+                                             for f in fields if f.metadata]))
+        marked = df.withColumn("too_long", at_fault)
+        store.declare("typed", name, T.StructType(fields))
+        counts.append((name, store.write("typed", name, marked.where(F.size("too_long") == 0).drop("too_long")),
+                       store.write("typed_rejects", name, marked.where(F.size("too_long") > 0))))
+    return wh.spark.createDataFrame(counts, "table_name string, rows bigint, rejected bigint")
+
+
 def run_quality_checks(wh: Warehouse, store: TableStore) -> DataFrame:
     """Run the nineteen checks on their default inputs; each check's rows
     are stored for review, and one row per check reports how many it
-    returned and whether it passed (profiles always pass)."""
+    returned and whether it passed (profiles always pass).
+
+    The cleaned tables and the star schema are stored first, so that each is
+    built once and not again for every check that reads it."""
+    for name in RAW_TABLES:
+        store.write("silver", name, wh.silver(name))
+    built = StoredWarehouse(store, wh.as_of)
+    built.raw = wh.raw
+    store.write("gold", "dim_customers", gold.dim_customers(built.customers, built.demographics, built.locations))
+    store.write("gold", "dim_products", gold.dim_products(built.products, built.categories))
+    store_gold(store, "fact_sales", gold.fact_sales(built.sales, built.dim_products, built.dim_customers), ["order_year"])
     rows = []
-    for name, df in checks.default_checks(wh).items():
+    for name, df in checks.default_checks(built).items():
         n = store.write("checks", name, df)
         kind = "profile" if name in checks.PROFILE_CHECKS else "violation"
         rows.append((name, kind, n, kind == "profile" or n == 0))

@@ -70,20 +70,19 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def width_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Distinct raw text values longer than their column's declared width."""
+    """Distinct raw text values longer than their column's declared width.
+    Each table is read once; only values that are too long leave the scan."""
     out = None
     for table, df in tables.items():
-        for field in df.schema.fields:
-            if not isinstance(field.dataType, T.StringType):
-                continue
-            width = declared_width(table, field.name)
-            c = F.col(field.name)
-            part = (df.where(F.length(c) > width)
-                    .groupBy(c.alias("value")).agg(F.count(F.lit(1)).alias("occurrences"))
-                    .select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"),
-                            "value", F.lit(width).cast("int").alias("width"),
-                            F.length("value").cast("int").alias("length"), "occurrences"))
-            out = part if out is None else out.unionByName(part)
+        too_long = [F.when(F.length(f.name) > declared_width(table, f.name), F.struct(
+            F.lit(f.name).alias("column_name"), F.col(f.name).alias("value"),
+            F.lit(declared_width(table, f.name)).cast("int").alias("width")))
+            for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        part = (df.select(F.explode(F.array_compact(F.array(*too_long))).alias("v")).select("v.*")
+                .groupBy("column_name", "value", "width").agg(F.count(F.lit(1)).alias("occurrences")))
+        part = part.select(F.lit(table).alias("table_name"), "column_name", "value", "width",
+                           F.length("value").cast("int").alias("length"), "occurrences")
+        out = part if out is None else out.unionByName(part)
     return out
 
 

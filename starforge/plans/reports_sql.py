@@ -267,14 +267,21 @@ def _profile_select(table: str) -> str:
 COLUMN_PROFILE = "\nUNION ALL\n".join(_profile_select(t) for t in BRONZE)
 
 
-def _width_select(table: str, c: str) -> str:
+def _width_select(table: str, c: str, source: str) -> str:
     w = declared_width(table, c)
     return (f"SELECT '{table}' AS table_name, '{c}' AS column_name, {c} AS value, {w} AS width, "
             f"CAST(length({c}) AS INTEGER) AS length, CAST(count(*) AS BIGINT) AS occurrences "
-            f"FROM {table} WHERE length({c}) > {w} GROUP BY {c}")
+            f"FROM {source} WHERE length({c}) > {w} GROUP BY {c}")
 
 
-WIDTH_VIOLATIONS = "\nUNION ALL\n".join(_width_select(t, c) for t in BRONZE for c in text_columns(t))
+WIDTH_VIOLATIONS = "\nUNION ALL\n".join(_width_select(t, c, t) for t in BRONZE for c in text_columns(t))
+
+_SILVER = {"crm_cust_info": "silver_customers", "crm_prd_info": "silver_products", "crm_sales_details": "silver_sales",
+           "erp_cust_az12": "silver_demographics", "erp_loc_a101": "silver_locations",
+           "erp_px_cat_g1v2": "silver_categories"}
+
+SILVER_WIDTH_VIOLATIONS = over_gold("\nUNION ALL\n".join(
+    _width_select(t, c, _SILVER[t]) for t in BRONZE for c in text_columns(t) + ["cat_id"] * (t == "crm_prd_info")))
 
 COUNTRY_MAPPING_PROFILE = f"""
 SELECT cntry AS raw_value, {STANDARD_COUNTRY} AS standard_value, CAST(count(*) AS BIGINT) AS rows

@@ -24,6 +24,22 @@ from pyspark.sql import types as T
 from starforge.schemas import AUDIT_SCHEMA
 
 
+def fitted(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
+    """``df`` in the declared column order; other columns or types are an error at
+    once, and a text longer than its width when the rows are written."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if types != {f.name: f.dataType for f in declared.fields}:
+        raise ValueError(f"{name} is declared as {declared.simpleString()}, not {df.schema.simpleString()}")
+
+    def checked(field: T.StructField):
+        c = F.col(field.name)
+        if "width" not in field.metadata:
+            return c
+        return (F.when(F.length(c) > field.metadata["width"], F.raise_error(F.lit(f"{name}.{field.name}: text too long")))
+                .otherwise(c).alias(field.name))
+    return df.select(*[checked(f) for f in declared.fields])
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder (any Hadoop file system)."""
 
@@ -51,6 +67,13 @@ class TableStore:
         out.write(text.encode())
         out.close()
 
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path_cls(path))
+        try:
+            return str(self._io.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
     def current_version(self, layer: str, table: str) -> str | None:
         commits = self._markers(layer, table, "_commits")
         return commits[-1] if commits else None
@@ -64,13 +87,23 @@ class TableStore:
             raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
         return self.spark.read.parquet(f"{self.table_dir(layer, table)}/{version}")
 
+    def declared(self, layer: str, table: str) -> T.StructType | None:
+        """The schema that the table was last declared with, if any."""
+        path = f"{self.table_dir(layer, table)}/_declared"
+        newest = self._markers(layer, table, "_declared")[-1:]
+        return T.StructType.fromJson(json.loads(self._read_text(f"{path}/{newest[0]}"))) if newest else None
+
     def write(self, layer: str, table: str, df: DataFrame,
               partition_by: Sequence[str] = ()) -> int:
         """Full refresh: write ``df`` as a new version, then commit it.
 
-        Returns the number of rows written, read from the written files'
-        footers (no second pass over the data).
+        A table with a declared schema refuses other columns, other types and
+        longer text, and then stays as it was.  Returns the number of rows written,
+        read from the written files' footers (no second pass over the data).
         """
+        declared = self.declared(layer, table)
+        if declared is not None:
+            df = fitted(df, declared, f"{layer}.{table}")
         version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_dir(layer, table)}/{version}"
         writer = df.write.mode("errorifexists")
@@ -81,8 +114,15 @@ class TableStore:
         self.write_text(f"{self.table_dir(layer, table)}/_commits/{version}", str(rows))
         return rows
 
-    def recreate(self, layer: str, table: str, schema) -> None:
+    def declare(self, layer: str, table: str, schema: T.StructType) -> None:
+        """Set the columns and types that later writes have to fit, and the longest
+        text of a column where its metadata has a ``width``."""
+        name = f"s{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        self.write_text(f"{self.table_dir(layer, table)}/_declared/{name}", schema.json())
+
+    def recreate(self, layer: str, table: str, schema: T.StructType) -> None:
         """Start a table afresh as an empty version with a declared schema."""
+        self.declare(layer, table, schema)
         self.write(layer, table, self.spark.createDataFrame([], schema))
 
     # Append-only tables keep each append in its own folder, <table>/data/chunk=<id>/.
@@ -141,19 +181,8 @@ class BucketedTable:
         return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
 
     def _generations(self) -> dict[str, list[int]]:
-        fs, path_cls = self.store._fs, self.store._path_cls
-        path = path_cls(f"{self.root}/_gens")
-        if not fs.exists(path):
-            return {}
-        out = {}
-        for status in fs.listStatus(path):
-            stream = fs.open(status.getPath())
-            try:
-                text = str(self.store._io.toString(stream, "UTF-8"))
-            finally:
-                stream.close()
-            out[status.getPath().getName()] = [int(b) for b in text.split(",") if b]
-        return out
+        return {gen: [int(b) for b in self.store._read_text(f"{self.root}/_gens/{gen}").split(",") if b]
+                for gen in self.store._markers(self.layer, self.table, "_gens")}
 
     def exists(self) -> bool:
         return bool(self._generations())
@@ -194,11 +223,13 @@ def full_refresh(store: TableStore, layer: str, table: str, df: DataFrame,
     return store.write(layer, table, df.select(*columns) if columns else df)
 
 
-def publish_view(spark: SparkSession, name: str, query: DataFrame | str) -> DataFrame:
-    """Create or replace a named query (a session view) over current data."""
-    df = spark.sql(query) if isinstance(query, str) else query
-    df.createOrReplaceTempView(name)
-    return spark.table(name)
+def publish_view(store: TableStore, layer: str, table: str, name: str, columns: Sequence[str] | None = None) -> None:
+    """Create or replace the catalog view ``name`` over the newest version of a
+    stored table.  Every session of the catalog sees it; with a metastore it
+    outlasts the application."""
+    path = f"{store.table_dir(layer, table)}/{store.current_version(layer, table)}".replace("`", "``")
+    chosen = ", ".join(f"`{c}`" for c in columns) if columns else "*"
+    store.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {chosen} FROM parquet.`{path}`")
 
 
 class RunLog:

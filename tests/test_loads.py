@@ -5,11 +5,14 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starforge.jobs import loads as job_loads
 from starforge.plans import loads
+from starforge.plans.warehouse import Warehouse
 from starforge.schemas import RAW_TABLES
 from starforge.sources.sinks import RunLog, TableStore
-from tests.conftest import AS_OF, sf_dir
+from tests.conftest import AS_OF, odd_dir, sf_dir
 
 SOURCE = sf_dir("0.001")
 
@@ -142,9 +145,34 @@ def test_sinks_replace_and_publish(spark):
     assert full_refresh(store, "bronze", "erp_loc_a101", df, ["cid", "cntry"]) == 2
     assert full_refresh(store, "bronze", "erp_loc_a101", df) == 2
     assert store.read("bronze", "erp_loc_a101").count() == 2
-    view = publish_view(spark, "loc_view", store.read("bronze", "erp_loc_a101"))
-    assert view.count() == 2
-    assert spark.sql("SELECT count(*) AS n FROM loc_view WHERE cntry IS NULL").first().n == 1
+    publish_view(store, "bronze", "erp_loc_a101", "loc_view")
+    assert spark.newSession().sql("SELECT count(*) AS n FROM loc_view WHERE cntry IS NULL").first().n == 1
+
+
+def test_declared_tables_refuse_what_does_not_fit(spark):
+    store = _store(spark)
+    store.declare("typed", "t", T.StructType([T.StructField("code", T.StringType(), True, {"width": 3}),
+                                              T.StructField("n", T.IntegerType())]))
+    store.write("typed", "t", spark.createDataFrame([(1, "abc"), (None, None)], "n int, code string"))
+    for rows, schema in [([("abc",)], "code string"), ([("abc", 1)], "code string, n long"),
+                         ([("abc", 1, 1)], "code string, n int, more int"), ([("abcd", 1)], "code string, n int")]:
+        with pytest.raises(Exception, match="declared as|too long"):
+            store.write("typed", "t", spark.createDataFrame(rows, schema))
+    assert {tuple(r) for r in store.read("typed", "t").collect()} == {("abc", 1), (None, None)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_typed_export_holds_back_long_texts(spark, folder):
+    source = odd_dir() if folder == "odd" else sf_dir("0.01")
+    root = tempfile.mkdtemp(prefix="wh-")
+    counts = {r.table_name: r for r in job_loads.export_silver_typed(spark, source, warehouse_dir=root).collect()}
+    wh, store = Warehouse(spark, source, AS_OF), TableStore(spark, root)
+    for name, r in counts.items():
+        texts = [f.name for f in wh.silver(name).schema.fields if f.dataType == T.StringType()]
+        too_long = [len(row[c] or "") > (6 if c == "gen" else 50) for row in wh.silver(name).select(*texts).collect()
+                    for c in [max(texts, key=lambda c: len(row[c] or "") - (6 if c == "gen" else 50))]]
+        assert (r.rows, r.rejected) == (too_long.count(False), too_long.count(True))
+        assert store.read("typed_rejects", name).where("size(too_long) = 0").count() == 0
 
 
 def test_refresh_publishes_gold_views(spark):

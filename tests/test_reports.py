@@ -14,7 +14,7 @@ NAMES = ["margin_by_product_line", "monthly_sales_by_country", "customer_sales_s
          "new_vs_returning_customers", "cohort_retention", "customer_purchase_episodes",
          "product_cost_history", "amount_outliers", "abc_product_classes",
          "product_pair_affinity", "product_copurchase_components", "column_profile",
-         "width_violations", "country_mapping_profile", "sales_repair_audit",
+         "width_violations", "silver_width_violations", "country_mapping_profile", "sales_repair_audit",
          "gender_source_conflicts"]
 
 

@@ -19,6 +19,8 @@ CASES = [
     ("fact_sales", J.fact_sales, gold_sql.FACT_SALES),
     ("revenue_by_category_year", J.revenue_by_category_year, gold_sql.REVENUE_BY_CATEGORY_YEAR),
     ("sales_cost_at_order", J.sales_cost_at_order, gold_sql.SALES_COST_AT_ORDER),
+    ("product_cost_at_order", J.product_cost_at_order, gold_sql.PRODUCT_COST_AT_ORDER),
+    ("customer_master_records", J.customer_master_records, gold_sql.CUSTOMER_MASTER_RECORDS),
 ]
 
 
