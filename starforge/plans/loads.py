@@ -20,6 +20,7 @@ from starforge.plans.increments import with_deliveries
 from starforge.plans.silver import SILVER_STEPS
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import FACT_SALES_COLUMNS, RAW_TABLES, declared_width
+from starforge.session import scratch_path
 from starforge.sources.extracts import read_extract
 from starforge.sources.sinks import RunLog, Step, TableStore, publish_view, run_steps
 
@@ -111,7 +112,7 @@ def read_gold(store: TableStore, name: str) -> DataFrame:
 
 def publish_gold(store: TableStore, names: Sequence[str] = GOLD_TABLES) -> None:
     """Point the views ``gold_<name>`` at the newest stored versions."""
-    for name in names:
+    for name in names if store.has_views else ():
         if store.exists("gold", name):
             publish_view(store, "gold", name, f"gold_{name}", FACT_SALES_COLUMNS if name == "fact_sales" else None)
 
@@ -204,6 +205,7 @@ def materialize_gold(wh: Warehouse, store: TableStore) -> DataFrame:
     store.write("gold", "dim_products", wh.dim_products)
     dims_c, dims_p = store.read("gold", "dim_customers"), store.read("gold", "dim_products")
     store_gold(store, "fact_sales", gold.fact_sales(wh.sales, dims_p, dims_c), ["order_year"])
+    publish_gold(store)
     fact = read_gold(store, "fact_sales")
     both = F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()
     return (dims_c.agg(F.lit("dim_customers").alias("table_name"), F.count(F.lit(1)).alias("rows"),
@@ -248,15 +250,16 @@ def run_quality_checks(wh: Warehouse, store: TableStore) -> DataFrame:
     are stored for review, and one row per check reports how many it
     returned and whether it passed (profiles always pass).
 
-    The cleaned tables and the star schema are stored first, so that each is
-    built once and not again for every check that reads it."""
+    The cleaned tables and the star schema are first put in a folder of this run,
+    so that each is built once and not again for every check that reads it."""
+    layers = TableStore(wh.spark, scratch_path(wh.spark, "checked-layers"))
     for name in RAW_TABLES:
-        store.write("silver", name, wh.silver(name))
-    built = StoredWarehouse(store, wh.as_of)
+        layers.write("silver", name, wh.silver(name))
+    built = StoredWarehouse(layers, wh.as_of)
     built.raw = wh.raw
-    store.write("gold", "dim_customers", gold.dim_customers(built.customers, built.demographics, built.locations))
-    store.write("gold", "dim_products", gold.dim_products(built.products, built.categories))
-    store_gold(store, "fact_sales", gold.fact_sales(built.sales, built.dim_products, built.dim_customers), ["order_year"])
+    layers.write("gold", "dim_customers", gold.dim_customers(built.customers, built.demographics, built.locations))
+    layers.write("gold", "dim_products", gold.dim_products(built.products, built.categories))
+    store_gold(layers, "fact_sales", gold.fact_sales(built.sales, built.dim_products, built.dim_customers), ["order_year"])
     rows = []
     for name, df in checks.default_checks(built).items():
         n = store.write("checks", name, df)

@@ -41,10 +41,12 @@ def fitted(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder (any Hadoop file system)."""
+    """Versioned Parquet tables under one root folder (any Hadoop file system).
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    ``has_views`` tells whether catalog views show its gold tables."""
+
+    def __init__(self, spark: SparkSession, root: str, has_views: bool = True):
+        self.spark, self.has_views = spark, has_views
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._path_cls = jvm.org.apache.hadoop.fs.Path
