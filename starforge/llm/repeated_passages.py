@@ -57,8 +57,11 @@ class Anchors:
     def of(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Positions, hashes of the anchors, and hashes of their surroundings."""
         found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))]
+        last = -1
         for start in range(0, max(len(data) - self.length + 1, 0), CHUNK):
             at = start + self._part(data[start:start + CHUNK + self.length - 1])
+            at = at[at > last]  # strings on both sides of a chunk's edge can share an anchor
+            last = at.max(initial=last)
             first = max(start - self.before, 0)
             piece = data[first:start + CHUNK + 2 * self.length]
             sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[piece] * self.powers[:len(piece)], dtype=np.uint64)])

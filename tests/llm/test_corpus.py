@@ -86,6 +86,17 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_long_texts_keep_what_occurs_once(spark):
+    draw = np.random.default_rng(5)
+    text = draw.integers(97, 123, 5 * repeated_passages.CHUNK // 2, dtype=np.uint8)
+    again = text.copy()
+    edge = repeated_passages.CHUNK
+    again[2 * edge - 150:2 * edge + 150] = again[edge - 150:edge + 150]
+    for raw, spans in ((text, []), (again, [(edge - 150, edge + 150), (2 * edge - 150, 2 * edge + 150)])):
+        rows = spark.createDataFrame([(0, raw.tobytes().decode())], "doc_id long, text string")
+        assert [tuple(s) for s in repeated_passages.remove_repeats(rows).first().spans] == spans
+
+
 def test_linked_credentials(spark):
     # Made-up credentials.
     access, secret = "AKIA" + "Q7" * 8, "aB3/" * 10
