@@ -35,8 +35,10 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
     letters = letters[starts[0]:]
-    place = np.arange(len(letters)) - np.repeat(starts - starts[0], np.diff(np.append(starts, len(data))))
-    hashed = _mixed(np.add.reduceat(letters * (2 * place + 1).astype(np.uint64), starts - starts[0]))
+    lengths = np.diff(np.append(starts, len(data)))
+    place = np.arange(len(letters)) - np.repeat(starts - starts[0], lengths)
+    weights = _mixed(np.cumprod(np.full(lengths.max(), _ODD)))
+    hashed = _mixed(np.add.reduceat(letters * weights[place], starts - starts[0]))
     runs = max(len(hashed) - words + 1, 1)
     total = np.zeros(runs, dtype=np.uint64)
     for k in range(min(words, len(hashed))):

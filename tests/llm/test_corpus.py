@@ -70,6 +70,13 @@ def test_near_copies(docs, empty):
     assert near_dedup.near_copies(empty).count() == 0
 
 
+def test_words_of_the_same_letters_differ(spark):
+    codes = [f"{n:05d}" for n in range(100_000)]
+    assert len(near_dedup.shingle_set(" ".join(codes), 1)) == len(codes)
+    rows = spark.createDataFrame([(0, "order 1221"), (1, "order 2112"), (2, "Order  1221")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_copies(rows).collect()} == {0: 0, 1: 1, 2: 0}
+
+
 def test_repeated_passages(docs, empty):
     raw = [(t or "").encode() for t in _texts()]
     seen = {}
