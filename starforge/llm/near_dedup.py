@@ -149,26 +149,24 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
         out.insert(0, "doc_id", batch["doc_id"].array)
         yield out
 
-    def postings(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    def prefixes(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
         sets = [s for s in (shingle_set(t, words) for t in batch["text"]) if len(s)]
         first = [prefix(s) for s in sets]
         if sets:
-            lengths = [len(p) for p in first]
-            yield pd.DataFrame({
-                "shingle": np.concatenate(first).view(np.int64),
-                "group_id": np.repeat([_set_id(p) ^ len(s) for p, s in zip(first, sets)], lengths),
-                "size": np.repeat(np.array([len(s) for s in sets], dtype=np.int32), lengths),
-                "place": np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])})
+            yield pd.DataFrame({"group_id": [_set_id(p) ^ len(s) for p, s in zip(first, sets)],
+                                "size": [len(s) for s in sets], "shingles": [p.view(np.int64) for p in first]})
 
     described = stored(docs.mapInPandas(_each(describe), "doc_id long, n_shingles long, set_id long, group_id long, "
                                                          "least long, other_least long"), "shingle-sets")
     members = stored(described.where("n_shingles > 0").groupBy("set_id", "group_id", "least", "other_least")
                      .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size")), "members")
-    found = docs.mapInPandas(_each(postings), "shingle long, group_id long, size int, place int")
+    # Copies become one row here, before all postings of a shingle meet in one task.
+    found = (docs.mapInPandas(_each(prefixes), "group_id long, size int, shingles array<long>").distinct()
+             .select("group_id", "size", F.posexplode("shingles").alias("place", "shingle")))
     same = Window.partitionBy("shingle")
     shared = (found.withColumn("low", F.min("group_id").over(same)).withColumn("high", F.max("group_id").over(same))
               .where("low < high").select("shingle", "group_id", "size", "place"))
-    index = stored(shared.distinct(), "shared-shingles")
+    index = stored(shared, "shared-shingles")
 
     mixed = members.groupBy("group_id").count().where("count > 1").select("group_id")
     wanted = members.join(index.select("group_id").unionByName(mixed).distinct(), "group_id", "left_semi")

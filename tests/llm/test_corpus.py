@@ -12,6 +12,7 @@ import corpus_pipeline
 from starforge.llm import (
     credentials, encoding, exact_dedup, language, mixing, near_dedup, pieces, quality, repeated_passages,
     token_counts, vector_search)
+from starforge.llm.common import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept boolean, size string"
 
@@ -77,6 +78,18 @@ def test_words_of_the_same_letters_differ(spark):
     assert {r.doc_id: r.component_id for r in near_dedup.near_copies(rows).collect()} == {0: 0, 1: 1, 2: 0}
 
 
+def test_copies_collapse_before_shingles_are_grouped(empty, monkeypatch):
+    plans = {}
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().analyzed().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(near_dedup, "stored", noted)
+    near_dedup.near_copies(empty)
+    assert "Distinct" in plans["shared-shingles"].split("Window", 1)[1].replace("Deduplicate", "Distinct")
+
+
 def test_repeated_passages(docs, empty):
     raw = [(t or "").encode() for t in _texts()]
     seen = {}
