@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import encoding, exact_dedup, language, mixing, near_dedup, pieces
-from starforge.llm.common import keep_documents, stored
+from starforge.llm.common import keep_documents, row_key, stored
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -21,27 +21,30 @@ LEAST_LANGUAGE_SCORE = 0.5
 def recognised_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without letters and those whose best language has less than
     half of the likelihood."""
-    found = language.identify_language(docs, language.learn_languages(docs))
+    found = language.identify_language(docs.withColumn("doc_id", row_key()), language.learn_languages(docs))
     return keep_documents(docs, found.where((F.col("lang_pred") != language.UNKNOWN)
-                                            & (F.col("score") >= LEAST_LANGUAGE_SCORE)))
+                                            & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+                          .withColumnRenamed("doc_id", "row_key"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of equal texts."""
-    return keep_documents(docs, exact_dedup.exact_copies(docs).where("kept"))
+    by_row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row_key().alias("row_key"))
+    found = exact_dedup.exact_copies(docs.withColumn("doc_id", by_row))
+    return keep_documents(docs, found.where("kept").select("doc_id.row_key"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return keep_documents(docs, near_dedup.near_copies(docs).where("doc_id = component_id"))
+    return keep_documents(docs, near_dedup.near_copies(docs).where("kept"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leave out or repeat documents so that sources have their target weights."""
-    taken = (mixing.mix_sources(docs).where("taken > 0")
-             .select(F.col("doc_id").alias("_taken_id"), (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-             .dropDuplicates(["_taken_id"]))
-    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken_id"]))
+    taken = (mixing.mix_sources(docs.withColumn("doc_id", row_key())).where("taken > 0")
+             .select(F.col("doc_id").alias("_taken_key"), (F.col("taken") / F.col("size")).cast("int").alias("_times"))
+             .dropDuplicates(["_taken_key"]))
+    repeated = docs.withColumn("_key", row_key()).join(taken, F.col("_key") == F.col("_taken_key"))
     return repeated.withColumn("_nth", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns])
 
 

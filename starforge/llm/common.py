@@ -23,13 +23,19 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids`` (null matches null),
-    with their columns as they are.  Of rows that repeat an id, one stays."""
-    wanted = ids.select(F.col("doc_id").alias("_kept_id")).distinct()
-    kept = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_kept_id"]), "left_semi")
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    return kept.dropDuplicates(["doc_id"]) if repeated.take(1) else kept
+def row_key() -> Column:
+    """Names a row by its ``doc_id`` and ``text``, since ids can be null or repeat.
+    Only rows that repeat both share a key."""
+    return F.xxhash64("doc_id", "text")
+
+
+def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is in ``keys``, with their columns as
+    they are.  Of rows that repeat both id and text, one stays."""
+    keyed = docs.withColumn("row_key", row_key())
+    kept = keyed.join(keys.select("row_key").distinct(), "row_key", "left_semi")
+    repeated = keyed.groupBy("row_key").count().where("count > 1")
+    return (kept.dropDuplicates(["row_key"]) if repeated.take(1) else kept).select(*docs.columns)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

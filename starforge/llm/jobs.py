@@ -71,7 +71,8 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents joined by links between near copies."""
-    return near_dedup.near_copies(_table(spark, source_dir, "documents"))
+    found = near_dedup.near_copies(_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

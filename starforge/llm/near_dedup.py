@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.common import stored
+from starforge.llm.common import row_key, stored
 from starforge.operators.components import connected_components
 from starforge.session import checkpoint_dir
 
@@ -111,7 +111,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent``
     or more: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
-    links reach.  ``docs`` needs ``doc_id`` (a number) and ``text``.
+    links reach.  ``docs`` needs ``doc_id`` (a number) and ``text``.  ``row_key``
+    names the row (see ``common.row_key``), and ``kept`` marks the one of each
+    component that has the smallest id.
 
     Prefix filter: with all shingles in one order, rare ones first, two sets that
     are alike enough share a shingle among the first quarter of each.  Documents
@@ -125,10 +127,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
     already connected, so the components are exact.
 
     Null, empty and blank texts have no shingles and link with nothing.  Rows that
-    repeat an id are documents of their own with the same id.
+    repeat an id are documents of their own with the same id.  A null id counts as
+    larger than any other.
     """
     checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row_key", row_key())
     common = _sketch(docs, words)
 
     def prefix(hashes: np.ndarray) -> np.ndarray:
@@ -146,7 +149,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
             else:
                 rows.append((0, 0, 0, 0, 0))
         out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "group_id", "least", "other_least"], dtype=np.int64)
-        out.insert(0, "doc_id", batch["doc_id"].array)
+        for column in ("doc_id", "no_id", "row_key"):
+            out[column] = batch[column].array
         yield out
 
     def prefixes(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -156,10 +160,15 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
             yield pd.DataFrame({"group_id": [_set_id(p) ^ len(s) for p, s in zip(first, sets)],
                                 "size": [len(s) for s in sets], "shingles": [p.view(np.int64) for p in first]})
 
-    described = stored(docs.mapInPandas(_each(describe), "doc_id long, n_shingles long, set_id long, group_id long, "
-                                                         "least long, other_least long"), "shingle-sets")
+    # A column of numbers with nulls would reach pandas as floats, which round large ids.
+    whole_ids = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"),
+                            "row_key", "text")
+    described = stored(
+        whole_ids.mapInPandas(_each(describe), "n_shingles long, set_id long, group_id long, least long, "
+                                               "other_least long, doc_id long, no_id boolean, row_key long")
+        .withColumn("doc_id", F.when(~F.col("no_id"), F.col("doc_id"))), "shingle-sets")
     members = stored(described.where("n_shingles > 0").groupBy("set_id", "group_id", "least", "other_least")
-                     .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size")), "members")
+                     .agg(F.min("row_key").alias("row_key"), F.max("n_shingles").alias("size")), "members")
     # Copies become one row here, before all postings of a shingle meet in one task.
     found = (docs.mapInPandas(_each(prefixes), "group_id long, size int, shingles array<long>").distinct()
              .select("group_id", "size", F.posexplode("shingles").alias("place", "shingle")))
@@ -170,7 +179,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
 
     mixed = members.groupBy("group_id").count().where("count > 1").select("group_id")
     wanted = members.join(index.select("group_id").unionByName(mixed).distinct(), "group_id", "left_semi")
-    texts = stored(docs.join(wanted.select("doc_id", "set_id"), "doc_id").select("set_id", "text")
+    texts = stored(docs.join(wanted.select("row_key", "set_id"), "row_key").select("set_id", "text")
                    .dropDuplicates(["set_id"]), "candidate-texts")
 
     # A family's least changed member has the fewest shingles of its own, so most of its prefix is shared.
@@ -206,8 +215,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
     final = connected_components(links.unionByName(more), "a", "b")
 
     of_set = described.join(final, F.col("set_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("part"))
+        "doc_id", "no_id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("part"))
     of_set = stored(of_set, "components")
-    smallest = of_set.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id"))
+    smallest = (of_set.where("part is not null").groupBy("part")
+                .agg(F.min(F.struct("no_id", "doc_id", "row_key")).alias("smallest")))
     return of_set.join(smallest, "part", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("smallest.doc_id", "doc_id").alias("component_id"), "row_key",
+        F.coalesce(F.col("row_key") == F.col("smallest.row_key"), F.lit(True)).alias("kept"))

@@ -78,6 +78,19 @@ def test_words_of_the_same_letters_differ(spark):
     assert {r.doc_id: r.component_id for r in near_dedup.near_copies(rows).collect()} == {0: 0, 1: 1, 2: 0}
 
 
+def test_documents_with_null_or_repeated_ids(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    near, other = text.replace("word59", "changed"), " ".join(f"thing{i}" for i in range(50))
+    rows = [(None, text), (None, near), (7, other), (7, near + " more"), (2**60 + 1, other + " end"), (None, "one of its own")]
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in rows], "doc_id long, text string, lang string, source string")
+    got = {(r.doc_id, r.n_shingles): r.component_id for r in near_dedup.near_copies(docs).collect()}
+    assert got == {(None, 56): 7, (7, 46): 7, (7, 57): 7, (2**60 + 1, 47): 7, (None, 1): None}
+    kept = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert {r.text for r in kept.collect()} == {other, near + " more", "one of its own"}
+    assert corpus_pipeline.without_copies(spark, docs.union(docs), "").count() == len(rows)
+    assert corpus_pipeline.recognised_language(spark, docs, "").count() == len(rows)
+
+
 def test_copies_collapse_before_shingles_are_grouped(empty, monkeypatch):
     plans = {}
 
