@@ -37,9 +37,32 @@ def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
+def _fair_quota(sizes: list[int], most: int) -> float:
+    """The largest number of rows for each language with which all take ``most`` at the most."""
+    for i, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - i) > most:
+            return most / (len(sizes) - i)
+        most -= size
+    return float("inf")
+
+
+def sample_by_language(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows at the most, shared out by ``lang``: rare languages stay
+    whole, and each one keeps a row at least."""
+    rows = rows.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1 << 30)))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"), F.min("draw").alias("least")).collect()
+    quota = _fair_quota([r["size"] for r in sizes], most)
+    limits = [(r["lang"], max(int(min(quota / r["size"], 1.0) * (1 << 30)), r["least"])) for r in sizes]
+    limits = rows.sparkSession.createDataFrame(limits, "lang string, up_to long")
+    return rows.join(F.broadcast(limits), "lang").where("draw <= up_to").drop("draw", "up_to")
+
+
 def _log_frequencies(counts: DataFrame, key: str, most: int, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
-    """The ``most`` frequent entries as a row number by key and a smoothed table."""
-    rows = counts.orderBy(F.col("n").desc(), key, "lang").limit(most).toPandas()
+    """The ``most`` frequent entries as a row number by key and a smoothed table.
+    What counts is an entry's share of its language, so no language crowds out another."""
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    rows = (counts.join(F.broadcast(totals), "lang").orderBy((F.col("n") / F.col("total")).desc(), key, "lang")
+            .limit(most).select(key, "lang", "n").toPandas())
     keys, row = np.unique(rows[key].to_numpy(dtype=object), return_inverse=True) if len(rows) else ([], [])
     table = np.full((len(keys), len(languages)), 0.5)
     table[row, rows["lang"].map(languages.index).to_numpy(dtype=np.int64)] += rows["n"].to_numpy(dtype=np.float64)
@@ -52,10 +75,12 @@ def learn_languages(labelled: DataFrame, documents: int = 20_000, words: int = 2
 
     The model is fitted on at most about ``documents`` rows and keeps the most
     frequent ``words`` and ``grams`` (counted by language), so that its size is
-    bounded however large the table is.
+    bounded however large the table is.  Both are shared out by language, so that
+    a rare one stays in the model.
     """
     checkpoint_dir(labelled.sparkSession)
-    sample = bounded_sample(labelled.where("text is not null and lang is not null"), documents)
+    with_letters = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sample = sample_by_language(with_letters.select("doc_id", "text", "lang"), documents)
     counts = (sample.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"),
                             "lang")
               .groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n")).checkpoint())
@@ -66,7 +91,7 @@ def learn_languages(labelled: DataFrame, documents: int = 20_000, words: int = 2
             F.sequence(F.lit(1), F.length("bounded") - size + 1), lambda at: F.substring(F.col("bounded"), at, size)),
     ).otherwise(F.array().cast("array<string>"))))
     gram_counts = (counts.withColumn("bounded", around).select(F.explode(parts).alias("gram"), "lang", "n")
-                   .groupBy("gram", "lang").agg(F.sum("n").alias("n")))
+                   .groupBy("gram", "lang").agg(F.sum("n").alias("n")).checkpoint())
     word_rows, word_scores = _log_frequencies(counts, "word", words, languages)
     gram_rows, gram_scores = _log_frequencies(gram_counts, "gram", grams, languages)
     return LanguageModel(languages, word_rows, word_scores, gram_rows, gram_scores, longest)

@@ -204,6 +204,17 @@ def test_language_of_held_out_texts(spark, empty):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_rare_languages_stay_in_a_bounded_model(spark):
+    rows = [(i, f"the water and house number{i % 300}", "en") for i in range(3000)]
+    rows += [(3000, "das wasser und haus", "de"), (3001, "het huis en het boek", "nl")]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert 20 < language.sample_by_language(labelled, 50).count() < 90
+    model = language.learn_languages(labelled, documents=50, words=12, grams=60)
+    assert model.languages == ["de", "en", "nl"] and len(model.words) <= 12 and len(model.grams) <= 60
+    found = language.identify_language(labelled.where("doc_id >= 2999"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {2999: "en", 3000: "de", 3001: "nl"}
+
+
 def test_quality_gradients_and_held_out_labels(spark, empty):
     draw = np.random.default_rng(0)
     x, starts, y = draw.normal(size=(9, 4)), np.array([0, 2, 5]), np.array([1.0, 0.0, 1.0])
