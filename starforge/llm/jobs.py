@@ -3,12 +3,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (
-    credentials, encoding, exact_dedup, language, mixing, near_dedup, pieces, quality, repeated_passages,
-    token_counts, vector_search)
+    credentials, encoding, exact_dedup, language, mixing, near_dedup, periodic_runs, personal_data, pieces,
+    quality, repeated_passages, token_counts, vector_codes, vector_search)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -80,3 +82,31 @@ def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     cut = repeated_passages.remove_repeats(_table(spark, source_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: their number, the longest one, and digests
+    of all runs and of the text with one period left of each."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        "longest.length", (-F.col("longest.shorter")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.shorter")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The code of every vector in eight parts, and how much is lost by it."""
+    codes, books = vector_codes.learn_codes(_table(spark, source_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def personal_data_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document, by kind and position."""
+    return personal_data.personal_data_by_document(_table(spark, source_dir, "documents"))
