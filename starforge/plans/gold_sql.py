@@ -33,7 +33,7 @@ FROM (
   WHERE pn.prd_end_dt IS NULL)
 """
 
-_FACT_SALES_BODY = """
+FACT_SALES_BODY = """
 SELECT sd.sls_ord_num AS order_number, pr.product_key, cu.customer_key,
   sd.sls_order_dt AS order_date, sd.sls_ship_dt AS shipping_date, sd.sls_due_dt AS due_date,
   sd.sls_sales AS sales_amount, sd.sls_quantity AS quantity, sd.sls_price AS price
@@ -45,7 +45,7 @@ LEFT JOIN dim_customers cu ON sd.sls_cust_id = cu.customer_id
 GOLD_PARTS = SILVER_PARTS + (
     ("dim_customers", _DIM_CUSTOMERS_BODY),
     ("dim_products", _DIM_PRODUCTS_BODY),
-    ("fact_sales", _FACT_SALES_BODY),
+    ("fact_sales", FACT_SALES_BODY),
 )
 
 

@@ -47,21 +47,25 @@ def delivered_schema() -> T.StructType:
 
 def receive_sales_lines(lines: DataFrame, store: TableStore, as_of: str) -> int:
     """Store the delivered lines ``(file_name, line_no, line)`` that are not
-    stored yet, cleaned by the silver sales rules, and return their number.
+    stored yet, cleaned by the silver sales rules, and return their number."""
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return store.append(*DELIVERED, cleaned_lines(unknown_lines(lines, store), as_of), partition_by=["kind"])
+    finally:
+        lines.unpersist()
+
+
+def unknown_lines(lines: DataFrame, store: TableStore) -> DataFrame:
+    """Delivered lines that are not stored yet.
 
     Only stored lines of the range of file names in ``lines`` are looked at;
     as each append holds few files, most of the table is skipped by its file
     statistics.
     """
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        first, last = lines.agg(F.min("file_name"), F.max("file_name")).first()
-        known = (delivered_lines(store).where(F.col("source_file").between(F.lit(first), F.lit(last)))
-                 .select(F.col("source_file").alias("file_name"), "line_no"))
-        new = lines.join(known, ["file_name", "line_no"], "left_anti")
-        return store.append(*DELIVERED, cleaned_lines(new, as_of), partition_by=["kind"])
-    finally:
-        lines.unpersist()
+    first, last = lines.agg(F.min("file_name"), F.max("file_name")).first()
+    known = (delivered_lines(store).where(F.col("source_file").between(F.lit(first), F.lit(last)))
+             .select(F.col("source_file").alias("file_name"), "line_no"))
+    return lines.join(known, ["file_name", "line_no"], "left_anti")
 
 
 def cleaned_lines(lines: DataFrame, as_of: str) -> DataFrame:
@@ -81,8 +85,17 @@ def delivered_lines(store: TableStore) -> DataFrame:
 def valid_deliveries(store: TableStore) -> DataFrame:
     """Stored valid lines; ``redelivered`` tells that an earlier file holds the
     same nine raw values."""
-    valid = delivered_lines(store).where(F.col("kind") == "valid").withColumn("_v", line_value(RAW_PREFIX))
-    firsts = valid.groupBy("_v").agg(F.min("source_file").alias("_first"))
+    return with_redelivered(delivered_lines(store).where(F.col("kind") == "valid"))
+
+
+def with_redelivered(valid: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Add ``redelivered`` to valid lines, seen among themselves and the ``stored`` ones."""
+    valid = valid.withColumn("_v", line_value(RAW_PREFIX))
+    known = valid.select("_v", "source_file")
+    if stored is not None:
+        stored = stored.select(line_value(RAW_PREFIX).alias("_v"), "source_file")
+        known = known.unionByName(stored.join(known.select("_v"), "_v", "left_semi"))
+    firsts = known.groupBy("_v").agg(F.min("source_file").alias("_first"))
     return (valid.join(firsts, "_v").withColumn("redelivered", F.col("source_file") != F.col("_first"))
             .drop("_v", "_first"))
 

@@ -2,7 +2,7 @@
 customer merges and history, and the streaming results."""
 
 from starforge.plans import checks_sql
-from starforge.plans.gold_sql import over_gold
+from starforge.plans.gold_sql import FACT_SALES_BODY, over_gold
 from starforge.plans.loads import CHECK_NAMES
 from starforge.plans.silver_sql import REPAIRED_AMOUNT, SILVER_CUSTOMERS, SILVER_SALES, int_date
 from starforge.plans.sqltext import with_ctes
@@ -117,3 +117,41 @@ SELECT s.sls_ord_num AS order_number, s.sls_cust_id AS customer_id, s.sls_order_
 FROM silver_sales s LEFT JOIN history h
   ON s.sls_cust_id = h.cst_id AND s.sls_order_dt >= h.valid_from
  AND s.sls_order_dt <= coalesce(h.valid_to, DATE '9999-12-31')""")
+
+
+# The fact over the extract and all delivered lines, with the file each line came in.
+_ALL_FACT = (
+    *_LINES,
+    ("all_sales", f"""SELECT CAST(NULL AS VARCHAR) AS source_file, {_SALES_OUT} FROM silver_sales
+                      UNION ALL SELECT file_name, {_SALES_OUT} FROM kept_clean"""),
+    ("all_fact", FACT_SALES_BODY.replace("SELECT", "SELECT sd.source_file,", 1).replace("silver_sales", "all_sales")),
+)
+
+PUBLISH_GOLD_VIEWS = over_gold("""
+SELECT stage, view_name, CAST(rows AS BIGINT) AS rows, CAST(amount AS BIGINT) AS amount FROM (
+  SELECT 'dim_customers' AS view_name, count(*) AS rows, NULL AS amount FROM dim_customers
+  UNION ALL SELECT 'dim_products', count(*), NULL FROM dim_products)
+CROSS JOIN (VALUES ('published'), ('refreshed')) AS stages(stage)
+UNION ALL SELECT 'published', 'fact_sales', count(*), CAST(sum(sales_amount) AS BIGINT) FROM fact_sales
+UNION ALL SELECT 'refreshed', 'fact_sales', count(*), CAST(sum(sales_amount) AS BIGINT) FROM all_fact""", *_ALL_FACT)
+
+_MONTH = "CAST(date_trunc('month', order_date) AS DATE)"
+
+AGG_SALES_MONTHLY_INCREMENTAL = over_gold(f"""
+SELECT {_MONTH} AS month, f.product_key, c.country, CAST(count(*) AS BIGINT) AS lines,
+  CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS quantity,
+  CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue,
+  bool_or(coalesce({_MONTH}, DATE '0001-01-01') IN (
+    SELECT coalesce({_MONTH}, DATE '0001-01-01') FROM all_fact WHERE source_file IS NOT NULL)) AS refreshed
+FROM all_fact f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY 1, 2, 3""", *_ALL_FACT)
+
+DAILY_SALES_DELIVERY = over_gold("""
+SELECT file_name, data_lines, rejected, coalesce(redelivered, 0) AS redelivered, coalesce(appended, 0) AS appended,
+  coalesce(fact_rows, 0) AS fact_rows, coalesce(revenue, 0) AS revenue
+FROM (SELECT file_name, count(*) FILTER (kind IN ('valid', 'malformed')) AS data_lines,
+        count(*) FILTER (kind = 'malformed') AS rejected FROM classified GROUP BY 1)
+LEFT JOIN (SELECT file_name, count(*) FILTER (file_name <> first_file) AS redelivered,
+             count(*) FILTER (file_name = first_file) AS appended FROM firsts GROUP BY 1) USING (file_name)
+LEFT JOIN (SELECT source_file AS file_name, count(*) AS fact_rows, CAST(sum(sales_amount) AS BIGINT) AS revenue
+           FROM all_fact GROUP BY 1) USING (file_name)""", *_ALL_FACT)

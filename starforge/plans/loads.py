@@ -16,16 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.plans import checks, gold, reports
-from starforge.plans.increments import with_deliveries
+from starforge.plans.gold_views import GOLD_VIEWS, publish_gold_views, show_silver
+from starforge.plans.increments import DELIVERED, receive_sales_lines, sales_with_increments, with_deliveries
 from starforge.plans.silver import SILVER_STEPS
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import FACT_SALES_COLUMNS, RAW_TABLES, declared_width
 from starforge.session import scratch_path
 from starforge.sources.extracts import read_extract
-from starforge.sources.sinks import RunLog, Step, TableStore, publish_view, run_steps
-
-GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
-
+from starforge.sources.sinks import RunLog, Step, TableStore, run_steps
 
 def read_raw(store: TableStore, name: str) -> DataFrame:
     """A stored raw table; sales include the lines delivered since the extract."""
@@ -56,7 +54,7 @@ class StoredWarehouse(Warehouse):
 
     @property
     def fact_sales(self) -> DataFrame:
-        return self.store.read("gold", "fact_sales").select(*FACT_SALES_COLUMNS)
+        return read_fact(self.store)
 
 
 def bronze_steps(spark: SparkSession, source_dir: str, store: TableStore, fmt: str = "parquet",
@@ -70,20 +68,27 @@ def bronze_steps(spark: SparkSession, source_dir: str, store: TableStore, fmt: s
 def silver_steps(store: TableStore, as_of: str) -> list[Step]:
     """Rebuild each silver table from its raw table, stamped with ``as_of``."""
     def load(name):
-        return lambda: store.write("silver", name, SILVER_STEPS[name](read_raw(store, name), as_of))
+        return lambda: store_silver(store, name, SILVER_STEPS[name](read_raw(store, name), as_of))
     return [Step("silver", name, load(name)) for name in RAW_TABLES]
 
 
+def store_silver(store: TableStore, name: str, df: DataFrame) -> int:
+    """Replace a cleaned table; its lasting name, and with it the gold views, follow."""
+    rows = store.write("silver", name, df)
+    show_silver(store, name)
+    return rows
+
+
 def gold_steps(store: TableStore, as_of: str) -> list[Step]:
     """Store the two dimensions, then the fact over the stored dimensions, so
-    that the fact's keys are the keys of the stored dimensions; each is then
-    published as the view ``gold_<name>``."""
+    that the fact's keys are the keys of the stored dimensions; each is also
+    published as the view ``gold_<name>``, which follows the silver tables."""
     wh = StoredWarehouse(store, as_of)
 
     def publish(name, build, partition_by=()):
         def step() -> int:
             rows = store_gold(store, name, build(), partition_by)
-            publish_gold(store, [name])
+            publish_gold_views(store, (name,))
             return rows
         return step
     return [
@@ -105,16 +110,16 @@ def store_gold(store: TableStore, name: str, df: DataFrame, partition_by=()) ->
     return store.write("gold", name, df, partition_by=partition_by)
 
 
-def read_gold(store: TableStore, name: str) -> DataFrame:
-    df = store.read("gold", name)
-    return df.select(*FACT_SALES_COLUMNS) if name == "fact_sales" else df
-
-
-def publish_gold(store: TableStore, names: Sequence[str] = GOLD_TABLES) -> None:
-    """Point the views ``gold_<name>`` at the newest stored versions."""
-    for name in names if store.has_views else ():
-        if store.exists("gold", name):
-            publish_view(store, "gold", name, f"gold_{name}", FACT_SALES_COLUMNS if name == "fact_sales" else None)
+def read_fact(store: TableStore, years: Sequence[int | None] | None = None) -> DataFrame:
+    """The stored fact with what deliveries added since it was written (see
+    :mod:`starforge.plans.deliveries`).  Of the rest, only ``years`` are read if given."""
+    fact = store.read("gold", "fact_sales")
+    if years is not None:
+        fact = fact.where(F.col("order_year").isin([y for y in years if y is not None])
+                          | (F.col("order_year").isNull() if None in years else F.lit(False)))
+    added = [chunk for chunk, has in store.chunks_since(DELIVERED, "gold", "fact_sales").items() if has]
+    fact = fact.select(*FACT_SALES_COLUMNS)
+    return fact.unionByName(store.read_appended("gold", "fact_sales", fact.schema, added)) if added else fact
 
 
 def check_steps(store: TableStore, as_of: str) -> list[Step]:
@@ -194,7 +199,8 @@ def resume_warehouse_refresh(spark: SparkSession, source_dir: str, store: TableS
         if status not in ("ok", "kept") or not store.exists(s.layer, s.table_name):
             break
         kept[(s.layer, s.table_name)] = rows
-    publish_gold(store, [table for layer, table in kept if layer == "gold"])
+    if ("gold", "fact_sales") in kept:
+        publish_gold_views(store)
     return run_steps(spark, steps, on_error, kept=kept, log=RunLog(store, "refresh_warehouse"))
 
 
@@ -205,8 +211,7 @@ def materialize_gold(wh: Warehouse, store: TableStore) -> DataFrame:
     store.write("gold", "dim_products", wh.dim_products)
     dims_c, dims_p = store.read("gold", "dim_customers"), store.read("gold", "dim_products")
     store_gold(store, "fact_sales", gold.fact_sales(wh.sales, dims_p, dims_c), ["order_year"])
-    publish_gold(store)
-    fact = read_gold(store, "fact_sales")
+    fact = read_fact(store)
     both = F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()
     return (dims_c.agg(F.lit("dim_customers").alias("table_name"), F.count(F.lit(1)).alias("rows"),
                        F.countDistinct("customer_key").alias("distinct_keys"))
@@ -221,7 +226,7 @@ def materialize_gold(wh: Warehouse, store: TableStore) -> DataFrame:
 def store_monthly_aggregate(wh: Warehouse, store: TableStore) -> DataFrame:
     """Refresh the gold tables and the monthly aggregate table together."""
     materialize_gold(wh, store)
-    agg = reports.agg_sales_monthly(read_gold(store, "fact_sales"), store.read("gold", "dim_customers"))
+    agg = reports.agg_sales_monthly(read_fact(store), store.read("gold", "dim_customers"))
     # the stored fact carries only keys, so the country is joined by key
     store.write("gold", "agg_sales_monthly", agg)
     return store.read("gold", "agg_sales_monthly")
@@ -267,3 +272,25 @@ def run_quality_checks(wh: Warehouse, store: TableStore) -> DataFrame:
         rows.append((name, kind, n, kind == "profile" or n == 0))
     return wh.spark.createDataFrame(
         rows, "check_name string, kind string, violations bigint, passed boolean")
+
+
+def shown_by_views(store: TableStore, stage: str) -> list[tuple[str, str, int, int | None]]:
+    """Rows and sales amount of each gold view, as another session reads them by name."""
+    other, found = store.spark.newSession(), []
+    for name in GOLD_VIEWS:
+        amount = F.sum(F.col("sales_amount").cast("bigint")) if name == "fact_sales" else F.lit(None)
+        found.append((stage, name, *other.table(f"{store.views}gold_{name}").agg(F.count(F.lit(1)), amount).first()))
+    return found
+
+
+def publish_and_refresh(wh: Warehouse, lines: DataFrame, store: TableStore) -> DataFrame:
+    """Store the cleaned tables, publish the gold views, then add delivered sales
+    ``lines`` to cleaned sales.  Returns what the views show before and after."""
+    for name in RAW_TABLES:
+        store.write("silver", name, wh.silver(name))
+    publish_gold_views(store)
+    found = shown_by_views(store, "published")
+    receive_sales_lines(lines, store, wh.as_of)
+    store_silver(store, "crm_sales_details", sales_with_increments(wh.sales, store).drop("source_file"))
+    found += shown_by_views(store, "refreshed")
+    return wh.spark.createDataFrame(found, "stage string, view_name string, rows bigint, amount bigint")

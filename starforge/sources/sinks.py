@@ -43,10 +43,11 @@ def fitted(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
 class TableStore:
     """Versioned Parquet tables under one root folder (any Hadoop file system).
 
-    ``has_views`` tells whether catalog views show its gold tables."""
+    ``views`` stands before the names of the catalog views that show its tables, so
+    that several warehouses can share a catalog."""
 
-    def __init__(self, spark: SparkSession, root: str, has_views: bool = True):
-        self.spark, self.has_views = spark, has_views
+    def __init__(self, spark: SparkSession, root: str, views: str = ""):
+        self.spark, self.views = spark, views
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._path_cls = jvm.org.apache.hadoop.fs.Path
@@ -140,26 +141,57 @@ class TableStore:
         are added each time: a caller that may repeat an append leaves out the
         rows it stored before.
         """
-        chunk = f"c{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(layer, table)}/data/chunk={chunk}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        rows = self.spark.read.schema(df.schema).parquet(path).count()
+        together = Append(self, layer, table)
+        rows = together.add(layer, table, df, partition_by).count()
         if rows:
-            self.write_text(f"{self.table_dir(layer, table)}/_chunks/{chunk}", str(rows))
+            together.commit()
         return rows
 
-    def read_appended(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
-        """All rows of an append-only table; none when nothing was appended."""
+    def read_appended(self, layer: str, table: str, schema: T.StructType,
+                      chunks: Sequence[str] | None = None) -> DataFrame:
+        """All rows of an append-only table, or those of ``chunks``; none when there are none."""
         data = f"{self.table_dir(layer, table)}/data"
-        paths = [f"{data}/chunk={chunk}" for chunk in self.chunks(layer, table)]
+        paths = [f"{data}/chunk={chunk}" for chunk in (self.chunks(layer, table) if chunks is None else chunks)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return (self.spark.read.schema(schema).option("basePath", data).parquet(*paths)
                 .select(*schema.fieldNames()))
 
+    def chunks_since(self, leader: tuple[str, str], layer: str, table: str) -> dict[str, bool]:
+        """Chunks that ``leader`` got after the newest version of a table was written, and
+        whether each brought rows for that table too (see :class:`Append`)."""
+        written = (self.current_version(layer, table) or "v")[1:].split("-")[0]
+        marks = f"{self.table_dir(*leader)}/_chunks"
+        return {chunk: f"{layer}/{table}" in self._read_text(f"{marks}/{chunk}").split("\n")
+                for chunk in self.chunks(*leader) if chunk[1:].split("-")[0] > written}
+
+
+class Append:
+    """Rows for several tables that readers see from the same moment on.
+
+    The rows of each table are written first.  The commit is a single marker of the
+    leading table that names the others, so a run that is killed at any point has
+    changed all of them or none.
+    """
+
+    def __init__(self, store: TableStore, layer: str, table: str):
+        self.store, self.tables = store, []
+        self.chunk = f"c{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        self.marker = f"{store.table_dir(layer, table)}/_chunks/{self.chunk}"
+
+    def add(self, layer: str, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write rows for a table and return them as written."""
+        path = f"{self.store.table_dir(layer, table)}/data/chunk={self.chunk}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self.tables.append(f"{layer}/{table}")
+        return self.store.spark.read.schema(df.schema).parquet(path)
+
+    def commit(self) -> None:
+        self.store.write_text(self.marker, "\n".join(self.tables))
+
 
 class BucketedTable:
     """A stored table split into hash buckets of a key, where a merge
