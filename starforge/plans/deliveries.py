@@ -47,7 +47,8 @@ def _by_file(lines: DataFrame, valid: DataFrame, fact: DataFrame) -> DataFrame:
                                              reports.sum64_or_zero("sales_amount").alias("revenue"))
     counts = ["data_lines", "rejected", "redelivered", "appended", "fact_rows", "revenue"]
     return (kinds.join(known, "source_file", "left").join(stored, "source_file", "left")
-            .select(F.col("source_file").alias("file_name"), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))
+            .select(F.col("source_file").alias("file_name"),
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
 
 def build_gold(wh: Warehouse, store: TableStore) -> None:

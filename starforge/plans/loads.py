@@ -20,9 +20,9 @@ from starforge.plans.gold_views import GOLD_VIEWS, publish_gold_views, show_silv
 from starforge.plans.increments import DELIVERED, receive_sales_lines, sales_with_increments, with_deliveries
 from starforge.plans.silver import SILVER_STEPS
 from starforge.plans.warehouse import Warehouse
-from starforge.schemas import FACT_SALES_COLUMNS, RAW_TABLES, declared_width
+from starforge.schemas import BRONZE, FACT_SALES_COLUMNS, RAW_TABLES, declared_width
 from starforge.session import scratch_path
-from starforge.sources.extracts import read_extract
+from starforge.sources.extracts import DELIVERY_FILES, parse_lines, read_extract, text_lines
 from starforge.sources.sinks import RunLog, Step, TableStore, run_steps
 
 def read_raw(store: TableStore, name: str) -> DataFrame:
@@ -159,6 +159,42 @@ def load_bronze(spark: SparkSession, source_dir: str, store: TableStore,
                      log=RunLog(store, "load_bronze"))
 
 
+def load_bronze_csv(spark: SparkSession, folder: str, store: TableStore, max_errors: int = 10) -> DataFrame:
+    """Refresh the six raw tables from the CSV files delivered below ``folder``.
+
+    Each table takes all files that end with its delivered name, in any case.  Lines that
+    do not fit the declared types are kept in ``bronze_rejects`` under the table's name.
+    More than ``max_errors`` of them in one file, or no file, fail the table, which then
+    stays as it was; later tables are skipped.  One row per table and one for the batch.
+    """
+    rejected: dict[str, int] = {}
+
+    def load(name: str):
+        def step() -> int:
+            lines = parse_lines(text_lines(spark, folder, DELIVERY_FILES[name].rsplit("/", 1)[1]), BRONZE[name])
+            rejected[name] = store.write("bronze_rejects", name,
+                                         lines.where("kind = 'malformed'").select("file_name", "line_no", "line"))
+            worst = (store.read("bronze_rejects", name).groupBy("file_name").count()
+                     .orderBy(F.col("count").desc(), "file_name").first())
+            if worst and worst["count"] > max_errors:
+                raise ValueError(f"{worst['file_name']}: {worst['count']} malformed lines, "
+                                 f"more than the allowed {max_errors}")
+            return store.write("bronze", name, lines.where("kind = 'valid'").select(*BRONZE[name].fieldNames()))
+        return step
+
+    log = RunLog(store, "load_bronze_csv")
+    run_steps(spark, [Step("bronze", name, load(name)) for name in RAW_TABLES], log=log)
+    ended = {row["table_name"]: row for row in RunLog.newest(store, log.job).collect()}
+    errors = [ended[name]["error"] for name in RAW_TABLES if ended[name]["error"]]
+    rows = [("bronze", name, ended[name]["status"], ended[name]["rows"],
+             rejected[name] if ended[name]["status"] == "ok" else None, ended[name]["seconds"], ended[name]["error"])
+            for name in RAW_TABLES]
+    totals = (None, None) if errors else (sum(row[3] for row in rows), sum(row[4] for row in rows))
+    rows.append(("bronze", "batch", ended[log.job]["status"], *totals, ended[log.job]["seconds"], *(errors or [None])))
+    return spark.createDataFrame(rows, "layer string, table_name string, status string, rows bigint, rejected bigint, "
+                                       "seconds double, error string")
+
+
 def load_silver(spark: SparkSession, store: TableStore, as_of: str,
                 on_error: str = "report") -> DataFrame:
     """Refresh the six silver tables from the stored raw tables."""

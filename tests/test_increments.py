@@ -38,7 +38,7 @@ def test_line_classification(spark):
         ("f1", 10, "SO8,P-8,10,99999999999,1,1,1,1,1"),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
-    kinds = {r.line_no: r.kind for r in extracts.classify_sales_lines(df).collect()}
+    kinds = {r.line_no: r.kind for r in extracts.typed_sales_lines(df).collect()}
     assert kinds == {1: "header", 2: "valid", 3: "blank", 4: "malformed", 5: "malformed",
                      6: "malformed", 7: "malformed", 8: "malformed", 9: "valid", 10: "malformed"}
     valid = {r.line_no: r for r in extracts.valid_sales_lines(df).collect()}
