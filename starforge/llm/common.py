@@ -29,13 +29,19 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as one struct ``row`` beside its ``row_key``, so that no name of its
+    columns can clash with one of ours."""
+    return docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
+
+
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``row_key`` is in ``keys``, with their columns as
     they are.  Of rows that repeat both id and text, one stays."""
-    keyed = docs.withColumn("row_key", row_key())
+    keyed = whole_rows(docs)
     kept = keyed.join(keys.select("row_key").distinct(), "row_key", "left_semi")
     repeated = keyed.groupBy("row_key").count().where("count > 1")
-    return (kept.dropDuplicates(["row_key"]) if repeated.take(1) else kept).select(*docs.columns)
+    return (kept.dropDuplicates(["row_key"]) if repeated.take(1) else kept).select("row.*")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,16 +59,33 @@ def sample_by_language(rows: DataFrame, most: int) -> DataFrame:
     return rows.join(F.broadcast(limits), "lang").where("draw <= up_to").drop("draw", "up_to")
 
 
+def most_frequent(counts: DataFrame, key: str, most: int) -> DataFrame:
+    """The ``most`` rows of ``counts`` (``key``, ``lang``, ``n``) with the highest share of their
+    language, so that no language crowds out another.
+
+    Rows are counted by steps of their share, which are few.  That tells the last step with
+    room for all of its rows; only the next one has to be sorted.
+    """
+    totals = F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total")))
+    ranked = counts.join(totals, "lang").withColumn("step", F.floor(-F.log2(F.col("n") / F.col("total")) * 64))
+    last, room = -1, most
+    for row in sorted(ranked.groupBy("step").count().collect()):
+        if row["count"] > room:
+            border = ranked.where(F.col("step") == row["step"]).orderBy(key, "lang").limit(room)
+            return ranked.where(F.col("step") <= last).unionByName(border).drop("step", "total")
+        last, room = row["step"], room - row["count"]
+    return counts
+
+
 def _log_frequencies(counts: DataFrame, key: str, most: int, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
-    """The ``most`` frequent entries as a row number by key and a smoothed table.
-    What counts is an entry's share of its language, so no language crowds out another."""
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    rows = (counts.join(F.broadcast(totals), "lang").orderBy((F.col("n") / F.col("total")).desc(), key, "lang")
-            .limit(most).select(key, "lang", "n").toPandas())
-    keys, row = np.unique(rows[key].to_numpy(dtype=object), return_inverse=True) if len(rows) else ([], [])
-    table = np.full((len(keys), len(languages)), 0.5)
-    table[row, rows["lang"].map(languages.index).to_numpy(dtype=np.int64)] += rows["n"].to_numpy(dtype=np.float64)
-    return {k: i for i, k in enumerate(keys)}, np.log(table / np.maximum(table.sum(axis=0), 1.0))
+    """The most frequent entries as a row number by key and a smoothed table."""
+    rows = most_frequent(counts, key, most).select(key, "lang", "n").toArrow()
+    keys = rows[key].combine_chunks().dictionary_encode()
+    table = np.full((len(keys.dictionary), len(languages)), 0.5)
+    column = pc.index_in(rows["lang"], pa.array(languages, rows["lang"].type)).to_numpy()
+    np.add.at(table, (keys.indices.to_numpy(), column), rows["n"].to_numpy())
+    return ({k: i for i, k in enumerate(keys.dictionary.to_pylist())},
+            np.log(table / np.maximum(table.sum(axis=0), 1.0)).astype(np.float32))
 
 
 def learn_languages(labelled: DataFrame, documents: int = 20_000, words: int = 200_000, grams: int = 200_000,

@@ -14,46 +14,63 @@ from starforge.operators.windows import assign_dense_key
 from starforge.session import checkpoint_dir
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, exact_words: int = 20_000) -> np.ndarray:
-    """How many documents of each length to take so that their words come as
-    close to ``budget`` as they can without passing it.
-
-    Every length first gives its proportional share of all but ``exact_words``,
-    then long documents fill the rest down to that number; bounded-knapsack dynamic
-    programming over the remaining documents fits that last part.
-    """
-    order = np.argsort(-lengths, kind="stable")
-    size, spare = lengths[order].astype(np.int64), counts[order].astype(np.int64)
-    total = int((size * spare).sum())
-    budget = min(int(budget), total)
-    shared = max(budget - exact_words, 0)
-    take = np.array([int(c) * shared // max(total, 1) for c in spare], dtype=np.int64)
-    spare, left = spare - take, budget - int((take * size).sum())
-    for i, length in enumerate(size):
-        more = min(int(spare[i]), max(left - exact_words, 0) // int(length))
-        take[i], spare[i], left = take[i] + more, spare[i] - more, left - more * int(length)
-
+def _fill(size: np.ndarray, spare: np.ndarray, budget: int) -> np.ndarray:
+    """How many of the ``spare`` documents of each size to take for the largest sum up to
+    ``budget``: bounded-knapsack dynamic programming."""
     # by_item[s]: the item that first reached the sum s; items are bundles of 1, 2, 4, ... documents.
-    by_item, items = np.full(left + 1, -1, dtype=np.int64), []
-    reached = np.zeros(left + 1, dtype=bool)
+    by_item, items = np.full(budget + 1, -1, dtype=np.int64), []
+    reached = np.zeros(budget + 1, dtype=bool)
     reached[0] = True
     for i in range(len(size))[::-1]:
-        rest, bundle = min(int(spare[i]), left // int(size[i])), 1
-        while rest > 0 and not reached[left]:
+        rest, bundle = min(int(spare[i]), budget // int(size[i])), 1
+        while rest > 0 and not reached[budget]:
             n = min(bundle, rest)
             words = n * int(size[i])
             new = np.zeros_like(reached)
-            new[words:] = reached[:left + 1 - words]
+            new[words:] = reached[:budget + 1 - words]
             new &= ~reached
             by_item[new] = len(items)
             items.append((i, n, words))
             reached |= new
             rest, bundle = rest - n, bundle * 2
-    at = int(np.flatnonzero(reached)[-1])
+    take, at = np.zeros(len(size), dtype=np.int64), int(np.flatnonzero(reached)[-1])
     while at:
         i, n, words = items[by_item[at]]
         take[i] += n
         at -= words
+    return take
+
+
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, exact_words: int = 20_000) -> np.ndarray:
+    """How many documents of each length to take so that their words come as
+    close to ``budget`` as they can without passing it.
+
+    Every length gives the same share of its documents, for all of the budget but the
+    words of about eight documents.  Fractions are carried on to the next length, so
+    that rare lengths get their turn.  Dynamic programming over the remaining documents
+    fits the rest; it looks at most ``exact_words`` far, and a few long documents fill
+    what is beyond.  A small budget that cannot be met exactly this way is fitted by
+    dynamic programming alone.
+    """
+    order = np.argsort(-lengths, kind="stable")
+    size, count = lengths[order].astype(np.int64), counts[order].astype(np.int64)
+    total = int((size * count).sum())
+    budget = min(int(budget), total)
+    shared = max(budget - 8 * total // max(int(count.sum()), 1), 0)
+    up_to = [int(c) * shared // max(total, 1) for c in np.cumsum(count)]
+    take = np.minimum(np.diff(np.array([0, *up_to], dtype=np.int64)), count)
+    left = budget - int((take * size).sum())
+    for i in np.flatnonzero(take) if left < 0 else ():
+        back = min(int(take[i]), -(left // int(size[i])))
+        take[i], left = take[i] - back, left + back * int(size[i])
+        if left >= 0:
+            break
+    for i, length in enumerate(size) if left > exact_words else ():
+        more = min(int(count[i] - take[i]), max(left - exact_words, 0) // int(length))
+        take[i], left = take[i] + more, left - more * int(length)
+    take = take + _fill(size, count - take, left)
+    if int((take * size).sum()) < budget <= exact_words:
+        take = _fill(size, count, budget)
     result = np.empty_like(take)
     result[order] = take
     return result

@@ -161,6 +161,34 @@ def test_budget_is_met_exactly_when_a_sum_exists():
     assert int(mixing.fit_budget(lengths[1:3], counts[1:3], 10) @ lengths[1:3]) == 7
 
 
+@pytest.mark.parametrize("documents", [3_000, 200_000])
+def test_documents_of_every_length_are_taken_alike(documents):
+    words = np.clip(np.random.default_rng(1).lognormal(5.5, 1, documents), 1, 20_000).astype(int)
+    lengths, counts = np.unique(words, return_counts=True)
+    budget = int(words.sum() * 0.55)
+    take = mixing.fit_budget(lengths, counts, budget)
+    assert int(take @ lengths) == budget
+    cuts = np.searchsorted(lengths, np.quantile(words, [0.25, 0.5, 0.75]))
+    shares = [t.sum() / c.sum() for t, c in zip(np.split(take, cuts), np.split(counts, cuts))]
+    assert shares[1:] == pytest.approx([0.55] * 3, abs=0.02) and 0.5 < shares[0] < 0.8
+
+
+def test_targets_and_limits_by_hand(spark):
+    """Weights 5, 2, 1, 5 over 4 x 100 words and 600 to share: a and null would get more than twice their words."""
+    rows = [(i, "w " * 10, source) for i, source in enumerate(["a"] * 10 + ["b"] * 10 + ["c"] * 10 + [None] * 10)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted({r.target for r in mix.collect()}) == pytest.approx([200 / 3, 400 / 3, 200.0])
+
+
+def test_only_the_most_frequent_entries_are_kept(spark):
+    rows = [(f"w{i:03d}", lang, 1 + i % 7) for i in range(300) for lang in ("de", "en")] + [("rare", "nl", 1)]
+    counts = spark.createDataFrame(rows, "word string, lang string, n long")
+    kept = language.most_frequent(counts, "word", 100).collect()
+    assert len(kept) == 100 and ("rare", "nl", 1) in {(r.word, r.lang, r.n) for r in kept}
+    assert min(r.n for r in kept if r.lang == "de") == 6
+    assert language.most_frequent(counts, "word", 1000).count() == 601
+
+
 @pytest.mark.parametrize("kind", [pieces.MERGES, pieces.UNIGRAM])
 def test_tokens_equal_the_library(kind, tmp_path):
     sentencepiece = pytest.importorskip("sentencepiece")
@@ -256,3 +284,16 @@ def test_pipeline_keeps_clean_documents(spark):
         docs = stage(spark, docs, source)
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert docs.count() > 150
+
+
+def test_pipeline_leaves_other_columns_alone(spark, tmp_path):
+    """Names that the stages use themselves, as columns of the documents; then an empty table."""
+    base = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    names = ["row_key", "row", "times", "_times", "_key", "kept", "draw", "taken"]
+    docs = base.selectExpr("*", *[f"concat('{name}', doc_id) AS {name}" for name in names])
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stored(stage(spark, docs, ""), "test-stage")
+        assert docs.columns == [*base.columns, *names], name
+    assert docs.where(" OR ".join(f"{name} != concat('{name}', doc_id)" for name in names)).count() == 0 < docs.count()
+    base.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
