@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import encoding, exact_dedup, language, mixing, near_dedup, pieces
-from starforge.llm.common import keep_documents, row_key, stored
+from starforge.llm.common import keep_documents, row_key, stored, whole_rows
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -42,10 +42,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leave out or repeat documents so that sources have their target weights."""
     taken = (mixing.mix_sources(docs.withColumn("doc_id", row_key())).where("taken > 0")
-             .select(F.col("doc_id").alias("_taken_key"), (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-             .dropDuplicates(["_taken_key"]))
-    repeated = docs.withColumn("_key", row_key()).join(taken, F.col("_key") == F.col("_taken_key"))
-    return repeated.withColumn("_nth", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns])
+             .select(F.col("doc_id").alias("row_key"), (F.col("taken") / F.col("size")).cast("int").alias("times"))
+             .dropDuplicates(["row_key"]))
+    repeated = whole_rows(docs).join(taken, "row_key")
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
