@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.joins import broadcast_if_small
 from starforge.session import checkpoint_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -37,9 +38,15 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``row_key`` is in ``keys``, with their columns as
-    they are.  Of rows that repeat both id and text, one stays."""
+    they are.  Of rows that repeat both id and text, one stays.
+
+    The keys of the others are listed first.  If they are few, texts stay where they
+    are and only the list travels; otherwise both sides are shuffled.
+    """
     keyed = whole_rows(docs)
-    kept = keyed.join(keys.select("row_key").distinct(), "row_key", "left_semi")
+    others = stored(keyed.select("row_key").join(keys.select("row_key").distinct(), "row_key", "left_anti").distinct(),
+                    "rows-left-out")
+    kept = keyed.join(broadcast_if_small(others), "row_key", "left_anti")
     repeated = keyed.groupBy("row_key").count().where("count > 1")
     return (kept.dropDuplicates(["row_key"]) if repeated.take(1) else kept).select("row.*")
 

@@ -179,8 +179,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
 
     mixed = members.groupBy("group_id").count().where("count > 1").select("group_id")
     wanted = members.join(index.select("group_id").unionByName(mixed).distinct(), "group_id", "left_semi")
-    texts = stored(docs.join(wanted.select("row_key", "set_id"), "row_key").select("set_id", "text")
-                   .dropDuplicates(["set_id"]), "candidate-texts")
+    texts = docs.join(wanted.select("row_key", "set_id"), "row_key").select("set_id", "text")
+    # Each set is named by one row, so only rows that repeat both id and text can bring it twice.
+    repeated = described.groupBy("row_key").count().where("count > 1").take(1)
+    texts = stored(texts.dropDuplicates(["set_id"]) if repeated else texts, "candidate-texts")
 
     # A family's least changed member has the fewest shingles of its own, so most of its prefix is shared.
     shared_by = index.groupBy("group_id").agg(F.count(F.lit(1)).alias("shared"))
