@@ -55,7 +55,7 @@ def build_gold(wh: Warehouse, store: TableStore) -> None:
     """Store the star schema, the monthly aggregate and the report of files afresh, from
     the extracts and every line delivered so far."""
     loads.store_monthly_aggregate(DeliveredWarehouse(wh, store), store)
-    valid = I.valid_deliveries(store)
+    valid = I.valid_deliveries(store).where("kind = 'valid'")
     store.write(*FILES, _by_file(I.delivered_lines(store), valid, _fact_rows(valid.where("not redelivered"), store)))
 
 
@@ -87,7 +87,7 @@ def deliver_sales(wh: Warehouse, lines: DataFrame, store: TableStore) -> str | N
         build_gold(wh, store)
         return together.chunk
 
-    valid = I.with_redelivered(new.where("kind = 'valid'"), stored.where("kind = 'valid'"))
+    valid = I.with_redelivered(new.where("kind = 'valid'"), stored.where("kind in ('valid', 'repaired')"))
     fact = together.add(*FACT, _fact_rows(valid.where("not redelivered"), store))
     month = reports.month_of("order_date")
     # one row per calendar month

@@ -83,9 +83,9 @@ def delivered_lines(store: TableStore) -> DataFrame:
 
 
 def valid_deliveries(store: TableStore) -> DataFrame:
-    """Stored valid lines; ``redelivered`` tells that an earlier file holds the
-    same nine raw values."""
-    return with_redelivered(delivered_lines(store).where(F.col("kind") == "valid"))
+    """Stored valid and repaired lines; ``redelivered`` tells that an earlier file holds
+    the same nine raw values."""
+    return with_redelivered(delivered_lines(store).where(F.col("kind").isin("valid", "repaired")))
 
 
 def with_redelivered(valid: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -116,12 +116,49 @@ def ingest_sales_extracts(lines: DataFrame, store: TableStore, as_of: str) -> Da
             .select(F.col("source_file").alias("file_name"), "line_no", *_raw_fields()))
 
 
-def quarantined_lines(store: TableStore) -> DataFrame:
-    """Malformed lines of all deliveries: file, line number and text."""
-    return (delivered_lines(store).where(F.col("kind") == "malformed")
+def _lines_of(store: TableStore, kind: str) -> DataFrame:
+    return (delivered_lines(store).where(F.col("kind") == kind)
             .select(F.col("source_file").alias("file_name"), "line_no", "line"))
 
 
+def quarantined_lines(store: TableStore) -> DataFrame:
+    """Malformed lines of all deliveries that nothing has repaired: file, line number and text."""
+    return _lines_of(store, "malformed").join(_lines_of(store, "repaired"), ["file_name", "line_no"], "left_anti")
+
+
+def repaired_text(line: F.Column) -> F.Column:
+    """A sales line with what is certain put right: empty fields behind the last column are
+    dropped, real days written yyyy-MM-dd become yyyyMMdd in date fields, and N/A in a field
+    for numbers becomes empty."""
+    fields = F.split(F.regexp_replace(line, r"\r\z", ""), ",", -1)
+    columns = len(SALES_FIELDS)
+    fields = F.concat(F.slice(fields, 1, columns), F.filter(F.slice(fields, columns + 1, 1 << 30), lambda f: f != ""))
+    numbers = [i for i, field in enumerate(BRONZE["crm_sales_details"].fields) if field.dataType != T.StringType()]
+    dates = [i for i in numbers if SALES_FIELDS[i].endswith("_dt")]
+    is_day = lambda f: f.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & f.try_cast("date").isNotNull()
+    return F.array_join(F.transform(fields, lambda f, i: (
+        F.when(i.isin(dates) & is_day(f), F.replace(f, F.lit("-"), F.lit("")))
+        .when(i.isin(numbers) & (F.upper(f) == "N/A"), "").otherwise(f))), ",")
+
+
+def reprocess_quarantined_lines(store: TableStore, as_of: str) -> DataFrame:
+    """Bring malformed lines that :func:`repaired_text` makes valid into cleaned sales.
+
+    A repaired line is stored beside the malformed one, under the same file and line
+    number.  That takes it out of quarantine and into cleaned sales in one step, and only
+    once.  Returns every line that was ever malformed, with its columns if it is repaired.
+    """
+    mended = cleaned_lines(_lines_of(store, "malformed").withColumn("line", repaired_text(F.col("line"))), as_of)
+    mended = mended.where("kind = 'valid'").withColumn("kind", F.lit("repaired"))
+    known = delivered_lines(store).where("kind = 'repaired'").select("source_file", "line_no")
+    new = mended.join(known, ["source_file", "line_no"], "left_anti").select(*mended.columns)
+    store.append(*DELIVERED, new, partition_by=["kind"])
+    repaired = delivered_lines(store).where("kind = 'repaired'").select(
+        F.col("source_file").alias("file_name"), "line_no", F.lit(True).alias("repaired"), *_raw_fields())
+    return (_lines_of(store, "malformed").drop("line").join(repaired, ["file_name", "line_no"], "left")
+            .select("file_name", "line_no", F.coalesce("repaired", F.lit(False)).alias("repaired"), *SALES_FIELDS))
+
+
 def line_counts(store: TableStore) -> DataFrame:
     """Accepted and rejected lines of every delivered file, also of one without any."""
     return delivered_lines(store).groupBy(F.col("source_file").alias("file_name")).agg(

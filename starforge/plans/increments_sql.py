@@ -155,3 +155,16 @@ LEFT JOIN (SELECT file_name, count(*) FILTER (file_name <> first_file) AS redeli
              count(*) FILTER (file_name = first_file) AS appended FROM firsts GROUP BY 1) USING (file_name)
 LEFT JOIN (SELECT source_file AS file_name, count(*) AS fact_rows, CAST(sum(sales_amount) AS BIGINT) AS revenue
            FROM all_fact GROUP BY 1) USING (file_name)""", *_ALL_FACT)
+
+REPROCESS_QUARANTINED_LINES = with_ctes(
+    *_LINES[:2],
+    ("mended", """SELECT file_name, line_no, list_transform(
+                    list_concat(f[1:9], list_filter(f[10:], lambda x: x <> '')), lambda x, i:
+                    CASE WHEN i BETWEEN 4 AND 6 AND regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                           AND try_cast(x AS DATE) IS NOT NULL THEN replace(x, '-', '')
+                         WHEN i BETWEEN 3 AND 9 AND upper(x) = 'N/A' THEN '' ELSE x END) AS f
+                  FROM classified WHERE kind = 'malformed'"""),
+    ("repaired", f"SELECT file_name, line_no, {_TYPED} FROM mended WHERE {_VALID}"),
+    select=f"""SELECT m.file_name, CAST(m.line_no AS INTEGER) AS line_no, r.file_name IS NOT NULL AS repaired,
+                 {', '.join(_NAMES)}
+               FROM mended m LEFT JOIN repaired r ON m.file_name = r.file_name AND m.line_no = r.line_no""")

@@ -72,7 +72,7 @@ def daily_revenue(store: TableStore) -> DataFrame:
 def quality_monitor(store: TableStore) -> DataFrame:
     """Defect counts per delivered file over all deliveries."""
     raw_sales = F.col(I.RAW_PREFIX + "sls_sales")
-    defects = I.valid_deliveries(store).groupBy("source_file").agg(
+    defects = I.valid_deliveries(store).where("kind = 'valid'").groupBy("source_file").agg(
         F.count_if(F.col("redelivered")).alias("redelivered"),
         F.count_if(F.col("sls_order_dt").isNull()).alias("bad_order_date"),
         F.count_if(~raw_sales.eqNullSafe(F.col("sls_sales"))).alias("amount_repaired"))

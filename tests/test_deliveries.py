@@ -21,7 +21,8 @@ SOURCES = {"sf0.01": sf_dir("0.01"), "odd": odd_dir()}
 @pytest.mark.parametrize("job, sql", [
     (loads.publish_gold_views, increments_sql.PUBLISH_GOLD_VIEWS),
     (increments.agg_sales_monthly_incremental, increments_sql.AGG_SALES_MONTHLY_INCREMENTAL),
-    (increments.daily_sales_delivery, increments_sql.DAILY_SALES_DELIVERY)])
+    (increments.daily_sales_delivery, increments_sql.DAILY_SALES_DELIVERY),
+    (increments.reprocess_quarantined_lines, increments_sql.REPROCESS_QUARANTINED_LINES)])
 def test_jobs_match_reference_sql(spark, job, sql, folder):
     assert_same_rows(job(spark, SOURCES[folder]), duck(SOURCES[folder]), sql)
 
@@ -113,3 +114,21 @@ def test_a_killed_delivery_changes_nothing(spark, monkeypatch, step):
     assert [sorted(map(str, x)) if isinstance(x, list) else x for x in after] == [
         sorted(map(str, x)) if isinstance(x, list) else x for x in before]
     assert increments.daily_sales_delivery(spark, folder, warehouse_dir=root).count() == 2
+
+
+def test_repaired_lines_leave_quarantine_once(spark):
+    """Made-up lines: the first two mean the same, "b" brings the first one again, the others stay unclear."""
+    good = "SO1,P-1,10,20250101,,20250113,10,1,10"
+    lines = [("a", 2, "SO1,P-1,10,2025-01-01,,2025-01-13,10,1,10,,\r"), ("a", 3, "SO2,P-1,n/a,20250101,,,10,1,N/A"),
+             ("a", 4, "SO3,P-1,10,2025-02-30,,,10,1,10"), ("a", 5, "SO4,P-1,10,20250101,,,12.50,1,10"),
+             ("a", 6, "SO5,P-1,10,20250101,,,10,1"), ("a", 7, "SO6,P-1,10,20250101,,,10,1,10,,x"), ("b", 2, good),
+             ("b", 3, "SO7,P-1,10,20250101,,,10,1,10")]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    increments.I.receive_sales_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"), store, AS_OF)
+    assert increments.I.first_deliveries(store).count() == 2
+    for _ in range(2):
+        found = increments.I.reprocess_quarantined_lines(store, AS_OF)
+        assert {r.line_no: r.repaired for r in found.collect()} == {2: True, 3: True, 4: False, 5: False, 6: False, 7: False}
+        assert sorted(r.line_no for r in increments.I.quarantined_lines(store).collect()) == [4, 5, 6, 7]
+        kept = increments.I.first_deliveries(store).collect()
+        assert sorted((r.source_file, r.sls_ord_num) for r in kept) == [("a", "SO1"), ("a", "SO2"), ("b", "SO7")]
