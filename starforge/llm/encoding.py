@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 
 from starforge.llm.pieces import PieceTable, Vocabulary, marked, split_words, written
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_LETTERS = 4_000_000
+LONG_WORD = 256
+LETTERS_AT_ONCE = 100_000
 DOCUMENTS_AT_ONCE = 1024
 
 
@@ -61,23 +63,68 @@ def cut_words(letters: str, n: int, table: PieceTable) -> np.ndarray:
     return np.stack(steps[::-1], axis=1)
 
 
+def cut_long_word(letters: str, table: PieceTable) -> np.ndarray:
+    """What :func:`cut_words` gives for one word, for a word too long to share its steps
+    with others.
+
+    Here the pieces of a whole stretch, and which of them may stand side by side, are
+    looked up at once; only the way through them is followed letter by letter.
+    """
+    v, length, reach = table.v, len(letters), table.longest
+    codes = np.frombuffer(letters.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    last, start_of, best = [-1] * (length + 1), [0] * (length + 1), [0.0] + [-np.inf] * length
+    for low in range(0, length, LETTERS_AT_ONCE):
+        high, before = min(low + LETTERS_AT_ONCE, length), max(low - reach, 0)
+        start, end, piece = table.pieces_in(codes[before:high + reach])
+        start, end = start + before, end + before
+        if not v.merges:
+            here = np.flatnonzero((end > low) & (end <= high))
+            here = here[np.argsort(end[here], kind="stable")]
+            for s, e, i, score in zip(*(x.tolist() for x in (start[here], end[here], piece[here], v.scores[piece[here]]))):
+                if best[s] + score > best[e]:
+                    best[e], last[e], start_of[e] = best[s] + score, i, s
+            continue
+        if low == 0:
+            for e, i in zip(end[start == 0].tolist(), piece[start == 0].tolist()):
+                last[e] = i
+        first = np.flatnonzero((end >= max(low, 1)) & (end < high))
+        first = first[np.argsort(end[first], kind="stable")]
+        begin, stop = np.searchsorted(start, end[first]), np.searchsorted(start, end[first], side="right")
+        sizes = stop - begin
+        second = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+        first = np.repeat(first, sizes)
+        fits = table.may_follow(piece[first], piece[second])
+        first, second = first[fits], second[fits]
+        for s, a, i, e in zip(*(x.tolist() for x in (start[second], piece[first], piece[second], end[second]))):
+            if last[s] == a:
+                last[e], start_of[e] = i, s
+    if last[length] < 0:
+        raise ValueError("a word cannot be built from the merges of this vocabulary")
+    out, at = [], length
+    while at:
+        out.append(last[at])
+        at = start_of[at]
+    return np.array([out[::-1]])
+
+
 class Encoder:
-    """Encodes texts; remembers the ids of a bounded number of words."""
+    """Encodes texts; remembers the ids of words up to a bounded number of letters."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.v, self.table = vocabulary, PieceTable(vocabulary)
-        self.as_bytes, self.known = vocabulary.as_bytes(), {}
+        self.as_bytes, self.known, self.letters = vocabulary.as_bytes(), {}, 0
 
     def _learn(self, words: set[str]) -> None:
         alike = defaultdict(list)
         for word in words:
             alike[len(word), word[:1] == "\n"].append(word)
         for (length, line), group in alike.items():
-            step = max(200_000 // (length + 1), 1)
+            step = max(200_000 // (length + 1), 1) if length < LONG_WORD else 1
             for at in range(0, len(group), step):
                 some = group[at:at + step]
                 letters = "".join(some) if line else " " + " ".join(some)
-                cut = cut_words(marked(letters), len(some), self.table)
+                cut = (cut_words(marked(letters), len(some), self.table) if length < LONG_WORD
+                       else cut_long_word(marked(letters), self.table))
                 known = (cut >= 0) & (cut != self.v.unknown).all(axis=1, keepdims=True)
                 flat, ends = cut[known].astype(np.int32).tobytes(), (np.cumsum(known.sum(axis=1)) * 4).tolist()
                 self.known.update(zip(some, map(flat.__getitem__, map(slice, [0, *ends], ends))))
@@ -98,9 +145,11 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [split_words(t) for t in texts]
         new = set().union(*words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        self.letters += sum(map(len, new))
+        if self.letters > REMEMBERED_LETTERS:
             self.known.clear()
             new = set(chain.from_iterable(words))
+            self.letters = sum(map(len, new))
         self._learn(new)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), dtype=np.int32) for w in words]
 

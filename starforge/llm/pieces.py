@@ -166,6 +166,20 @@ class PieceTable:
         found = self.keys[at] == wanted
         return *(i[found] for i in likely), self.owners[at[found]]
 
+    def pieces_in(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces within a row of characters, by start: where each starts, where it ends, which it is."""
+        window, found = np.zeros(len(codes) + 1, dtype=np.uint64), []
+        for size in range(1, min(self.longest, len(codes)) + 1):
+            window = window[:-1] * _BASE + codes[size - 1:] + np.uint64(7)
+            start, piece = self.hits(window)
+            found.append((start, start + size, piece))
+            if size == 1:
+                other = np.setdiff1d(np.arange(len(codes)), start)
+                found.append((other, other + 1, np.full(len(other), self.v.unknown)))
+        start, end, piece = (np.concatenate(part) for part in zip(*found))
+        order = np.argsort(start, kind="stable")
+        return start[order], end[order], piece[order]
+
     def may_follow(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether merging leaves each ``first`` and ``second`` side by side."""
         pair = (first * len(self.hashes) + second) * 2

@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up texts, odd rows included."""
 
+import dataclasses
 import hashlib
 import os
 import random
@@ -210,6 +211,18 @@ def test_tokens_equal_the_library(kind, tmp_path):
         assert counter.count(text) == len(ids)
 
 
+@pytest.mark.parametrize("merges", [True, False])
+def test_long_words_are_cut_like_short_ones(vocabulary, monkeypatch, merges):
+    """A vocabulary without merges is made up by taking the best sum of the same scores."""
+    if not merges:
+        vocabulary = dataclasses.replace(vocabulary, merges=False)
+    monkeypatch.setattr(encoding, "LETTERS_AT_ONCE", 50)
+    table, draw = pieces.PieceTable(vocabulary), np.random.default_rng(3)
+    for letters in ("etaoinshr", "ab1-É漢\U0001f600", "a", "="):
+        word = pieces.marked(" " + "".join(draw.choice(list(letters), 700)))
+        assert encoding.cut_long_word(word, table).tolist() == encoding.cut_words(word, 1, table).tolist()
+
+
 def test_round_trip(docs, empty, vocabulary):
     tokens = encoding.encode_texts(docs, vocabulary)
     assert all(r.round_trip and r.n_tokens == len(r.token_ids) for r in tokens.collect())
