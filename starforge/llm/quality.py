@@ -101,19 +101,16 @@ def train(x: np.ndarray, starts: np.ndarray, y: np.ndarray, steps: int = 300, si
     return model
 
 
-def learn_quality(labelled: DataFrame, documents: int = 8_000, passages: int = 32) -> QualityModel:
+def learn_quality(labelled: DataFrame, documents: int = 8_000) -> QualityModel:
     """Fit on rows with ``doc_id``, ``text`` and ``quality`` (0 or 1).
 
-    At most about ``documents`` rows are used, and of each at most ``passages``
-    passages, evenly spaced, so that the fit is bounded however large the table
-    is.  Without any label the model gives 0.5.
+    At most about ``documents`` rows are used, each with all its passages, so
+    that the fit is bounded however large the table is: what is collected of them
+    is about a third as large as their texts.  Without any label the model gives 0.5.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                x = passage_features(text)
-                rows.append(x[np.linspace(0, len(x) - 1, min(len(x), passages)).astype(int)].tobytes())
+            rows = [passage_features(text).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "passages": rows})
 
     sample = bounded_sample(labelled.where("quality is not null").select("doc_id", "text", "quality"), documents)
