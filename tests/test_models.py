@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from starforge.jobs import reports as J
 from starforge.plans import matching, ml
 from starforge.plans.warehouse import Warehouse
+from starforge.sources.sinks import stored
 from tests.conftest import AS_OF, sf_dir
 
 SOURCE = sf_dir("0.01")
@@ -26,6 +27,20 @@ def test_segments_are_nearest_centroid_clusters(spark):
     assert list(means) == sorted(means)
 
 
+def test_features_pick_known_customers_after_adding_up(spark):
+    """A join of the lines themselves would sort all lines of a frequent customer in one task."""
+    sales = spark.range(40).select(
+        F.when(F.col("id") < 30, 1).otherwise(F.col("id")).cast("bigint").alias("sls_cust_id"),
+        F.col("id").cast("string").alias("sls_ord_num"), F.lit("2024-01-01").cast("date").alias("sls_order_dt"),
+        F.lit(2).alias("sls_sales"))
+    # from a file, so that Spark plans a real join
+    customers = stored(spark.createDataFrame([(1,), (1,), (39,), (50,)], "cst_id bigint"), "known-customers")
+    features = ml.rfm_features(sales, customers, "2025-01-01").hint("merge")
+    assert {(r.cst_id, r.frequency, r.monetary) for r in features.collect()} == {(1, 30, 60), (39, 1, 2)}
+    joined = features._jdf.queryExecution().optimizedPlan().toString().split("Join ")[1:]
+    assert len(joined) == 1 and "max(" in joined[0]
+
+
 def test_forecast_matches_numpy_least_squares(spark):
     wh = Warehouse(spark, SOURCE, AS_OF)
     series = ml.monthly_category_quantity(wh.sales, wh.products, wh.categories)
