@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge import EXTRACT_CUTOFF
 from starforge.plans import checks
 from starforge.plans.warehouse import Warehouse
-from starforge.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS
 
 
 def dq_customer_id(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
@@ -121,9 +120,7 @@ def dq_product_surrogate(spark: SparkSession, source_dir: str, as_of: str = EXTR
 def dq_fact_orphans(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:
     """Run ``dq_fact_orphans`` over the tables of ``source_dir``."""
     wh = Warehouse(spark, source_dir, as_of)
-    enriched = wh.fact_with(product_cols=tuple(DIM_PRODUCTS_COLUMNS[1:]),
-                            customer_cols=tuple(DIM_CUSTOMERS_COLUMNS[1:]))
-    return checks.fact_orphans_of_enriched(enriched)
+    return checks.fact_orphans_by_key(wh.fact_sales, wh.dim_customers, wh.dim_products)
 
 
 def dq_customer_fanout(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import fold, leading_padded
 from starforge.operators.aggregates import key_violations, ordered_report, value_domain
+from starforge.operators.joins import KEY_MAP_BROADCAST_MAX_ROWS, look_up
 from starforge.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
 
 BIRTHDATE_FLOOR = "1924-01-01"
@@ -115,15 +116,24 @@ def dq_product_surrogate(dim: DataFrame) -> DataFrame:
 
 def dq_fact_orphans(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Facts missing their customer or product row, with all 30 columns; the
-    side that matched carries its values.  A NULL fact key never matches."""
+    side that matched carries its values.  A NULL fact key never matches.
+
+    The keys alone tell which facts are orphans; only these get the other columns."""
+    for dim, key in ((customers, "customer_key"), (products, "product_key")):
+        keys = dim.select(F.col(key).alias(f"_known_{key}")).distinct()
+        fact = look_up(fact, fact[key], keys, keys[f"_known_{key}"], KEY_MAP_BROADCAST_MAX_ROWS)
+    return with_both_dimensions(fact.where("_known_customer_key is null or _known_product_key is null"), customers, products)
+
+
+def with_both_dimensions(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Facts with the columns of their customer and product, NULL where there is none."""
     c = customers.select(F.col("customer_key").alias("dim_customer_key"),
                          *DIM_CUSTOMERS_COLUMNS[1:])
     p = products.select(F.col("product_key").alias("dim_product_key"),
                         *DIM_PRODUCTS_COLUMNS[1:])
-    joined = (fact.join(c, fact["customer_key"] == c["dim_customer_key"], "left")
-              .join(p, fact["product_key"] == p["dim_product_key"], "left"))
-    orphan = F.col("dim_customer_key").isNull() | F.col("dim_product_key").isNull()
-    return joined.where(orphan).select(*FACT_SALES_COLUMNS, "dim_customer_key",
+    joined = look_up(fact, fact["customer_key"], c, c["dim_customer_key"])
+    joined = look_up(joined, joined["product_key"], p, p["dim_product_key"])
+    return joined.select(*FACT_SALES_COLUMNS, "dim_customer_key",
                                        *DIM_CUSTOMERS_COLUMNS[1:], "dim_product_key",
                                        *DIM_PRODUCTS_COLUMNS[1:])
 
@@ -190,12 +200,7 @@ def default_checks(wh) -> dict[str, DataFrame]:
     }
 
 
-def fact_orphans_of_enriched(fact: DataFrame) -> DataFrame:
-    """:func:`dq_fact_orphans` over a fact that already carries every
-    dimension column (see ``Warehouse.fact_with``): a matched key brings
-    exactly its dimension row, so no second join over the fact is needed."""
-    orphan = F.col("customer_key").isNull() | F.col("product_key").isNull()
-    return fact.where(orphan).select(
-        *FACT_SALES_COLUMNS, F.col("customer_key").alias("dim_customer_key"),
-        *DIM_CUSTOMERS_COLUMNS[1:], F.col("product_key").alias("dim_product_key"),
-        *DIM_PRODUCTS_COLUMNS[1:])
+def fact_orphans_by_key(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`dq_fact_orphans` over a fact whose keys were just looked up in the same
+    dimensions: a missing match is a NULL key, so no other fact needs a join."""
+    return with_both_dimensions(fact.where("customer_key is null or product_key is null"), customers, products)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import joins
-from starforge.plans import gold
+from starforge.plans import checks, gold
 
 @pytest.fixture
 def large_lookups(spark, monkeypatch):
@@ -39,3 +39,15 @@ def test_lines_of_a_frequent_customer_go_to_many_tasks(spark, large_lookups):
     looked_up = joins.look_up(lines(spark), F.col("sls_cust_id"), customers, F.col("customer_id"), 0)
     tasks = looked_up.where("sls_cust_id = 1").select(F.spark_partition_id()).distinct().count()
     assert rows.count() == 800 and tasks > 4
+
+
+def test_orphans_do_not_carry_every_fact_through_wide_joins(spark):
+    key = "customer_key bigint, customer_id bigint"
+    fact = spark.createDataFrame([("a", 1, 1), ("b", None, 1), ("c", 1, 7)], "order_number string, product_key bigint, customer_key bigint")
+    for c in checks.FACT_SALES_COLUMNS[3:]:
+        fact = fact.withColumn(c, F.lit(None).cast("int"))
+    fill = lambda df, names: df.select("*", *[F.lit("x").alias(c) for c in names if c not in df.columns])
+    customers = fill(spark.createDataFrame([(1, 10)], key), checks.DIM_CUSTOMERS_COLUMNS)
+    products = fill(spark.createDataFrame([(1, 20)], "product_key bigint, product_id bigint"), checks.DIM_PRODUCTS_COLUMNS)
+    found = {r.order_number: (r.customer_id, r.product_id) for r in checks.dq_fact_orphans(fact, customers, products).collect()}
+    assert found == {"b": (10, None), "c": (None, 20)}
