@@ -227,14 +227,23 @@ def layer_reconciliation(raw_sales: DataFrame, sales: DataFrame, fact: DataFrame
 
 def order_summary(sales: DataFrame) -> DataFrame:
     """One row per order number: lines, distinct products, items, amount,
-    first order date and distinct customers."""
-    return (sales.groupBy("sls_ord_num")
+    first order date and distinct customers.
+
+    Each line is shuffled once, to the task of its order.  The highest rank among
+    products (and customers) is the number of different ones."""
+    products, customers = (Window.partitionBy("sls_ord_num").orderBy(F.col(c).asc_nulls_last())
+                           for c in ("sls_prd_key", "sls_cust_id"))
+    ranked = (sales.repartition("sls_ord_num")
+              .withColumn("_product", F.when(F.col("sls_prd_key").isNotNull(), F.dense_rank().over(products)))
+              .withColumn("_customer", F.when(F.col("sls_cust_id").isNotNull(), F.dense_rank().over(customers))))
+    different = lambda rank: F.coalesce(F.max(rank), F.lit(0)).cast("bigint")
+    return (ranked.groupBy("sls_ord_num")
             .agg(count_rows().alias("lines"),
-                 F.countDistinct("sls_prd_key").alias("distinct_products"),
+                 different("_product").alias("distinct_products"),
                  sum64("sls_quantity").alias("items"),
                  sum64("sls_sales").alias("amount"),
                  F.min("sls_order_dt").alias("order_date"),
-                 F.countDistinct("sls_cust_id").alias("customers")))
+                 different("_customer").alias("customers")))
 
 
 def revenue_running_total(sales: DataFrame) -> DataFrame:

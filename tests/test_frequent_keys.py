@@ -4,7 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import joins
-from starforge.plans import checks, gold
+from starforge.plans import checks, gold, reports
+
+SALES = ("sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, "
+         "sls_due_dt date, sls_sales int, sls_quantity int, sls_price int")
+
 
 @pytest.fixture
 def large_lookups(spark, monkeypatch):
@@ -51,3 +55,12 @@ def test_orphans_do_not_carry_every_fact_through_wide_joins(spark):
     products = fill(spark.createDataFrame([(1, 20)], "product_key bigint, product_id bigint"), checks.DIM_PRODUCTS_COLUMNS)
     found = {r.order_number: (r.customer_id, r.product_id) for r in checks.dq_fact_orphans(fact, customers, products).collect()}
     assert found == {"b": (10, None), "c": (None, 20)}
+
+
+def test_an_order_is_shuffled_once_and_counts_what_differs(spark):
+    made = [("o", "a", 1), ("o", "a", 2), ("o", "b", None), ("o", None, 2), (None, None, None)]
+    sales = spark.createDataFrame([(*r, None, None, None, 1, 1, 1) for r in made], SALES)
+    summary = reports.order_summary(sales)
+    assert {(r.sls_ord_num, r.lines, r.distinct_products, r.customers) for r in summary.collect()} == {("o", 4, 2, 2), (None, 1, 0, 0)}
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.split("Initial Plan")[-1].count("Exchange") == 1
