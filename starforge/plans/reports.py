@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.joins import look_up
 from starforge.operators.windows import global_running_sum, rank_within, top_n_per_group
 
 AGE_BANDS = [(25, "<25"), (35, "25-34"), (45, "35-44"), (55, "45-54"), (65, "55-64")]
@@ -49,7 +50,8 @@ def _with_dimension(fact: DataFrame, dim: DataFrame, key: str, cols: list[str],
     if all(c in fact.columns for c in cols):
         return fact.where(F.col(key).isNotNull()) if how == "inner" else fact
     d = dim.select(F.col(key).alias("_dk"), *cols)
-    return fact.join(d, fact[key] == d["_dk"], how).drop("_dk")
+    joined = look_up(fact, fact[key], d, d["_dk"])
+    return (joined.where(F.col("_dk").isNotNull()) if how == "inner" else joined).drop("_dk")
 
 
 def _with_product(fact: DataFrame, products: DataFrame, cols: list[str], how: str) -> DataFrame:
