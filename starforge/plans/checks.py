@@ -19,6 +19,7 @@ from starforge.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_
 
 BIRTHDATE_FLOOR = "1924-01-01"
 DUE_DATE_RANGE = (19000101, 20500101)
+LINES_A_TASK = 500_000
 
 
 def padded_values(df: DataFrame, col: str, side: str = "leading") -> DataFrame:
@@ -165,9 +166,13 @@ def dq_unmatched_categories(prod: DataFrame, cat: DataFrame) -> DataFrame:
 
 
 def dq_duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
-    """Raw order lines delivered more than once with identical values."""
+    """Raw order lines delivered more than once with identical values.
+
+    Few lines repeat, so counting them before the shuffle would only fill memory with
+    whole lines.  They are dealt out first, a bounded number to a task."""
     cols = raw_sales.columns
-    return (raw_sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = 1 + raw_sales.count() // LINES_A_TASK
+    return (raw_sales.repartition(tasks, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
