@@ -8,7 +8,7 @@ from starforge import EXTRACT_CUTOFF
 from starforge.plans import approx, baskets, matching, ml, profiling, reports
 from starforge.plans.loads import StoredWarehouse
 from starforge.plans.warehouse import Warehouse
-from starforge.sources.sinks import TableStore
+from starforge.sources.sinks import TableStore, stored
 from starforge.schemas import RAW_TABLES
 
 
@@ -235,7 +235,8 @@ def monthly_demand_forecast(spark: SparkSession, source_dir: str, as_of: str = E
                             warehouse_dir: str | None = None) -> DataFrame:
     """Next months' ordered quantity per product category."""
     wh = _wh(spark, source_dir, as_of, warehouse_dir)
-    return ml.monthly_demand_forecast(ml.monthly_category_quantity(wh.sales, wh.products, wh.categories))
+    series = stored(ml.monthly_category_quantity(wh.sales, wh.products, wh.categories), "monthly-quantity")
+    return ml.monthly_demand_forecast(series)
 
 
 def late_shipment_model(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_CUTOFF,
