@@ -64,3 +64,15 @@ def test_an_order_is_shuffled_once_and_counts_what_differs(spark):
     assert {(r.sls_ord_num, r.lines, r.distinct_products, r.customers) for r in summary.collect()} == {("o", 4, 2, 2), (None, 1, 0, 0)}
     plan = summary._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan and plan.split("Initial Plan")[-1].count("Exchange") == 1
+
+
+def largest_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_join_gets_more_tasks_the_more_rows_there_are(spark, large_lookups, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_A_TASK", 10)
+    many = spark.range(1000).select(F.col("id").alias("customer"))
+    known = spark.range(0, 1000, 2).select(F.col("id").alias("known"))
+    found = joins.look_up(many, many["customer"], known, known["known"], 0)
+    assert found.count() == 1000 and found.where("known is null").count() == 500 and largest_task(found) < 50
