@@ -76,3 +76,17 @@ def test_a_join_gets_more_tasks_the_more_rows_there_are(spark, large_lookups, mo
     known = spark.range(0, 1000, 2).select(F.col("id").alias("known"))
     found = joins.look_up(many, many["customer"], known, known["known"], 0)
     assert found.count() == 1000 and found.where("known is null").count() == 500 and largest_task(found) < 50
+
+
+def test_customers_are_joined_in_more_tasks_the_more_there_are(spark, large_lookups, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_A_TASK", 10)
+    number = lambda prefix: F.concat(F.lit(prefix), F.col("id"))
+    customers = spark.range(1000).select(
+        F.col("id").alias("cst_id"), number("cx").alias("cst_key"),
+        *[F.lit("n/a").alias(c) for c in ("cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")],
+        F.lit(None).cast("date").alias("cst_create_date"))
+    demographics = spark.range(500).select(number("CX").alias("cid"), F.lit(None).cast("date").alias("bdate"), F.lit("Male").alias("gen"))
+    locations = spark.range(250).select(F.concat(number("CX"), F.lit(" ")).alias("cid"), F.lit("France").alias("cntry"))
+    rows = gold.customer_rows(customers, demographics, locations)
+    assert (rows.count(), rows.where("gender = 'Male'").count(), rows.where("country = 'France'").count()) == (1000, 500, 250)
+    assert largest_task(rows) < 50
