@@ -63,6 +63,14 @@ def test_integer_dates(spark):
         C.parse_int_dates(df, ["d"], strict=True).collect()
 
 
+def test_integer_dates_are_not_parsed_from_text(spark):
+    values = [20241231, 20241301, 20240001, 20240100, 20240132, 19000229, 10000101, 99991231, 100000101, -20240101]
+    assert _one(spark, values, "int", SF.int_to_date("v")) == [
+        dt.date(2024, 12, 31), None, None, None, None, None, dt.date(1000, 1, 1), dt.date(9999, 12, 31), None, None]
+    plan = spark.range(1).select(SF.int_to_date("id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "as string" not in plan
+
+
 def test_future_dates_and_survivorship(spark):
     df = spark.createDataFrame([(dt.date(2025, 1, 2),), (dt.date(2025, 1, 1),), (dt.date(1915, 6, 1),)],
                                "b date")
