@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.operators import joins
+from starforge.operators import joins, windows
 from starforge.plans import checks, gold, reports
 
 SALES = ("sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, "
@@ -90,3 +90,17 @@ def test_customers_are_joined_in_more_tasks_the_more_there_are(spark, large_look
     rows = gold.customer_rows(customers, demographics, locations)
     assert (rows.count(), rows.where("gender = 'Male'").count(), rows.where("country = 'France'").count()) == (1000, 500, 250)
     assert largest_task(rows) < 50
+
+
+def deals_rows_out(df):
+    return "RepartitionByExpression" in df._jdf.queryExecution().analyzed().toString()
+
+
+def test_rows_of_a_large_file_are_dealt_out_before_the_newest_is_picked(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_A_TASK", 10)
+    versions = spark.range(0, 1000, 1, 1).select(
+        (F.col("id") % 100).alias("customer"), F.date_add(F.lit("2024-01-01"), F.col("id").cast("int")).alias("day"),
+        F.concat(F.lit("v"), F.col("id")).alias("name"))
+    newest = windows.latest_per_key(versions, ["customer"], "day")
+    assert {(r.customer, r.name) for r in newest.collect()} == {(i, f"v{900 + i}") for i in range(100)}
+    assert deals_rows_out(newest)
