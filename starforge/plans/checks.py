@@ -16,6 +16,7 @@ from starforge.functions import fold, leading_padded
 from starforge.operators.aggregates import key_violations, ordered_report, value_domain
 from starforge.operators.joins import KEY_MAP_BROADCAST_MAX_ROWS, look_up
 from starforge.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
+from starforge.sources.sinks import stored
 
 BIRTHDATE_FLOOR = "1924-01-01"
 DUE_DATE_RANGE = (19000101, 20500101)
@@ -119,11 +120,16 @@ def dq_fact_orphans(fact: DataFrame, customers: DataFrame, products: DataFrame)
     """Facts missing their customer or product row, with all 30 columns; the
     side that matched carries its values.  A NULL fact key never matches.
 
-    The keys alone tell which facts are orphans; only these get the other columns."""
+    Each different key of the facts is looked for once.  The keys that a dimension lacks are
+    few as a rule, so the facts stay where they are; only orphans get the other columns."""
+    orphan = F.lit(False)
     for dim, key in ((customers, "customer_key"), (products, "product_key")):
-        keys = dim.select(F.col(key).alias(f"_known_{key}")).distinct()
-        fact = look_up(fact, fact[key], keys, keys[f"_known_{key}"], KEY_MAP_BROADCAST_MAX_ROWS)
-    return with_both_dimensions(fact.where("_known_customer_key is null or _known_product_key is null"), customers, products)
+        lost = f"_lost_{key}"
+        used = fact.where(F.col(key).isNotNull()).select(F.col(key).alias(lost)).distinct()
+        missing = stored(used.join(dim.select(key), F.col(lost) == F.col(key), "left_anti"), "missing-keys")
+        fact = look_up(fact, fact[key], missing, missing[lost], KEY_MAP_BROADCAST_MAX_ROWS)
+        orphan = orphan | F.col(key).isNull() | F.col(lost).isNotNull()
+    return with_both_dimensions(fact.where(orphan), customers, products)
 
 
 def with_both_dimensions(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -96,6 +96,20 @@ def deals_rows_out(df):
     return "RepartitionByExpression" in df._jdf.queryExecution().analyzed().toString()
 
 
+def test_facts_with_known_keys_are_not_dealt_out_to_find_orphans(spark, monkeypatch):
+    monkeypatch.setattr(checks, "KEY_MAP_BROADCAST_MAX_ROWS", 1)
+    keyed = lambda key, names: spark.range(1, 4).select(F.col("id").alias(key), *[F.lit("x").alias(c) for c in names[1:]])
+    customers = keyed("customer_key", checks.DIM_CUSTOMERS_COLUMNS)
+    products = keyed("product_key", checks.DIM_PRODUCTS_COLUMNS)
+    fact = spark.createDataFrame([("a", 1, 1), ("b", 3, 3), ("c", 3, 4), ("d", None, 2), ("e", None, None)],
+                                 "order_number string, product_key bigint, customer_key bigint")
+    fact = fact.select("*", *[F.lit(None).cast("int").alias(c) for c in checks.FACT_SALES_COLUMNS[3:]])
+    found = checks.dq_fact_orphans(fact, customers, products)
+    assert {(r.order_number, r.dim_customer_key, r.dim_product_key) for r in found.collect()} == {
+        ("c", None, 3), ("d", 2, None), ("e", None, None)}
+    assert not deals_rows_out(found)
+
+
 def test_rows_of_a_large_file_are_dealt_out_before_the_newest_is_picked(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_A_TASK", 10)
     versions = spark.range(0, 1000, 1, 1).select(
