@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import broadcast_if_small
@@ -12,6 +14,7 @@ from starforge.session import checkpoint_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_BYTES = 2 << 20
 
 
 def text_or_empty(text: str | Column) -> Column:
@@ -51,9 +54,26 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return (kept.dropDuplicates(["row_key"]) if repeated.take(1) else kept).select("row.*")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let Python functions get about ``BATCH_BYTES`` of rows at a time.
+
+    Spark counts rows by default.  Thousands of whole texts at once are held several
+    times over, by Spark and by Python, and take the more memory the longer they are.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the checkpoint folder and read it again, so that later
     steps do not repeat the work and survive the loss of executors."""
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

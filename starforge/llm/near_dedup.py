@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.common import row_key, stored
+from starforge.llm.common import row_key, small_batches, stored
 from starforge.operators.components import connected_components
 from starforge.session import checkpoint_dir
 
@@ -79,7 +79,9 @@ def _sketch(docs: DataFrame, words: int) -> np.ndarray:
 
     rows = (docs.select("text").mapInPandas(count, "part int, slice int, counts binary")
             .groupBy("part", "slice").applyInPandas(add, "part int, counts binary")
-            .groupBy("part").applyInPandas(add, "part int, counts binary").collect())
+            .groupBy("part").applyInPandas(add, "part int, counts binary"))
+    with small_batches(docs.sparkSession):
+        rows = rows.collect()
     out = np.zeros((_SKETCH_PARTS, size), dtype=np.int64)
     for part, counts in rows:
         out[part] = np.frombuffer(counts, dtype=np.int64)

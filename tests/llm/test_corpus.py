@@ -7,11 +7,13 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starforge.llm import (
-    credentials, encoding, exact_dedup, language, mixing, near_dedup, pieces, quality, repeated_passages,
+    common, credentials, encoding, exact_dedup, language, mixing, near_dedup, pieces, quality, repeated_passages,
     token_counts, vector_search)
 from starforge.llm.common import stored
 
@@ -310,3 +312,15 @@ def test_pipeline_leaves_other_columns_alone(spark, tmp_path):
     assert docs.where(" OR ".join(f"{name} != concat('{name}', doc_id)" for name in names)).count() == 0 < docs.count()
     base.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [int(batch["text"].str.len().sum())]})
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    found = [r["size"] for r in stored(texts.mapInPandas(sizes, "size long"), "batch-sizes").collect()]
+    assert sum(found) == 30_000_000 and max(found) <= 1.1 * common.BATCH_BYTES
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
