@@ -8,6 +8,7 @@ columns, and a small table of range sizes says how many rows come before each ra
 
 from __future__ import annotations
 
+from starforge.operators.joins import KEY_MAP_BROADCAST_MAX_ROWS, has_at_most
 from starforge.schemas import RAW_TABLES
 from starforge.sources.sinks import TableStore, publish_view
 
@@ -63,7 +64,7 @@ GOLD_VIEWS = {
                                                                  if c not in ("start_date", "product_number")]],
                               _PRODUCT_COLUMNS),
     "fact_sales": """
-SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key, s.sls_order_dt AS order_date,
+SELECT /*+ {joins} */ s.sls_ord_num AS order_number, p.product_key, c.customer_key, s.sls_order_dt AS order_date,
   s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date, s.sls_sales AS sales_amount,
   s.sls_quantity AS quantity, s.sls_price AS price
 FROM {silver}crm_sales_details s
@@ -83,10 +84,17 @@ def publish_gold_views(store: TableStore, names: tuple[str, ...] = tuple(GOLD_VI
     Every session of the catalog can read them, and with a metastore they outlast the
     application.  They name the cleaned tables, not their files, so a later load of a
     cleaned table needs no new publishing.
+
+    The fact view finds customers without sorting the order lines, and each task gets a
+    copy of the products if these are few, so that lines are not shuffled for them.
     """
     if "dim_customers" in names:
         for table in RAW_TABLES:
             show_silver(store, table)
+    joins = "SHUFFLE_HASH(c)"
+    if "fact_sales" in names and has_at_most(store.spark.table(f"{store.views}silver_crm_prd_info"),
+                                             KEY_MAP_BROADCAST_MAX_ROWS):
+        joins += ", BROADCAST(p)"
     for name in names:
-        text = GOLD_VIEWS[name].format(silver=f"{store.views}silver_", gold=f"{store.views}gold_")
+        text = GOLD_VIEWS[name].format(silver=f"{store.views}silver_", gold=f"{store.views}gold_", joins=joins)
         store.spark.sql(f"CREATE OR REPLACE VIEW {store.views}gold_{name} AS {text}")

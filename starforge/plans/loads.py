@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.operators.joins import KEY_MAP_BROADCAST_MAX_ROWS
 from starforge.plans import checks, gold, reports
 from starforge.plans.gold_views import GOLD_VIEWS, publish_gold_views, show_silver
 from starforge.plans.increments import DELIVERED, receive_sales_lines, sales_with_increments, with_deliveries
@@ -76,6 +77,9 @@ def store_silver(store: TableStore, name: str, df: DataFrame) -> int:
     """Replace a cleaned table; its lasting name, and with it the gold views, follow."""
     rows = store.write("silver", name, df)
     show_silver(store, name)
+    if (name == "crm_prd_info" and rows > KEY_MAP_BROADCAST_MAX_ROWS
+            and store.spark.catalog.tableExists(f"{store.views}gold_fact_sales")):
+        publish_gold_views(store, ("fact_sales",))  # too many products now for a copy in each task
     return rows
 
 
@@ -327,6 +331,7 @@ def publish_and_refresh(wh: Warehouse, lines: DataFrame, store: TableStore) -> D
     publish_gold_views(store)
     found = shown_by_views(store, "published")
     receive_sales_lines(lines, store, wh.as_of)
-    store_silver(store, "crm_sales_details", sales_with_increments(wh.sales, store).drop("source_file"))
+    cleaned = store.read("silver", "crm_sales_details")
+    store_silver(store, "crm_sales_details", sales_with_increments(cleaned, store).drop("source_file"))
     found += shown_by_views(store, "refreshed")
     return wh.spark.createDataFrame(found, "stage string, view_name string, rows bigint, amount bigint")

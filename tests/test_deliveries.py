@@ -1,13 +1,15 @@
 """Deliveries carried through to the stored star schema, and views that follow cleaned sales."""
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from starforge.jobs import increments, loads
-from starforge.plans import deliveries, increments_sql, reports
+from starforge.plans import deliveries, gold_views, increments_sql, reports
+from starforge.plans import loads as plans_loads
 from starforge.plans.loads import read_fact
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.sinks import Append, TableStore
@@ -29,7 +31,6 @@ def test_jobs_match_reference_sql(spark, job, sql, folder):
 
 @pytest.mark.parametrize("name", ["dim_customers", "dim_products", "fact_sales"])
 def test_views_have_the_keys_of_the_stored_tables(spark, name, monkeypatch):
-    from starforge.plans import gold_views
     wh, store = Warehouse(spark, SOURCES["odd"], AS_OF), TableStore(spark, tempfile.mkdtemp(prefix="wh-"), views="same_keys_")
     for table in gold_views.RAW_TABLES:
         store.write("silver", table, wh.silver(table))
@@ -38,6 +39,26 @@ def test_views_have_the_keys_of_the_stored_tables(spark, name, monkeypatch):
     assert sorted(map(str, shown)) == sorted(map(str, built)) and len(built) > 10
 
 
+def test_the_fact_view_shuffles_order_lines_at_most_once(spark, monkeypatch):
+    """Many products are joined by shuffle, also if they become many after publishing."""
+    wh, store = Warehouse(spark, sf_dir("0.001"), AS_OF), TableStore(spark, tempfile.mkdtemp(prefix="wh-"), views="few_products_")
+    for table in gold_views.RAW_TABLES:
+        store.write("silver", table, wh.silver(table))
+    gold_views.publish_gold_views(store)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lambda: spark.table("few_products_gold_fact_sales")._jdf.queryExecution().sparkPlan().toString()
+        assert re.findall(r"(\w+Join) \[.*?sls_\w+", plan()) == ["ShuffledHashJoin", "BroadcastHashJoin"]
+        rows = spark.table("few_products_gold_fact_sales").count()
+        monkeypatch.setattr(plans_loads, "KEY_MAP_BROADCAST_MAX_ROWS", 1)
+        monkeypatch.setattr(gold_views, "KEY_MAP_BROADCAST_MAX_ROWS", 1)
+        plans_loads.store_silver(store, "crm_prd_info", wh.products)
+        assert "BroadcastHashJoin" not in plan() and spark.table("few_products_gold_fact_sales").count() == rows > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def _source(spark, *names):
     """A copy of the small extracts with sales files of the given names, made up of the first ones."""
     folder = tempfile.mkdtemp(prefix="source-")
