@@ -244,13 +244,15 @@ def resume_warehouse_refresh(spark: SparkSession, source_dir: str, store: TableS
     return run_steps(spark, steps, on_error, kept=kept, log=RunLog(store, "refresh_warehouse"))
 
 
-def materialize_gold(wh: Warehouse, store: TableStore) -> DataFrame:
+def materialize_gold(wh: Warehouse, store: TableStore, customer_cols: tuple[str, ...] = ()) -> DataFrame:
     """Store both dimensions and the fact from one silver build; the fact is
-    built over the stored dimensions so its keys refer to them."""
+    built over the stored dimensions so its keys refer to them.  ``customer_cols``
+    are customer attributes stored beside the fact's own columns."""
     store.write("gold", "dim_customers", wh.dim_customers)
     store.write("gold", "dim_products", wh.dim_products)
     dims_c, dims_p = store.read("gold", "dim_customers"), store.read("gold", "dim_products")
-    store_gold(store, "fact_sales", gold.fact_sales(wh.sales, dims_p, dims_c), ["order_year"])
+    lines = gold.fact_lines(wh.sales, dims_p, dims_c, customer_cols=customer_cols)
+    store_gold(store, "fact_sales", gold.fact_columns(lines, customer_cols), ["order_year"])
     fact = read_fact(store)
     both = F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()
     return (dims_c.agg(F.lit("dim_customers").alias("table_name"), F.count(F.lit(1)).alias("rows"),
@@ -264,11 +266,12 @@ def materialize_gold(wh: Warehouse, store: TableStore) -> DataFrame:
 
 
 def store_monthly_aggregate(wh: Warehouse, store: TableStore) -> DataFrame:
-    """Refresh the gold tables and the monthly aggregate table together."""
-    materialize_gold(wh, store)
-    agg = reports.agg_sales_monthly(read_fact(store), store.read("gold", "dim_customers"))
-    # the stored fact carries only keys, so the country is joined by key
-    store.write("gold", "agg_sales_monthly", agg)
+    """Refresh the gold tables and the monthly aggregate table together.
+
+    The fact is stored with each line's customer country, found in the join that gives
+    the customer key, so the aggregate does not join the customers to all lines again."""
+    materialize_gold(wh, store, ("country",))
+    store.write("gold", "agg_sales_monthly", reports.monthly_totals(store.read("gold", "fact_sales")))
     return store.read("gold", "agg_sales_monthly")
 
 

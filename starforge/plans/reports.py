@@ -89,8 +89,12 @@ def margin_by_product_line(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def agg_sales_monthly(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly lines, quantity and revenue per product and customer country."""
-    joined = _with_customer(fact, customers, ["country"], "left")
-    return (joined.groupBy(month_of("order_date").alias("month"), "product_key", "country")
+    return monthly_totals(_with_customer(fact, customers, ["country"], "left"))
+
+
+def monthly_totals(fact: DataFrame) -> DataFrame:
+    """The monthly aggregate of facts that carry their customer's country."""
+    return (fact.groupBy(month_of("order_date").alias("month"), "product_key", "country")
             .agg(count_rows().alias("lines"),
                  sum64_or_zero("quantity").alias("quantity"),
                  sum64_or_zero("sales_amount").alias("revenue")))

@@ -153,3 +153,12 @@ def test_repaired_lines_leave_quarantine_once(spark):
         assert sorted(r.line_no for r in increments.I.quarantined_lines(store).collect()) == [4, 5, 6, 7]
         kept = increments.I.first_deliveries(store).collect()
         assert sorted((r.source_file, r.sls_ord_num) for r in kept) == [("a", "SO1"), ("a", "SO2"), ("b", "SO7")]
+
+
+def test_the_monthly_aggregate_joins_customers_once(spark, monkeypatch):
+    """The country of each line comes with its customer key."""
+    wh, store = Warehouse(spark, sf_dir("0.001"), AS_OF), TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    expected = reports.agg_sales_monthly(wh.fact_sales, wh.dim_customers)
+    monkeypatch.setattr(reports, "_with_customer", None)
+    _same(plans_loads.store_monthly_aggregate(wh, store), expected)
+    assert expected.where("country is not null").count() > 10
