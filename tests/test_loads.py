@@ -193,3 +193,21 @@ def test_reports_read_a_stored_warehouse(spark):
     fact_dir = TableStore(spark, folder).table_dir("gold", "fact_sales")
     version = TableStore(spark, folder).current_version("gold", "fact_sales")
     assert any(p.startswith("order_year=") for p in os.listdir(os.path.join(fact_dir, version)))
+
+
+def test_tasks_do_not_sort_rows_by_folder(spark, monkeypatch):
+    """Rows of many folders in one task are written as they come, and the session keeps its setting."""
+    from pyspark.sql import DataFrameWriter
+    from starforge.sources.sinks import OPEN_FOLDERS_CONF, Append
+    store, seen, parquet = _store(spark), [], DataFrameWriter.parquet
+
+    def watched(self, path, *args, **options):
+        seen.append(int(spark.conf.get(OPEN_FOLDERS_CONF)))
+        return parquet(self, path, *args, **options)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(OPEN_FOLDERS_CONF)
+    rows = spark.range(0, 1000, 1, 1).withColumn("year", F.when(F.col("id") % 40 > 0, F.col("id") % 40))
+    assert store.write("gold", "by_year", rows, ["year"]) == 1000
+    assert Append(store, "gold", "added").add("gold", "added", rows, ["year"]).count() == 1000
+    assert store.read("gold", "by_year").where("year = 7").count() == store.read("gold", "by_year").where("year is null").count() == 25
+    assert len(seen) == 2 and min(seen) > 1 and spark.conf.get(OPEN_FOLDERS_CONF) == before
