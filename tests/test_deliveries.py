@@ -1,5 +1,6 @@
 """Deliveries carried through to the stored star schema, and views that follow cleaned sales."""
 
+import datetime as dt
 import os
 import re
 import tempfile
@@ -12,6 +13,7 @@ from starforge.plans import deliveries, gold_views, increments_sql, reports
 from starforge.plans import loads as plans_loads
 from starforge.plans.loads import read_fact
 from starforge.plans.warehouse import Warehouse
+from starforge.schemas import BRONZE
 from starforge.sources.sinks import Append, TableStore
 from tests.conftest import AS_OF, odd_dir, sf_dir
 from tests.oracle import assert_same_rows, duck
@@ -39,9 +41,22 @@ def test_views_have_the_keys_of_the_stored_tables(spark, name, monkeypatch):
     assert sorted(map(str, shown)) == sorted(map(str, built)) and len(built) > 10
 
 
+def _small_warehouse(spark):
+    """Made-up tables: 3 customers, 2 products, and 60 order lines of which some miss one of them."""
+    day = dt.datetime(2020, 1, 1)
+    rows = {"crm_cust_info": [(i, f"CX{i}", "A", "B", "M", "F", day.date()) for i in (1, 2, 3)],
+            "crm_prd_info": [(i, f"AC-HE-P-{i}", "Bell", 5, "R", day, None) for i in (1, 2)],
+            "crm_sales_details": [(f"SO{i}", f"P-{i % 3}", i % 4, 20240101 + i % 5 * 100, None, None, 10, 1, 10) for i in range(60)],
+            "erp_cust_az12": [("CX1", None, "F")], "erp_loc_a101": [("CX-1", "DE"), ("CX-2", "France"), ("CX-2", "Italy")],
+            "erp_px_cat_g1v2": [("AC_HE", "Accessories", "Helmets", "No")]}
+    wh = Warehouse(spark, "", AS_OF)
+    wh._raw.update({name: spark.createDataFrame(made, BRONZE[name]) for name, made in rows.items()})
+    return wh
+
+
 def test_the_fact_view_shuffles_order_lines_at_most_once(spark, monkeypatch):
     """Many products are joined by shuffle, also if they become many after publishing."""
-    wh, store = Warehouse(spark, sf_dir("0.001"), AS_OF), TableStore(spark, tempfile.mkdtemp(prefix="wh-"), views="few_products_")
+    wh, store = _small_warehouse(spark), TableStore(spark, tempfile.mkdtemp(prefix="wh-"), views="few_products_")
     for table in gold_views.RAW_TABLES:
         store.write("silver", table, wh.silver(table))
     gold_views.publish_gold_views(store)
@@ -157,8 +172,10 @@ def test_repaired_lines_leave_quarantine_once(spark):
 
 def test_the_monthly_aggregate_joins_customers_once(spark, monkeypatch):
     """The country of each line comes with its customer key."""
-    wh, store = Warehouse(spark, sf_dir("0.001"), AS_OF), TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh, store = _small_warehouse(spark), TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
     expected = reports.agg_sales_monthly(wh.fact_sales, wh.dim_customers)
     monkeypatch.setattr(reports, "_with_customer", None)
     _same(plans_loads.store_monthly_aggregate(wh, store), expected)
-    assert expected.where("country is not null").count() > 10
+    # each line of customer 2 counts for both of their countries
+    assert {r.country: r["sum(lines)"] for r in expected.groupBy("country").sum("lines").collect()} == {
+        "GERMANY": 15, "France": 15, "Italy": 15, None: 30}
